@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from partline.functions.html import HTML_SPACE, anchors, compile_selector, parse_html, select
+from partline.session import ship_with_tasks
+
+ship_with_tasks()
 
 
 @dataclass(frozen=True)
@@ -26,25 +29,34 @@ class Field:
     leading ``^sel`` first climbs to the closest ancestor matching ``sel``
     and the rest selects inside it.  ``attr`` reads an attribute instead of
     the text.  ``many`` returns every match as a list; ``split_br`` returns
-    the text pieces separated by ``<br>`` of the first match.
+    the text pieces separated by ``<br>`` of the chosen match.  ``index``
+    picks the n-th match (from 0; negative counts from the end) instead of
+    the first.  A selector starting with ``//`` is taken from the page root,
+    for page-level values repeated on every record.
     """
 
     selector: str = ""
     attr: str | None = None
     many: bool = False
     split_br: bool = False
+    index: int = 0
 
 
 @dataclass(frozen=True)
 class Profile:
-    """Row selector plus named fields; ``skip_rows`` drops leading records and
-    ``skip_inside`` drops records below an ancestor matching it."""
+    """Row selector plus named fields.
+
+    ``rows`` of ``:root`` makes the whole page one record.  ``skip_rows``
+    drops leading records, ``skip_inside`` drops records below an ancestor
+    matching it and ``skip_hidden`` drops records styled ``display: none``.
+    """
 
     name: str
     rows: str
     fields: dict = field(default_factory=dict)
     skip_rows: int = 0
     skip_inside: str | None = None
+    skip_hidden: bool = False
 
     def schema(self) -> T.StructType:
         cols = [T.StructField("page_id", T.LongType()), T.StructField("url", T.StringType()),
@@ -81,9 +93,22 @@ def _split_br(node):
     return [p for p in pieces if p]
 
 
+def _root_of(node):
+    while node.parent is not None:
+        node = node.parent
+    return node
+
+
+def _hidden(node) -> bool:
+    style = (node.attrs.get("style") or "").replace(" ", "").lower()
+    return "display:none" in style
+
+
 def _field_value(row, f: Field):
     base, sel = row, f.selector
-    if sel.startswith("^"):
+    if sel.startswith("//"):
+        base, sel = _root_of(row), sel[2:].strip()
+    elif sel.startswith("^"):
         head, _, rest = sel[1:].partition(" ")
         base = _closest(row, compile_selector(head))
         sel = rest.strip()
@@ -91,11 +116,13 @@ def _field_value(row, f: Field):
             return [] if (f.many or f.split_br) else None
     found = [base] if not sel else select(base, sel)
     read = (lambda n: n.attrs.get(f.attr)) if f.attr else (lambda n: n.text())
-    if f.split_br:
-        return _split_br(found[0]) if found else []
     if f.many:
         return [read(n) for n in found]
-    return read(found[0]) if found else None
+    try:
+        chosen = found[f.index]
+    except IndexError:
+        return [] if f.split_br else None
+    return _split_br(chosen) if f.split_br else read(chosen)
 
 
 def _run_profile(batches, profile: Profile):
@@ -107,9 +134,12 @@ def _run_profile(batches, profile: Profile):
         for page_id, url, html in zip(pdf["page_id"], pdf["url"], pdf["html"]):
             try:
                 root = parse_html(html)
-                rows = select(root, profile.rows)[profile.skip_rows:]
+                rows = [root] if profile.rows == ":root" else select(root, profile.rows)
+                rows = rows[profile.skip_rows:]
                 if skip:
                     rows = [r for r in rows if _closest(r, skip) is None]
+                if profile.skip_hidden:
+                    rows = [r for r in rows if not _hidden(r)]
                 records = [[_field_value(r, profile.fields[k]) for k in names] for r in rows]
                 status = 0
             except Exception:
@@ -153,7 +183,8 @@ def _page_links(batches):
                 pos.append(n)
                 links.append(link)
                 n += 1
-        yield pd.DataFrame({"page_id": ids, "position": pos, "link": links})
+        if ids:
+            yield pd.DataFrame({"page_id": ids, "position": pos, "link": links})
 
 
 def extract_links(pages: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from datetime import datetime, timezone
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -51,3 +52,13 @@ def utc(text: str) -> datetime:
     """Parse ``YYYY-MM-DD HH:MM:SS[.ffffff]`` as a UTC instant."""
     fmt = "%Y-%m-%d %H:%M:%S.%f" if "." in text else "%Y-%m-%d %H:%M:%S"
     return datetime.strptime(text, fmt).replace(tzinfo=timezone.utc)
+
+
+def ship_with_tasks() -> None:
+    """Pickle this package's functions by value into the tasks that use them.
+
+    The Arrow-batched steps (page extraction, archive reading, stateful
+    streams) then run on executors that do not have the package installed.
+    """
+    import partline
+    cloudpickle.register_pickle_by_value(partline)
