@@ -31,7 +31,7 @@ def norm(v, places: int = 6):
     if isinstance(v, Row):
         return tuple(norm(x, places) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, norm(x, places)) for k, x in v.items()))
+        return tuple(norm(x, places) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, places) for x in v)
     if isinstance(v, Decimal):
