@@ -9,6 +9,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partline.session import ship_with_tasks
+
 # Feed file names: kind, UTC date, optional sequence, archive type.
 FEED_NAME = r"^(stock|price)_([0-9]{8})(_[0-9]+)?\.(csv\.gz|zip)$"
 # A file must be this old before it is considered completely uploaded.
@@ -108,7 +110,8 @@ def _unzip_lines(batches, member: str | None, header: bool):
 
 
 def read_feed_archives(spark: SparkSession, folder: str, schema: str,
-                       member: str | None = None, header: bool = True) -> DataFrame:
+                       member: str | None = None, header: bool = True,
+                       timestamp_format: str | None = None) -> DataFrame:
     """Rows of every ``*.csv.gz`` and ``*.zip`` feed under ``folder``.
 
     Gzip files are read by the CSV source directly (one task per file, as
@@ -116,13 +119,15 @@ def read_feed_archives(spark: SparkSession, folder: str, schema: str,
     unpacked in Arrow batches; their lines are parsed with ``from_csv`` on
     the JVM.  ``schema`` is a DDL string; a ``source_path`` column is added.
     """
-    gz = spark.read.schema(schema).option("header", header) \
+    ship_with_tasks()
+    csv_options = {"timestampFormat": timestamp_format} if timestamp_format else {}
+    gz = spark.read.schema(schema).option("header", header).options(**csv_options) \
         .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv.gz") \
-        .csv(folder).withColumn("source_path", F.input_file_name())
+        .csv(folder).withColumn("source_path", F.col("_metadata.file_path"))
     zips = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip") \
         .option("recursiveFileLookup", "true").load(folder).select("path", "content")
     lines = zips.mapInPandas(lambda it: _unzip_lines(it, member, header),
                              "path string, line string")
-    parsed = lines.select(F.from_csv("line", schema).alias("_r"),
+    parsed = lines.select(F.from_csv("line", schema, csv_options).alias("_r"),
                           F.col("path").alias("source_path")).select("_r.*", "source_path")
     return gz.unionByName(parsed)
