@@ -37,48 +37,79 @@ def json_get(m: Column, key: str) -> Column:
     return F.try_element_at(m, F.lit(key))
 
 
-def json_long(m: Column, key: str) -> Column:
-    """Member ``key`` as a 64-bit integer; NULL when absent, null or not integral."""
-    v = json_get(m, key)
+def parse_object(c) -> Column:
+    """Parse JSON text into a variant; NULL unless the text is a JSON object."""
+    v = F.try_parse_json(col_of(c))
+    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+
+
+def member(v: Column, key: str) -> Column:
+    """Member ``key`` of a variant object (names match exactly), NULL when absent."""
+    return F.try_variant_get(v, "$['" + key.replace("'", "\\'") + "']", "variant")
+
+
+def integral_long(v: Column) -> Column:
+    """A variant JSON integer as a 64-bit integer; NULL for anything else."""
     kind = F.schema_of_variant(v)
     integral = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | \
         (kind.startswith("DECIMAL") & kind.endswith(",0)"))
     return F.when(integral, F.try_variant_get(v, "$", "bigint"))
 
 
-def json_number_as_long(m: Column, key: str) -> Column:
-    """Member ``key`` cast to a 64-bit integer when it is any JSON number."""
-    v = json_get(m, key)
+def number_long(v: Column) -> Column:
+    """Any variant JSON number cast to a 64-bit integer; NULL otherwise."""
     kind = F.schema_of_variant(v)
     numeric = kind.isin(*_NUMERIC) | kind.startswith("DECIMAL")
     return F.when(numeric, F.try_variant_get(v, "$", "bigint"))
 
 
-def json_double(m: Column, key: str) -> Column:
-    v = json_get(m, key)
+def number_double(v: Column) -> Column:
     kind = F.schema_of_variant(v)
     numeric = kind.isin(*_NUMERIC) | kind.startswith("DECIMAL")
     return F.when(numeric, F.try_variant_get(v, "$", "double"))
 
 
-def json_string(m: Column, key: str) -> Column:
-    """Member ``key`` as text: strings unquoted, other values as JSON."""
-    v = json_get(m, key)
+def text_value(v: Column) -> Column:
+    """A variant as text: strings unquoted, JSON null as NULL, others as JSON."""
     kind = F.schema_of_variant(v)
     return F.when(kind == "STRING", F.try_variant_get(v, "$", "string")) \
             .when(kind == "VOID", F.lit(None).cast("string")) \
             .otherwise(F.to_json(v))
 
 
+def is_string(v: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(v) == "STRING", F.lit(False))
+
+
+def is_object(v: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+
+
+def json_long(m: Column, key: str) -> Column:
+    """Member ``key`` as a 64-bit integer; NULL when absent, null or not integral."""
+    return integral_long(json_get(m, key))
+
+
+def json_number_as_long(m: Column, key: str) -> Column:
+    """Member ``key`` cast to a 64-bit integer when it is any JSON number."""
+    return number_long(json_get(m, key))
+
+
+def json_double(m: Column, key: str) -> Column:
+    return number_double(json_get(m, key))
+
+
+def json_string(m: Column, key: str) -> Column:
+    """Member ``key`` as text: strings unquoted, other values as JSON."""
+    return text_value(json_get(m, key))
+
+
 def json_is_string(m: Column, key: str) -> Column:
-    return F.coalesce(F.schema_of_variant(json_get(m, key)) == "STRING",
-                      F.lit(False))
+    return is_string(json_get(m, key))
 
 
 def json_is_object(m: Column, key: str) -> Column:
-    return F.coalesce(
-        F.schema_of_variant(json_get(m, key)).startswith("OBJECT"),
-        F.lit(False))
+    return is_object(json_get(m, key))
 
 
 def changed_keys(before: Column, after: Column) -> Column:

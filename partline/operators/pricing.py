@@ -11,10 +11,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partline.functions.json import (json_get, json_is_object, json_long,
-                                     json_number_as_long, json_object,
-                                     json_string)
+from partline.functions.json import (integral_long, is_object, is_string, member,
+                                     number_long, parse_object, text_value)
 from partline.functions.text import trim_unicode
+from partline.operators.frames import keep_where
 from partline.session import epoch_seconds
 
 TIERS = range(1, 11)
@@ -34,16 +34,13 @@ PRICE_ROW_COLUMNS = (["mysql_id", "pro_sell_id", "sku", "price_type",
 # ---------------------------------------------------------------- messages
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Parse bodies: adds ``_m`` (object), ``_d`` (Data object), ``cmd`` and
-    ``reason`` (``bad_json``, ``bad_cmd`` or NULL)."""
-    m = json_object(trim_unicode("body"))
-    p = messages.withColumn("_m", m)
-    cmd = F.when(F.schema_of_variant(json_get(F.col("_m"), "cmd")) == "STRING",
-                 json_string(F.col("_m"), "cmd"))
-    data = F.when(json_is_object(F.col("_m"), "Data"),
-                  F.from_json(F.to_json(json_get(F.col("_m"), "Data")),
-                              "map<string,variant>"))
-    p = p.withColumn("cmd", cmd).withColumn("_d", data)
+    """Parse bodies once into variants: adds ``_m`` (the object), ``_d`` (its
+    Data object), ``cmd`` and ``reason`` (``bad_json``, ``bad_cmd`` or NULL)."""
+    p = messages.withColumn("_m", parse_object(trim_unicode("body")))
+    cmd_v = member(F.col("_m"), "cmd")
+    data_v = member(F.col("_m"), "Data")
+    p = p.withColumn("cmd", F.when(is_string(cmd_v), text_value(cmd_v))) \
+         .withColumn("_d", F.when(is_object(data_v), data_v))
     reason = (F.when(F.col("_m").isNull(), F.lit("bad_json"))
                .when(~F.coalesce(F.col("cmd").isin(PRICE_COMMAND, STOCK_COMMAND),
                                  F.lit(False)), F.lit("bad_cmd"))
@@ -52,7 +49,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 
 def _d_long(name: str) -> Column:
-    return json_number_as_long(F.col("_d"), name)
+    return number_long(member(F.col("_d"), name))
+
+
+def _d_int(name: str) -> Column:
+    return integral_long(member(F.col("_d"), name))
 
 
 def decode_messages(messages: DataFrame):
@@ -70,7 +71,7 @@ def decode_messages(messages: DataFrame):
         F.when(is_price, _d_long("CurrencyID")).alias("currency_id"),
         F.when(is_stock, _d_long("Stocknum")).alias("stock_num"),
         F.when(valid, _d_long("LastUpTime")).alias("last_update_time"))
-    rejects = p.filter(~valid).select("msg_id", "received_at", "attempts",
+    rejects = keep_where(p, ~valid).select("msg_id", "received_at", "attempts",
                                       "body", "reason")
     return rows, rejects
 
@@ -87,7 +88,7 @@ def first_delivery(messages: DataFrame) -> DataFrame:
 def _message_ladder() -> Column:
     tiers = [F.struct(F.lit(n).alias("tier"),
                       _d_long(f"Number{n}").alias("qty"),
-                      F.round(F.try_variant_get(json_get(F.col("_d"), f"Price{n}"),
+                      F.round(F.try_variant_get(member(F.col("_d"), f"Price{n}"),
                                                 "$", "decimal(38,12)"), 6)
                        .try_cast(MONEY).alias("price"))
              for n in TIERS]
@@ -97,12 +98,12 @@ def _message_ladder() -> Column:
 
 def price_messages(messages: DataFrame) -> DataFrame:
     """Valid ``c_price`` messages with typed fields and a tier ladder."""
-    p = parse_messages(messages).filter(
-        F.col("reason").isNull() & (F.col("cmd") == PRICE_COMMAND))
+    p = keep_where(parse_messages(messages),
+                   F.col("reason").isNull() & (F.col("cmd") == PRICE_COMMAND))
     return p.select(
         "msg_id", "received_at",
-        json_long(F.col("_d"), "Sku").alias("sku"),
-        json_long(F.col("_d"), "MysqlID").alias("_int_mysql_id"),
+        _d_int("Sku").alias("sku"),
+        _d_int("MysqlID").alias("_int_mysql_id"),
         _d_long("MysqlID").alias("mysql_id"), _d_long("ProSellID").alias("pro_sell_id"),
         _d_long("PriceType").alias("price_type"),
         _d_long("CurrencyID").alias("currency_id"), _d_long("Status").alias("status"),
@@ -112,16 +113,16 @@ def price_messages(messages: DataFrame) -> DataFrame:
 
 def stock_messages(messages: DataFrame) -> DataFrame:
     """``c_stock`` messages with an integer Sku above 0, typed."""
-    p = parse_messages(messages).filter(
-        F.col("reason").isNull() & (F.col("cmd") == STOCK_COMMAND))
-    p = p.withColumn("sku", json_long(F.col("_d"), "Sku")).filter(F.col("sku") > 0)
+    p = keep_where(parse_messages(messages),
+                   F.col("reason").isNull() & (F.col("cmd") == STOCK_COMMAND))
+    p = p.withColumn("sku", _d_int("Sku")).filter(F.col("sku") > 0)
     return p.select(
         "msg_id", "received_at", "sku",
         _d_long("Stocknum").alias("stock_num"),
         _d_long("Frozennum").alias("frozen_num"),
         _d_long("Virtualnum").alias("virtual_num"),
         _d_long("LastUpTime").alias("last_update_time"),
-        F.try_to_timestamp(json_string(F.col("_d"), "LUptime")).alias("luptime"))
+        F.try_to_timestamp(text_value(member(F.col("_d"), "LUptime"))).alias("luptime"))
 
 
 STOCK_COLUMNS = ["sku", "stock_num", "frozen_num", "virtual_num",

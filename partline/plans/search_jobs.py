@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partline.operators import catalog, search
 from partline.plans.catalog_jobs import BUILD_TIME, _catalog_inputs
+from partline.sources.sinks import materialize
 from partline.sources.tables import read_table
 
 
 def _house(spark: SparkSession, root: str) -> DataFrame:
+    """The house documents, written once: every search branch reads them."""
     offers, makers, skus, products = _catalog_inputs(spark, root)
-    return catalog.house_catalog(offers, makers, skus, products, BUILD_TIME)
+    docs = catalog.house_catalog(offers, makers, skus, products, BUILD_TIME)
+    return materialize(spark, docs, "house_docs")
 
 
 def _queries(spark: SparkSession, root: str) -> DataFrame:

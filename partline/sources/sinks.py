@@ -68,3 +68,18 @@ def current_version(spark: SparkSession, base: str, name: str) -> DataFrame:
     if not latest:
         raise LookupError(f"no published version of {name}")
     return spark.read.parquet(latest[0]["path"])
+
+
+def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared state folder and
+    read it back.
+
+    Use it when one intermediate result feeds several branches of a plan:
+    every branch then scans the written files (with column pruning) instead
+    of recomputing the joins behind them, and the lineage is cut, so a lost
+    executor does not replay them either.
+    """
+    from partline.session import fresh_dir
+    path = fresh_dir(spark, f"materialized/{purpose}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
