@@ -26,6 +26,9 @@ MAX_SUBSTRING_FIELD = 256
 SHORT_QUERY_BROADCAST_LIMIT = 100_000
 # Weights of exact matches on the part number, supplier part number and maker.
 EXACT_BOOSTS = (("pro_sno_md5", 4), ("pro_sup_sno_md5", 3), ("pro_maf_md5", 2))
+# A term in more documents than this is ranked per set of such terms rather
+# than joined to every query holding it.
+COMMON_TERM_DOCS = 100
 
 
 def query_table(search_log: DataFrame) -> DataFrame:
@@ -101,14 +104,92 @@ def first_page(scored: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
             .select("query", F.col("rank").cast("int"), "doc_id", "score")
 
 
-def match_search(docs: DataFrame, queries: DataFrame, field: str = "p") -> DataFrame:
+def term_scores(docs: DataFrame, fields: list[str]) -> DataFrame:
+    """``(field, term, doc_id, s, n)``: the BM25 contribution ``s`` of every
+    posting and the document frequency ``n`` of its term in that field.
+
+    A query's score on a document is the sum of ``s`` over the query's
+    distinct terms, so it needs no per-query statistics.  The one-row-per-
+    field stats table is broadcast (its size is the number of fields).
+    """
+    postings = build_postings(docs, fields)
+    stats = field_stats(docs, fields)
+    dfreq = postings.groupBy("field", "term").agg(F.count("*").alias("n"))
+    n_docs, n = F.col("n_docs"), F.col("n")
+    idf = F.log(1 + (n_docs - n + 0.5) / (n + 0.5))
+    tf = F.col("tf")
+    norm = tf + K1 * (1 - B + B * F.col("field_len") / F.col("avg_len"))
+    return postings.join(dfreq, ["field", "term"]).join(F.broadcast(stats), "field") \
+        .select("field", "term", "doc_id", (idf * tf * (K1 + 1) / norm).alias("s"), "n")
+
+
+def ranked_first_page(scores: DataFrame, queries: DataFrame, fields: list[str],
+                      eligible: DataFrame | None = None, extra: DataFrame | None = None,
+                      boosts: DataFrame | None = None, size: int = PAGE_SIZE,
+                      common_docs: int = COMMON_TERM_DOCS) -> DataFrame:
+    """First page per query of ``(sum of term scores + extra) * boost``, exact.
+
+    Any query term may match, so pairing every query with every posting of
+    its terms grows with queries times postings of frequent terms.  Instead:
+
+    * **Candidates** of a query are the documents holding one of its rare
+      terms (in at most ``common_docs`` documents), plus the documents in
+      ``extra`` (``query, doc_id, score`` added to the base) and ``boosts``
+      (``query, doc_id, weight`` multiplying it).  Each gets its exact score,
+      its common terms looked up by ``(field, term, doc_id)``.
+    * Every other document scores the sum over the query's **common** terms
+      only, which depends on that set of terms alone.  Each distinct set is
+      ranked once; its top ``M`` documents (``M`` = ``size`` plus the most
+      candidates any query has among that set's documents) hold the best
+      non-candidates of every query with that set.
+
+    Only ``eligible`` documents (``doc_id``) can be hits; statistics come
+    from all documents.
+    """
+    s = scores if eligible is None else scores.join(eligible, "doc_id", "left_semi")
+    vocab = scores.groupBy("field", "term").agg(F.max("n").alias("n"))
+    qt = query_terms(queries).join(vocab.filter(F.col("field").isin(*fields)), "term")
+    rare_q = qt.filter(F.col("n") <= common_docs).select("query", "field", "term")
+    common_q = qt.filter(F.col("n") > common_docs).select("query", "field", "term")
+    rare_hits = rare_q.join(s, ["field", "term"]).select("query", "doc_id", "s")
+    cand = rare_hits.select("query", "doc_id")
+    if extra is not None:
+        cand = cand.unionByName(extra.select("query", "doc_id"))
+    if boosts is not None:
+        cand = cand.unionByName(boosts.select("query", "doc_id"))
+    cand = cand.distinct()
+    common_hits = cand.join(common_q, "query").join(s, ["field", "term", "doc_id"]) \
+        .select("query", "doc_id", "s")
+    parts = rare_hits.unionByName(common_hits)
+    if extra is not None:
+        parts = parts.unionByName(extra.select("query", "doc_id", F.col("score").alias("s")))
+    exact = parts.groupBy("query", "doc_id").agg(F.sum("s").alias("base"))
+    if boosts is not None:
+        exact = exact.join(boosts, ["query", "doc_id"], "left") \
+            .withColumn("base", F.col("base") * F.coalesce(F.col("weight"), F.lit(1)))
+    exact = exact.select("query", "doc_id", F.col("base").alias("score"))
+
+    sets = common_q.groupBy("query").agg(
+        F.to_json(F.array_sort(F.collect_set(F.struct("field", "term")))).alias("set_key"))
+    overlap = common_hits.select("query", "doc_id").distinct().groupBy("query").count() \
+        .agg(F.max("count")).first()[0]
+    depth = size + int(overlap or 0)
+    set_terms = sets.select("set_key").distinct().select(
+        "set_key", F.inline(F.from_json("set_key", "array<struct<field:string,term:string>>")))
+    set_scores = set_terms.join(s, ["field", "term"]).groupBy("set_key", "doc_id") \
+        .agg(F.round(F.sum("s"), 6).alias("score"))
+    w = Window.partitionBy("set_key").orderBy(F.col("score").desc(), F.col("doc_id"))
+    top = set_scores.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= depth)
+    fill = sets.join(top, "set_key").select("query", "doc_id", "score") \
+        .join(cand, ["query", "doc_id"], "left_anti")
+    return first_page(exact.unionByName(fill).filter(F.col("score") > 0), size)
+
+
+def match_search(docs: DataFrame, queries: DataFrame, field: str = "p",
+                 scores: DataFrame | None = None) -> DataFrame:
     """First page of BM25 token matches of every query on one field."""
-    postings = build_postings(docs, [field])
-    stats = field_stats(docs, [field])
-    scored = bm25(postings, stats, queries, [field]) \
-        .groupBy("query", "doc_id").agg(F.sum("score").alias("score")) \
-        .filter(F.col("score") > 0)
-    return first_page(scored)
+    scores = term_scores(docs, [field]) if scores is None else scores
+    return ranked_first_page(scores, queries, [field])
 
 
 def _grams(value):
@@ -178,19 +259,19 @@ def boost_exact(docs: DataFrame, queries: DataFrame) -> DataFrame:
 
 
 def catalog_search(docs: DataFrame, queries: DataFrame,
-                   fields: list[str] = OFFER_FIELDS) -> DataFrame:
+                   fields: list[str] = OFFER_FIELDS,
+                   scores: DataFrame | None = None) -> DataFrame:
     """Substring and token clauses over four fields, exact-match boosts,
-    active documents only; first page per query."""
+    active documents only; first page per query.
+
+    Token statistics come from all documents; a substring hit adds 1 per
+    field; boosts multiply the sum.  ``scores`` are stored
+    :func:`term_scores` of ``docs``, computed here when not given.
+    """
     active = docs.filter(F.col("status") == 1)
     sub = substring_hits(active, queries, fields).distinct() \
         .select("query", "doc_id", F.lit(1.0).alias("score"))
-    tok = bm25(build_postings(docs, fields), field_stats(docs, fields), queries, fields) \
-        .join(active.select("doc_id"), "doc_id", "left_semi") \
-        .select("query", "doc_id", "score")
-    base = sub.unionByName(tok).groupBy("query", "doc_id") \
-              .agg(F.sum("score").alias("base")).filter(F.col("base") > 0)
-    boosts = boost_exact(active, queries)
-    scored = base.join(boosts, ["query", "doc_id"], "left") \
-        .select("query", "doc_id",
-                (F.col("base") * F.coalesce(F.col("weight"), F.lit(1))).alias("score"))
-    return first_page(scored)
+    scores = term_scores(docs, fields) if scores is None else scores
+    return ranked_first_page(scores, queries, fields,
+                             eligible=active.select("doc_id"), extra=sub,
+                             boosts=boost_exact(active, queries))

@@ -30,7 +30,9 @@ def build_postings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_search(spark: SparkSession, root: str) -> DataFrame:
-    return search.match_search(_house(spark, root), _queries(spark, root))
+    docs = _house(spark, root)
+    scores = materialize(spark, search.term_scores(docs, ["p"]), "term_scores_p")
+    return search.match_search(docs, _queries(spark, root), scores=scores)
 
 
 def regexp_search(spark: SparkSession, root: str) -> DataFrame:
@@ -42,4 +44,6 @@ def boost_exact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_search(spark: SparkSession, root: str) -> DataFrame:
-    return search.catalog_search(_house(spark, root), _queries(spark, root))
+    docs = _house(spark, root)
+    scores = materialize(spark, search.term_scores(docs, search.OFFER_FIELDS), "term_scores")
+    return search.catalog_search(docs, _queries(spark, root), scores=scores)
