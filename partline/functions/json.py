@@ -112,12 +112,26 @@ def json_is_object(m: Column, key: str) -> Column:
     return is_object(json_get(m, key))
 
 
+def same_json(x: Column, y: Column) -> Column:
+    """Two variant values are equal as JSON: same text, or equal numbers
+    (5 equals 5.0).  A missing value (SQL NULL) equals only another missing
+    one; JSON null is a value."""
+    def numeric(v):
+        kind = F.schema_of_variant(v)
+        return kind.isin(*_NUMERIC) | kind.startswith("DECIMAL")
+    text_equal = F.to_json(x) == F.to_json(y)
+    return F.when(x.isNull() | y.isNull(), x.isNull() & y.isNull()) \
+            .when(text_equal, F.lit(True)) \
+            .otherwise(F.coalesce(numeric(x) & numeric(y) &
+                                  (F.try_variant_get(x, "$", "double") ==
+                                   F.try_variant_get(y, "$", "double")), F.lit(False)))
+
+
 def changed_keys(before: Column, after: Column) -> Column:
     """Sorted names whose values differ between two parsed objects.
 
     A key on one side only counts as changed; NULL differs from any value.
+    One pass pairs the two maps by key.
     """
-    keys = F.array_distinct(F.concat(F.map_keys(before), F.map_keys(after)))
-    diff = F.filter(keys, lambda k: ~json_canon(F.try_element_at(before, k))
-                    .eqNullSafe(json_canon(F.try_element_at(after, k))))
-    return F.array_sort(diff)
+    diff = F.map_zip_with(before, after, lambda k, x, y: ~same_json(x, y))
+    return F.array_sort(F.map_keys(F.map_filter(diff, lambda k, v: v)))
