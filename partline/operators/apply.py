@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 # Position given to rows of the existing state: before every logged change.
 STATE_SEQ = -(2 ** 63)
+# Change positions per window bucket when finding rejected updates.
+SEQ_BUCKET = 1_000_000
 
 
 def state_as_actions(state: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -51,15 +53,30 @@ def fold_actions(actions: DataFrame, key: str, columns: list[str]) -> DataFrame:
                  .withColumnRenamed("_key", key).select(*columns)
 
 
-def rejected_updates(actions: DataFrame) -> DataFrame:
-    """Updates that reach a key whose row is absent at that point."""
-    w = Window.partitionBy("_key").orderBy("seq", "sub_seq") \
+def rejected_updates(actions: DataFrame, seq_bucket: int = SEQ_BUCKET) -> DataFrame:
+    """Updates that reach a key whose row is absent at that point.
+
+    The state before an update is the last ``index`` or ``delete`` of its key
+    before it.  Actions are windowed per (key, seq bucket), so a key holding
+    a large share of all actions is spread over many tasks; the state at the
+    start of a bucket comes from one summary row per earlier bucket.
+    """
+    a = actions.withColumn("_b", F.floor(F.col("seq") / F.lit(seq_bucket)))
+    reset = F.when(F.col("action") != "update", F.col("action"))
+    w = Window.partitionBy("_key", "_b").orderBy("seq", "sub_seq") \
               .rowsBetween(Window.unboundedPreceding, -1)
-    before = F.last(F.when(F.col("action") != "update", F.col("action")),
-                    ignorenulls=True).over(w)
-    return actions.withColumn("_state", before) \
-                  .filter((F.col("action") == "update") &
-                          (F.col("_state").isNull() | (F.col("_state") == "delete")))
+    a = a.withColumn("_local", F.last(reset, ignorenulls=True).over(w))
+    pos = F.struct(F.col("seq"), F.col("sub_seq"))
+    per_bucket = a.groupBy("_key", "_b").agg(
+        F.max_by(reset, F.when(reset.isNotNull(), pos)).alias("_end"))
+    carry_w = Window.partitionBy("_key").orderBy("_b") \
+                    .rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select("_key", "_b", F.last("_end", ignorenulls=True)
+                              .over(carry_w).alias("_carry"))
+    state = F.coalesce(F.col("_local"), F.col("_carry"))
+    return a.join(carry, ["_key", "_b"]) \
+            .filter((F.col("action") == "update") & (state.isNull() | (state == "delete"))) \
+            .drop("_b", "_local", "_carry")
 
 
 def apply_actions(state: DataFrame, actions: DataFrame, key: str,

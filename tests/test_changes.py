@@ -113,3 +113,22 @@ def test_ordered_apply_matches_sequential_model(spark):
         rows, _ = apply.apply_actions(st, ad, "id", ["id", "a", "b"])
         got = {r.id: {"a": r.a, "b": r.b} for r in rows.collect()}
         assert got == model(state, acts)
+
+
+def test_rejected_updates_across_buckets(spark):
+    rng = random.Random(11)
+    acts = []
+    for seq in range(1, 200):
+        acts.append((rng.randint(0, 3), seq, 0, rng.choice(["index", "update", "update", "delete"])))
+    df = spark.createDataFrame([(k, s, sub, a, None) for k, s, sub, a in acts],
+                               "_key bigint, seq bigint, sub_seq int, action string, "
+                               "changed array<string>")
+    want, state = set(), {}
+    for k, s, _, a in sorted(acts, key=lambda x: x[1]):
+        if a == "update" and state.get(k) in (None, "delete"):
+            want.add(s)
+        if a != "update":
+            state[k] = a
+    for bucket in (1, 7, 1000):
+        got = {r.seq for r in apply.rejected_updates(df, seq_bucket=bucket).collect()}
+        assert got == want
