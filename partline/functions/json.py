@@ -37,10 +37,16 @@ def json_get(m: Column, key: str) -> Column:
     return F.try_element_at(m, F.lit(key))
 
 
+def _object_test(v: Column) -> Column:
+    # Any object converts to an empty struct; nothing else does.  Cheaper
+    # than computing the full schema of the value.
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
+
+
 def parse_object(c) -> Column:
     """Parse JSON text into a variant; NULL unless the text is a JSON object."""
     v = F.try_parse_json(col_of(c))
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    return F.when(_object_test(v), v)
 
 
 def member(v: Column, key: str) -> Column:
@@ -82,7 +88,7 @@ def is_string(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    return _object_test(v)
 
 
 def json_long(m: Column, key: str) -> Column:

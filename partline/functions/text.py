@@ -19,9 +19,18 @@ def squash_text(c) -> Column:
     return F.regexp_replace(col_of(c), _UNICODE_SPACE + "+", "")
 
 
+# The Unicode White_Space characters: tab to carriage return, space, next
+# line, no-break space, ogham space mark, en quad to hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space.
+UNICODE_SPACES = ("\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+                  + "".join(chr(cp) for cp in range(0x2000, 0x200B))
+                  + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def trim_unicode(c) -> Column:
     """Trim leading and trailing Unicode white space."""
-    return F.regexp_replace(col_of(c), r"(?U)^\s+|\s+$", "")
+    return F.btrim(col_of(c), F.lit(UNICODE_SPACES))
 
 
 def exact_key(c) -> Column:
