@@ -78,3 +78,36 @@ def test_made_up_queries_hit_boosts_and_substrings(spark):
     top = {(r.query, r.rank): r.doc_id for r in fast.collect()}
     assert top[("LM358N", 1)] == "1"
     assert ("LM358N", 3) not in top or top[("LM358N", 3)] != "4"
+
+
+def test_token_score_formula_in_plain_python(spark, small_root):
+    """BM25 with k1 = 1.2 and b = 0.75 over the analysed part numbers,
+    computed in Python from the analysed tokens, gives the same first pages."""
+    import math
+    from collections import Counter, defaultdict
+    docs = catalog_jobs.house_catalog_build(spark, small_root)
+    queries = search_jobs._queries(spark, small_root)
+    tokens = defaultdict(list)
+    for r in search.analyze_fields(docs, ["p"]).collect():
+        tokens[r.doc_id].append((r.position, r.token))
+    all_ids = [r.doc_id for r in docs.select("doc_id").collect()]
+    toks = {d: [t for _, t in sorted(tokens.get(d, []))] for d in all_ids}
+    n_docs = len(all_ids)
+    avg = sum(len(t) for t in toks.values()) / n_docs
+    df = Counter(t for ts in toks.values() for t in set(ts))
+    qtoks = {r.query: set(r.terms) for r in queries.select(
+        "query", search.analyze("query").alias("terms")).collect()}
+    want = []
+    for q, terms in qtoks.items():
+        scored = []
+        for d, ts in toks.items():
+            tf = Counter(ts)
+            score = sum(math.log(1 + (n_docs - df[t] + 0.5) / (df[t] + 0.5))
+                        * tf[t] * 2.2 / (tf[t] + 1.2 * (0.25 + 0.75 * len(ts) / avg))
+                        for t in terms if tf[t])
+            if score > 0:
+                scored.append((-round(score, 6), d))
+        for rank, (neg, d) in enumerate(sorted(scored)[:20], start=1):
+            want.append((q, rank, d, -neg))
+    got = [(r.query, r.rank, r.doc_id, r.score) for r in search.match_search(docs, queries).collect()]
+    assert sorted(got) == sorted(want)
