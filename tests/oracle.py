@@ -2,13 +2,15 @@
 
 The tables of a folder are registered as DuckDB views under their names;
 both results are normalised (money and doubles rounded, instants in UTC,
-nested values as tuples) and compared as multisets of rows.
+nested values as tuples, JSON object text as its parsed value) and compared
+as multisets of rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import glob
+import json
 import math
 import os
 from collections import Counter
@@ -27,7 +29,24 @@ def duck(root: str, sql: str) -> list[tuple]:
     return con.execute(sql).fetchall()
 
 
+def _json_value(v):
+    """A parsed JSON value made hashable: objects as sorted pairs, numbers
+    by value (5 equals 5.0)."""
+    if isinstance(v, dict):
+        return ("{}", tuple(sorted((k, _json_value(x)) for k, x in v.items())))
+    if isinstance(v, list):
+        return ("[]", tuple(_json_value(x) for x in v))
+    if isinstance(v, float) and v == int(v):
+        return int(v)
+    return v
+
+
 def norm(v, places: int = 6):
+    if isinstance(v, str) and v.startswith("{"):
+        try:
+            return _json_value(json.loads(v))
+        except ValueError:
+            return v
     if isinstance(v, Row):
         return tuple(norm(x, places) for x in v)
     if isinstance(v, dict):
