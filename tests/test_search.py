@@ -111,3 +111,15 @@ def test_token_score_formula_in_plain_python(spark, small_root):
             want.append((q, rank, d, -neg))
     got = [(r.query, r.rank, r.doc_id, r.score) for r in search.match_search(docs, queries).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_analysis_examples(spark):
+    texts = ["JANTX/2N23333A/UB", "贴片ab", "ＬＭ３５８（ＤＲ）－ＴＲ", "Crème brûlée·Øl", "a_b c　d", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.tokens for r in df.select(search.analyze("t").alias("tokens")).collect()]
+    assert got[0] == ["JANTX", "2N23333A", "UB"]
+    assert got[1] == ["贴", "片", "AB"]
+    assert got[2] == ["ＬＭ３５８", "ＤＲ", "ＴＲ"]
+    assert got[3] == ["CREME", "BRULEE", "OL"]
+    assert got[4] == ["A_B", "C", "D"]
+    assert got[5] == [] and got[6] == []
