@@ -132,3 +132,23 @@ def test_rejected_updates_across_buckets(spark):
     for bucket in (1, 7, 1000):
         got = {r.seq for r in apply.rejected_updates(df, seq_bucket=bucket).collect()}
         assert got == want
+
+
+def test_patching_only_touched_documents_equals_full_fold(spark, odd_root):
+    from partline.operators import sync
+    from partline.plans import change_jobs
+    from partline.sources.tables import read_table
+    from tests.oracle import spark_rows
+    docs = change_jobs.catalog_documents(spark, odd_root)
+    patches = sync.catalog_patches(docs, read_table(spark, odd_root, "row_changes"))
+    key = F.concat_ws("|", "target", "doc_id")
+    state = docs.select(key.alias("_k"), "target", "doc_id", "status",
+                        F.lit(None).cast("bigint").alias("stock"))
+    cols = ["target", "doc_id", "status", "stock"]
+    base = apply.state_as_actions(state, "_k", cols).drop("_k")
+    full = apply.fold_actions(base.unionByName(patches.select(*base.columns)), "_k",
+                              ["_k"] + cols).drop("_k")
+    want = docs.drop("status").join(full, ["target", "doc_id"])
+    got = sync.apply_catalog_patches(docs, patches)
+    assert sorted(spark_rows(got.select(*want.columns)), key=repr) == \
+        sorted(spark_rows(want), key=repr)
