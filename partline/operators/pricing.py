@@ -193,7 +193,9 @@ def price_history_lookup(history: DataFrame, sku: int, start: datetime,
     The rank is distributed: rows are numbered within their day and offset
     by the row counts of earlier days (one small row per day).
     """
-    h = history.filter((F.col("sku") == sku) &
+    # The day bounds let a history stored by day read only those days.
+    days = F.col("day").between(F.lit(start.date()), F.lit(end.date()))
+    h = history.filter(days & (F.col("sku") == sku) &
                        F.col("timeline").between(F.lit(start), F.lit(end)))
     per_day = h.groupBy("day").agg(F.count("*").alias("_n"))
     offsets = per_day.select(
