@@ -10,7 +10,8 @@ skewed keys such as offers without a product).
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -207,3 +208,12 @@ def all_targets(house_docs: DataFrame, supplier_docs: DataFrame) -> DataFrame:
     """House and supplier documents in one frame with a ``target`` column."""
     h = house_docs.drop("cate_id").withColumn("target", F.lit(HOUSE_TARGET))
     return h.unionByName(supplier_docs.select(*SUPPLIER_COLUMNS))
+
+
+def stamp_times(rows: DataFrame, now: datetime, zone: str = "Asia/Shanghai") -> DataFrame:
+    """Add ``chrono`` (``now`` as epoch seconds text) and ``luptime`` (``now``
+    as local wall-clock text in ``zone``, as scraped offers carry it)."""
+    aware = now if now.tzinfo else now.replace(tzinfo=timezone.utc)
+    local = aware.astimezone(ZoneInfo(zone)).strftime("%Y-%m-%d %H:%M:%S")
+    return rows.withColumn("chrono", F.lit(str(epoch_seconds(now)))) \
+               .withColumn("luptime", F.lit(local))

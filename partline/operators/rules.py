@@ -113,3 +113,52 @@ def union_shards(spark: SparkSession, pattern: str, tables: list[str] | None = N
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def with_doc_id(rows: DataFrame, id_columns: tuple[str, ...], name: str = "doc_id"):
+    """Document id of configured columns joined with ``:``.
+
+    A NULL part makes the id unusable, so such rows are returned apart as
+    rejects (``concat_ws`` alone would skip the NULL).  Returns
+    ``(rows_with_id, rejects)``.
+    """
+    parts = [F.col(c).cast("string") for c in id_columns]
+    complete = F.lit(True)
+    for p in parts:
+        complete = complete & p.isNotNull()
+    out = rows.withColumn(name, F.when(complete, F.concat_ws(":", *parts)))
+    return out.filter(F.col(name).isNotNull()), out.filter(F.col(name).isNull())
+
+
+# Columns upper-cased in catalogue documents after coercion.
+UPPER_COLUMNS = ("p", "pro_sup_sno", "pro_name", "pro_maf")
+
+
+def coerce_columns(rows: DataFrame, keep_strings: tuple[str, ...], now) -> DataFrame:
+    """Query rows as search documents: names lower-cased; ``keep_strings``
+    columns stay text (NULL becomes ""); every other column is read as a
+    64-bit integer, else a double, and dropped when neither parses for any
+    row; part-number and name columns are upper-cased; ``@timestamp`` is
+    ``now``.  Spark columns have one type, so the per-value choice of the
+    original becomes a per-column one.
+    """
+    lowered = rows.select(*[F.col(c).alias(c.lower()) for c in rows.columns])
+    keep = {c.lower() for c in keep_strings}
+    text_cols = [c for c in lowered.columns if c in keep]
+    other = [c for c in lowered.columns if c not in keep]
+    as_long = {c: F.col(c).cast("string").try_cast("bigint") for c in other}
+    as_double = {c: F.col(c).cast("string").try_cast("double") for c in other}
+    seen = lowered.agg(*[F.count(as_long[c]).alias(f"l_{c}") for c in other],
+                       *[F.count(as_double[c]).alias(f"d_{c}") for c in other]).first() \
+        if other else None
+    out = []
+    for c in lowered.columns:
+        if c in keep:
+            v = F.coalesce(F.col(c).cast("string"), F.lit(""))
+            out.append((F.upper(v) if c in UPPER_COLUMNS else v).alias(c))
+        elif seen[f"l_{c}"] == seen[f"d_{c}"] and seen[f"l_{c}"] > 0:
+            out.append(as_long[c].alias(c))
+        elif seen[f"d_{c}"] > 0:
+            out.append(as_double[c].alias(c))
+    out.append(F.lit(now).cast("timestamp").alias("@timestamp"))
+    return lowered.select(*out)
