@@ -125,42 +125,71 @@ def _field_value(row, f: Field):
     return _split_br(chosen) if f.split_br else read(chosen)
 
 
-def _run_profile(batches, profile: Profile):
+def _records(root, profile: Profile, skip):
+    """Field values of every record of ``profile`` in a parsed page."""
+    rows = [root] if profile.rows == ":root" else select(root, profile.rows)
+    rows = rows[profile.skip_rows:]
+    if skip:
+        rows = [r for r in rows if _closest(r, skip) is None]
+    if profile.skip_hidden:
+        rows = [r for r in rows if not _hidden(r)]
+    return [{k: _field_value(r, f) for k, f in profile.fields.items()} for r in rows]
+
+
+def _run_profiles(batches, profiles: dict, names: list[str]):
+    """Parse each page once and run every profile over it."""
     import pandas as pd
-    names = list(profile.fields)
-    skip = compile_selector(profile.skip_inside) if profile.skip_inside else None
+    skips = {k: compile_selector(p.skip_inside) if p.skip_inside else None
+             for k, p in profiles.items()}
     for pdf in batches:
-        out = {k: [] for k in ["page_id", "url", "record", "status"] + names}
+        out = {k: [] for k in ["page_id", "url", "layout", "record", "status"] + names}
         for page_id, url, html in zip(pdf["page_id"], pdf["url"], pdf["html"]):
             try:
                 root = parse_html(html)
-                rows = [root] if profile.rows == ":root" else select(root, profile.rows)
-                rows = rows[profile.skip_rows:]
-                if skip:
-                    rows = [r for r in rows if _closest(r, skip) is None]
-                if profile.skip_hidden:
-                    rows = [r for r in rows if not _hidden(r)]
-                records = [[_field_value(r, profile.fields[k]) for k in names] for r in rows]
-                status = 0
             except Exception:
-                records, status = [], 1
-            if not records:
-                records, status = [[None] * len(names)], 1
-            for i, rec in enumerate(records):
-                out["page_id"].append(page_id)
-                out["url"].append(url)
-                out["record"].append(i)
-                out["status"].append(status)
-                for k, v in zip(names, rec):
-                    out[k].append(v)
+                root = None
+            for layout, profile in profiles.items():
+                try:
+                    records = [] if root is None else _records(root, profile, skips[layout])
+                    status = 0
+                except Exception:
+                    records, status = [], 1
+                if not records:
+                    records, status = [{}], 1
+                for i, rec in enumerate(records):
+                    out["page_id"].append(page_id)
+                    out["url"].append(url)
+                    out["layout"].append(layout)
+                    out["record"].append(i)
+                    out["status"].append(status)
+                    for k in names:
+                        out[k].append(rec.get(k))
         yield pd.DataFrame(out)
 
 
+def extract_layouts(pages: DataFrame, profiles: dict) -> DataFrame:
+    """Records of several page layouts in one pass over the pages: each page
+    is parsed once and every profile runs on it.  Rows carry ``layout``;
+    fields a layout lacks are NULL.  A page where a layout finds no record
+    gives one row with status 1 for that layout."""
+    fields = {}
+    for profile in profiles.values():
+        for f in profile.schema().fields[4:]:
+            fields.setdefault(f.name, f.dataType)
+    schema = T.StructType(
+        [T.StructField("page_id", T.LongType()), T.StructField("url", T.StringType()),
+         T.StructField("layout", T.StringType()), T.StructField("record", T.IntegerType()),
+         T.StructField("status", T.IntegerType())] +
+        [T.StructField(k, v) for k, v in fields.items()])
+    names = list(fields)
+    return pages.select("page_id", "url", "html").mapInPandas(
+        lambda it: _run_profiles(it, profiles, names), schema)
+
+
 def extract_records(pages: DataFrame, profile: Profile) -> DataFrame:
     """Records of ``profile`` from every page; a page whose rows cannot be
     found gives one record with status 1 and empty fields."""
-    return pages.select("page_id", "url", "html").mapInPandas(
-        lambda it: _run_profile(it, profile), profile.schema())
+    return extract_layouts(pages, {profile.name: profile}).drop("layout")
 
 
 def _page_links(batches):

@@ -55,29 +55,17 @@ def _ladder(df: DataFrame, steps: str, *prices: str) -> list:
 
 
 def extract_dual_currency_rows(spark: SparkSession, root: str) -> DataFrame:
-    pages = _pages(spark, root)
-    out = None
-    for layout, profile in sites.DUAL_CURRENCY.items():
-        r = sites.offer_columns(_run(pages, profile))
-        r = r.select("page_id", "url", F.lit(layout).alias("layout"), "record",
-                     "status", sites.clean_text("supplier").alias("supplier"),
-                     "part", "maker", "stock",
-                     *_ladder(r, "steps", "price_hk", "price_rmb"))
-        out = r if out is None else out.unionByName(r)
-    return out
+    r = sites.offer_columns(extract.extract_layouts(_pages(spark, root), sites.DUAL_CURRENCY))
+    return r.select("page_id", "url", "layout", "record", "status",
+                    sites.clean_text("supplier").alias("supplier"), "part", "maker", "stock",
+                    *_ladder(r, "steps", "price_hk", "price_rmb"))
 
 
 def extract_own_and_overseas(spark: SparkSession, root: str) -> DataFrame:
-    pages = _pages(spark, root)
-    own = sites.offer_columns(_run(pages, sites.OWN_STOCK))
-    own = own.select("page_id", "url", F.lit("own").alias("source"), "record",
-                     "status", F.lit(None).cast("string").alias("supplier"),
-                     "part", "maker", "stock", *_ladder(own, "steps", "prices"))
-    far = sites.offer_columns(_run(pages, sites.OVERSEAS))
-    far = far.select("page_id", "url", F.lit("overseas").alias("source"), "record",
-                     "status", "supplier", "part", "maker", "stock",
-                     *_ladder(far, "steps", "prices"))
-    return own.unionByName(far)
+    layouts = {"own": sites.OWN_STOCK, "overseas": sites.OVERSEAS}
+    r = sites.offer_columns(extract.extract_layouts(_pages(spark, root), layouts))
+    return r.select("page_id", "url", F.col("layout").alias("source"), "record", "status",
+                    "supplier", "part", "maker", "stock", *_ladder(r, "steps", "prices"))
 
 
 def extract_listing_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -118,14 +106,9 @@ def extract_parametrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_part_numbers(spark: SparkSession, root: str) -> DataFrame:
-    pages = _pages(spark, root)
-    out = None
-    for layout, profile in sites.PART_NUMBERS.items():
-        r = _run(pages, profile).select(
-            "page_id", "url", F.lit(layout).alias("layout"), "record", "status",
-            squash_text("part").alias("part"), sites.clean_text("maker").alias("maker"))
-        out = r if out is None else out.unionByName(r)
-    return out
+    r = extract.extract_layouts(_pages(spark, root), sites.PART_NUMBERS)
+    return r.select("page_id", "url", "layout", "record", "status",
+                    squash_text("part").alias("part"), sites.clean_text("maker").alias("maker"))
 
 
 def extract_categories(spark: SparkSession, root: str) -> DataFrame:

@@ -102,3 +102,25 @@ def test_lenient_ladder_numbers(spark):
                   sites.numbers(F.col("prices"), "decimal").alias("p")).collect()[0]
     assert r.s == [10, 100, 1000, 0]
     assert r.p == [Decimal("1.5"), Decimal("0.25"), Decimal("0"), Decimal("0")]
+
+
+OWN_AND_OVERSEAS_PAGE = """<table id="productTab"><tbody class="product_tbody_cls"><tr>
+<td class="xs_left"><font> TL431 </font></td><td class="xs"><ul><li>TI</li><li>1,000</li></ul></td>
+<td><span class="shoujiaqj_left">10~99</span><span class="shoujiaqj_right">¥0.20</span></td>
+</tr></tbody></table>
+<div class="haiwaidg" id="supA"><div class="haiwaidg_txt"><table><tr><td>TL431A</td><td>ON</td>
+<td>500</td></tr></table><span class="STYLE10">1+</span><span class="trigger">$0.05</span></div></div>
+<div class="haiwaidg" id="supB" style="display: none"><div class="haiwaidg_txt"><table><tr>
+<td>HIDDEN</td></tr></table></div></div>"""
+
+
+def test_layouts_in_one_pass_skip_hidden_blocks(spark):
+    # Made-up distributor page for the test.
+    df = pages(spark, (11, "http://dist.example.com/s?k=tl431", OWN_AND_OVERSEAS_PAGE))
+    layouts = {"own": sites.OWN_STOCK, "overseas": sites.OVERSEAS}
+    got = sites.offer_columns(extract.extract_layouts(df, layouts)).collect()
+    rows = {(r.layout, r.part): r for r in got}
+    assert set(rows) == {("own", "TL431"), ("overseas", "TL431A")}
+    own, far = rows[("own", "TL431")], rows[("overseas", "TL431A")]
+    assert (own.maker, own.stock, own.steps, own.prices) == ("TI", 1000, ["10~99"], ["¥0.20"])
+    assert (far.supplier, far.maker, far.stock) == ("supA", "ON", 500)
