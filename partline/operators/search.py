@@ -29,6 +29,8 @@ EXACT_BOOSTS = (("pro_sno_md5", 4), ("pro_sup_sno_md5", 3), ("pro_maf_md5", 2))
 # A term in more documents than this is ranked per set of such terms rather
 # than joined to every query holding it.
 COMMON_TERM_DOCS = 100
+# Buckets each common-term set is ranked in before its final top list.
+TOP_K_BUCKETS = 64
 
 
 def query_table(search_log: DataFrame) -> DataFrame:
@@ -178,8 +180,16 @@ def ranked_first_page(scores: DataFrame, queries: DataFrame, fields: list[str],
         "set_key", F.inline(F.from_json("set_key", "array<struct<field:string,term:string>>")))
     set_scores = set_terms.join(s, ["field", "term"]).groupBy("set_key", "doc_id") \
         .agg(F.round(F.sum("s"), 6).alias("score"))
-    w = Window.partitionBy("set_key").orderBy(F.col("score").desc(), F.col("doc_id"))
-    top = set_scores.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= depth)
+    # Two phases, so a set shared by most documents is not ranked in one
+    # task: the top ``depth`` of each (set, document-hash bucket), then the
+    # top ``depth`` of those.  The overall top is always among them.
+    order = [F.col("score").desc(), F.col("doc_id")]
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(TOP_K_BUCKETS))
+    w1 = Window.partitionBy("set_key", "_bucket").orderBy(*order)
+    local = set_scores.withColumn("_bucket", bucket) \
+        .withColumn("_rn", F.row_number().over(w1)).filter(F.col("_rn") <= depth)
+    w = Window.partitionBy("set_key").orderBy(*order)
+    top = local.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= depth)
     fill = sets.join(top, "set_key").select("query", "doc_id", "score") \
         .join(cand, ["query", "doc_id"], "left_anti")
     return first_page(exact.unionByName(fill).filter(F.col("score") > 0), size)
