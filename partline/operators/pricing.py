@@ -190,18 +190,20 @@ def price_history_lookup(history: DataFrame, sku: int, start: datetime,
                          end: datetime) -> DataFrame:
     """One SKU's history within ``[start, end]``, oldest first, ranked.
 
-    The rank is distributed: rows are numbered within their day and offset
-    by the row counts of earlier days (one small row per day).
+    The rank is distributed: rows are numbered within their minute and
+    offset by the row counts of earlier minutes (one small row per minute),
+    so even the busiest SKU is never ranked in one task.
     """
     # The day bounds let a history stored by day read only those days.
     days = F.col("day").between(F.lit(start.date()), F.lit(end.date()))
     h = history.filter(days & (F.col("sku") == sku) &
-                       F.col("timeline").between(F.lit(start), F.lit(end)))
-    per_day = h.groupBy("day").agg(F.count("*").alias("_n"))
-    offsets = per_day.select(
-        "day", (F.sum("_n").over(Window.orderBy("day")) - F.col("_n")).alias("_off"))
-    w = Window.partitionBy("day").orderBy("timeline", "msg_id")
-    ranked = h.withColumn("_rn", F.row_number().over(w)).join(offsets, "day")
+                       F.col("timeline").between(F.lit(start), F.lit(end))) \
+               .withColumn("_minute", F.date_trunc("minute", "timeline"))
+    per_minute = h.groupBy("_minute").agg(F.count("*").alias("_n"))
+    offsets = per_minute.select(
+        "_minute", (F.sum("_n").over(Window.orderBy("_minute")) - F.col("_n")).alias("_off"))
+    w = Window.partitionBy("_minute").orderBy("timeline", "msg_id")
+    ranked = h.withColumn("_rn", F.row_number().over(w)).join(offsets, "_minute")
     return ranked.select((F.col("_rn") + F.col("_off")).cast("bigint").alias("rank"),
                          "msg_id", "timeline", "mysql_id", "price_type",
                          "currency_id", "tiers")
