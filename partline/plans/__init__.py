@@ -17,4 +17,5 @@ def reference_sql(name: str) -> str:
 
 
 def reference_sql_names() -> list[str]:
+    """Names of the jobs that have reference SQL beside them."""
     return sorted(n[:-4] for n in os.listdir(_HERE) if n.endswith(".sql"))

@@ -33,6 +33,7 @@ def extract_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_aggregator_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Aggregator result rows: part, maker, description, stock and quantity/price lists."""
     r = sites.offer_columns(_run(_pages(spark, root), sites.AGGREGATOR))
     return r.select("page_id", "url", "record", "status", "part", "maker",
                     squash_text("description").alias("description"), "stock",
@@ -41,6 +42,7 @@ def extract_aggregator_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_quote_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Quote table rows read by cell position."""
     r = sites.offer_columns(_run(_pages(spark, root), sites.QUOTE))
     return r.select("page_id", "url", "record", "status", "part", "maker", "stock",
                     lenient_integer("moq").alias("moq"),
@@ -55,6 +57,7 @@ def _ladder(df: DataFrame, steps: str, *prices: str) -> list:
 
 
 def extract_dual_currency_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Supplier-grouped offers with Hong Kong and RMB prices, three layouts in one pass."""
     r = sites.offer_columns(extract.extract_layouts(_pages(spark, root), sites.DUAL_CURRENCY))
     return r.select("page_id", "url", "layout", "record", "status",
                     sites.clean_text("supplier").alias("supplier"), "part", "maker", "stock",
@@ -62,6 +65,7 @@ def extract_dual_currency_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_own_and_overseas(spark: SparkSession, root: str) -> DataFrame:
+    """A distributor's own-stock rows and its visible overseas supplier blocks."""
     layouts = {"own": sites.OWN_STOCK, "overseas": sites.OVERSEAS}
     r = sites.offer_columns(extract.extract_layouts(_pages(spark, root), layouts))
     return r.select("page_id", "url", F.col("layout").alias("source"), "record", "status",
@@ -69,6 +73,7 @@ def extract_own_and_overseas(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_listing_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Listing rows with category, package, item code, stock, reel size, sales and ladder."""
     r = sites.offer_columns(_run(_pages(spark, root), sites.LISTING))
     return r.select("page_id", "url", "record", "status", "part", "maker",
                     sites.clean_text("category").alias("category"),
@@ -80,6 +85,7 @@ def extract_listing_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_detail_page(spark: SparkSession, root: str) -> DataFrame:
+    """One offer per product detail page: part, maker, package, RoHS, availability, price breaks."""
     r = _run(_pages(spark, root), sites.DETAIL)
     part = squash_text(F.try_element_at("title", F.lit(1)))
     return r.select(
@@ -96,6 +102,7 @@ def extract_detail_page(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_parametrics(spark: SparkSession, root: str) -> DataFrame:
+    """Parametric table of a passive part: seven values."""
     r = _run(_pages(spark, root), sites.PARAMETRIC)
     names = list(sites.PARAMETRIC.fields)
     cols = [squash_text(n).alias(n) for n in names]
@@ -106,6 +113,7 @@ def extract_parametrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_part_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Part numbers (and makers) of two listing layouts, header rows skipped."""
     r = extract.extract_layouts(_pages(spark, root), sites.PART_NUMBERS)
     return r.select("page_id", "url", "layout", "record", "status",
                     squash_text("part").alias("part"), sites.clean_text("maker").alias("maker"))
@@ -133,6 +141,7 @@ def page_count_column(count_text) -> tuple:
 
 
 def page_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Result count of a listing and its page count at twenty per page."""
     r = _run(_pages(spark, root), sites.RECORD_COUNT)
     total, pages = page_count_column(F.col("count_text"))
     return r.select("page_id", "url", total.alias("total"), pages.alias("pages"),
@@ -155,6 +164,7 @@ def _templates(pages: DataFrame) -> DataFrame:
 
 
 def pager_templates(spark: SparkSession, root: str) -> DataFrame:
+    """URL template (prefix, suffix) and last page number from a listing's pager."""
     return _templates(_pages(spark, root))
 
 
@@ -169,10 +179,12 @@ def expand_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_links(spark: SparkSession, root: str) -> DataFrame:
+    """Every link of every stored page as an absolute URL, in document order."""
     return extract.extract_links(_pages(spark, root))
 
 
 def unseen_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct linked URLs not yet among the stored pages."""
     pages = _pages(spark, root)
     links = extract.extract_links(pages).select(F.col("link").alias("url"))
     return links.distinct().join(pages.select("url"), "url", "left_anti")

@@ -20,14 +20,17 @@ def _normalized(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_scraped_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Scraped listing records as common offers with clean numbers and ladders."""
     return _normalized(spark, root)
 
 
 def ladder_to_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Each offer's ladder in ten numbered step and price columns."""
     return offers.ladder_to_wide(_normalized(spark, root))
 
 
 def nest_by_supplier(spark: SparkSession, root: str) -> DataFrame:
+    """Each keyword's offers grouped by the site they came from."""
     return offers.nest_by_supplier(_normalized(spark, root))
 
 

@@ -30,20 +30,24 @@ def _rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_price_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every queued message decoded to a price, stock or reject row."""
     rows, _ = pricing.decode_messages(_messages(spark, root))
     return rows
 
 
 def clean_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Raw ten-tier price rows cleaned: ids required, defaults filled, impossible prices zeroed."""
     return pricing.clean_prices(_rows(spark, root), BUILD_TIME)
 
 
 def active_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Raw price rows of active offers, reached through their SKUs."""
     offers, _, skus, _ = _catalog_inputs(spark, root)
     return pricing.active_prices(offers, skus, _rows(spark, root))
 
 
 def price_backfill_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned price rows of active offers as c_price queue messages."""
     offers, _, skus, _ = _catalog_inputs(spark, root)
     active = pricing.active_prices(offers, skus, _rows(spark, root))
     clean = pricing.clean_prices(active.drop("offer_id"), BUILD_TIME)
@@ -51,37 +55,45 @@ def price_backfill_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid price message as a history row, redeliveries kept."""
     return pricing.price_history_rows(_messages(spark, root))
 
 
 def price_history_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """One SKU's April price history, oldest first, both ends inclusive."""
     history = pricing.price_history_rows(_messages(spark, root))
     return pricing.price_history_lookup(history, LOOKUP_SKU, LOOKUP_START,
                                         LOOKUP_END)
 
 
 def price_ladder_long(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned price rows as one row per populated tier."""
     return pricing.ladder_long(pricing.clean_prices(_rows(spark, root), BUILD_TIME))
 
 
 def latest_price_per_sku(spark: SparkSession, root: str) -> DataFrame:
+    """The last price ladder to arrive per SKU, price type and currency."""
     history = pricing.price_history_rows(_messages(spark, root))
     return pricing.latest_price_per_sku(history)
 
 
 def upsert_stock_state(spark: SparkSession, root: str) -> DataFrame:
+    """Current stock per SKU: the last stock message to arrive wins."""
     return pricing.upsert_stock(_messages(spark, root))
 
 
 def insert_if_absent_stock(spark: SparkSession, root: str) -> DataFrame:
+    """First write wins: the first stock message per SKU."""
     return pricing.insert_if_absent_stock(_messages(spark, root))
 
 
 def insert_if_absent_prices(spark: SparkSession, root: str) -> DataFrame:
+    """First write wins: the first price message per price-row id, as a ladder."""
     return pricing.insert_if_absent_prices(_messages(spark, root))
 
 
 def page_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """The price table's next slice after a key, for resumable backfills."""
     return pricing.page_by_key(_rows(spark, root), "mysql_id", PAGE_AFTER,
                                PAGE_SIZE, ["mysql_id", "sku", "last_update_time"])
 

@@ -44,6 +44,7 @@ def catalog_build_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attach_offers_to_products(spark: SparkSession, root: str) -> DataFrame:
+    """Each product with the list of its offers, sorted by offer id."""
     offers = read_table(spark, root, "offers").filter(F.col("pro_id") != 0)
     products = read_table(spark, root, "products")
     nested = export.attach_children(products, offers, "id", "pro_id",

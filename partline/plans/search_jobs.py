@@ -22,28 +22,34 @@ def _queries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def analyze_offer_text(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of the four searchable fields of every house document."""
     return search.analyze_fields(_house(spark, root))
 
 
 def build_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Term frequencies and field lengths of the searchable house fields."""
     return search.build_postings(_house(spark, root))
 
 
 def match_search(spark: SparkSession, root: str) -> DataFrame:
+    """First page of ranked token matches on the part number for every logged search."""
     docs = _house(spark, root)
     scores = materialize(spark, search.term_scores(docs, ["p"]), "term_scores_p")
     return search.match_search(docs, _queries(spark, root), scores=scores)
 
 
 def regexp_search(spark: SparkSession, root: str) -> DataFrame:
+    """Logged searches found as substrings of house part numbers: hit counts and first ids."""
     return search.regexp_search(_house(spark, root), _queries(spark, root))
 
 
 def boost_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Logged searches equal to a document's part number, supplier part number or maker by hash."""
     return search.boost_exact(_house(spark, root), _queries(spark, root))
 
 
 def catalog_search(spark: SparkSession, root: str) -> DataFrame:
+    """Full product search for every logged query: first page over four fields with boosts."""
     docs = _house(spark, root)
     scores = materialize(spark, search.term_scores(docs, search.OFFER_FIELDS), "term_scores")
     return search.catalog_search(docs, _queries(spark, root), scores=scores)
