@@ -124,3 +124,61 @@ def test_layouts_in_one_pass_skip_hidden_blocks(spark):
     own, far = rows[("own", "TL431")], rows[("overseas", "TL431A")]
     assert (own.maker, own.stock, own.steps, own.prices) == ("TI", 1000, ["10~99"], ["¥0.20"])
     assert (far.supplier, far.maker, far.stock) == ("supA", "ON", 500)
+
+
+# Made-up distributor pages for the tests below, one per layout.
+LISTING_PAGE = """<table><tbody class="product_tbody_cls"><tr><td valign="top"><table><tr>
+<td> AO3400 </td><td>AOS</td><td>MOSFET</td><td>SOT-23</td><td>C20917</td></tr></table></td>
+<td><span class="STYLE10">In stock: 12,000</span><span class="trigger">3000</span></td>
+<td class="sales">1,234 sold</td>
+<td><table><tr><td class="step">1~9</td><td class="price">¥0.12</td></tr>
+<tr><td class="step">10+</td><td class="price">¥0.10</td></tr></table></td></tr></tbody></table>"""
+
+DETAIL_PAGE = """<div><h1 class="productinfo">BC547B<br>Fairchild</h1>
+<ul class="productinfoiconfields"><li><span class="labeltext">TO-92</span></li>
+<li><span class="labeltext">RoHS</span></li></ul>
+<ul class="stockAvailabilityChart"><li><span class="value">1,000</span></li><li><span class="value">250</span></li></ul>
+<ul class="pricebreaks"><li><span class="label">1+</span><span class="value"><span>£0.10</span></span></li>
+<li><span class="label">100+</span><span class="value"><span>£0.05</span></span></li></ul></div>"""
+
+PARAMETRIC_PAGE = """<table><tbody>
+<tr><td>Part</td><td>RC0603FR-0710KL</td></tr><tr><td>Maker</td><td>Yageo</td></tr>
+<tr><td>Resistance</td><td>10 kΩ</td></tr><tr><td>Tolerance</td><td>±1%</td></tr>
+<tr><td>Size</td><td>0603</td></tr><tr><td>Temp</td><td>-55~155℃</td></tr>
+<tr><td>Power</td><td>1/10W</td></tr></tbody></table>"""
+
+CATEGORY_PAGE = """<div class="CatalogList_amon_div"><div class="CatalogList_amon_div_title"><a>15.Resistors</a></div>
+<div class="CatalogList_amon_div_nr"><ul><li><a href="/catalog/15_1.html">Chip</a></li>
+<li><a href="/catalog/15_2.html">Array</a></li></ul></div></div>
+<div class="CatalogList_amon_div"><div class="CatalogList_amon_div_title"><a>31.Tools</a></div>
+<div class="CatalogList_amon_div_nr"><ul><li><a href="/catalog/31_1.html">Solder</a></li></ul></div></div>"""
+
+PART_TABLE_PAGE = """<table><tbody class="SearchResultsTable"><tr><th>h1</th></tr><tr><th>h2</th></tr>
+<tr><td>x</td><td><a>img</a><a>LM317T</a></td><td>y</td><td>z</td><td>STMicro</td></tr></tbody></table>"""
+
+
+def test_listing_detail_parametric_categories_and_part_numbers(spark, tmp_path):
+    from partline.plans import extract_jobs
+    rows = [(21, "http://list.example.com/c/1", LISTING_PAGE),
+            (22, "http://detail.example.com/p/bc547b", DETAIL_PAGE),
+            (23, "http://param.example.com/r/1", PARAMETRIC_PAGE),
+            (24, "http://www.example.com/catalog.html", CATEGORY_PAGE),
+            (25, "http://parts.example.com/s", PART_TABLE_PAGE)]
+    pages(spark, *rows).write.parquet(str(tmp_path / "pages.parquet"))
+    root = str(tmp_path)
+    listing = [r for r in extract_jobs.extract_listing_rows(spark, root).collect() if r.status == 0]
+    assert [(r.part, r.maker, r.category, r.package, r.item_code, r.stock, r.reel, r.sales,
+             r.steps, [float(p) for p in r.prices]) for r in listing] == [
+        ("AO3400", "AOS", "MOSFET", "SOT-23", "C20917", 12000, 3000, 1234, [1, 10], [0.12, 0.1])]
+    detail = {r.page_id: r for r in extract_jobs.extract_detail_page(spark, root).collect()}[22]
+    assert (detail.part, detail.maker, detail.package, detail.rohs, detail.availability,
+            detail.steps) == ("BC547B", "Fairchild", "TO-92", "RoHS", [1000, 250], [1, 100])
+    param = {r.page_id: r for r in extract_jobs.extract_parametrics(spark, root).collect()}[23]
+    assert (param.status, param.part, param.maker, param.resistance, param.power) == (
+        0, "RC0603FR-0710KL", "Yageo", "10kΩ", "1/10W")
+    cats = sorted((r.category, r.link) for r in extract_jobs.extract_categories(spark, root).collect())
+    assert cats == [("15", "http://www.example.com/catalog/15_1.html"),
+                    ("15", "http://www.example.com/catalog/15_2.html")]
+    parts = [(r.layout, r.part, r.maker) for r in extract_jobs.extract_part_numbers(spark, root).collect()
+             if r.status == 0]
+    assert parts == [("table", "LM317T", "STMicro")]
