@@ -99,3 +99,71 @@ def apply_actions(state: DataFrame, actions: DataFrame, key: str,
     allrows = state_as_actions(hit, key, columns).unionByName(acts)
     return (rest.unionByName(fold_actions(allrows, key, columns)),
             rejected_updates(allrows))
+
+
+# Action name of rows that carry stored state with its positions.
+BASE_ACTION = "base"
+
+
+def _position_columns(columns: list[str], key: str) -> list[str]:
+    return ["_reset_kind", "_reset_at"] + [f"_at_{c}" for c in columns if c != key]
+
+
+def as_base(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Existing rows as stored state placed before every change."""
+    start = F.struct(F.lit(STATE_SEQ).cast("bigint").alias("seq"),
+                     F.lit(0).cast("int").alias("sub_seq"))
+    return rows.select(
+        F.col(key).alias("_key"), F.lit(None).cast("bigint").alias("seq"),
+        F.lit(None).cast("int").alias("sub_seq"), F.lit(BASE_ACTION).alias("action"),
+        F.lit(None).cast("array<string>").alias("changed"), *[F.col(c) for c in columns],
+        F.lit("index").alias("_reset_kind"), start.alias("_reset_at"),
+        *[start.alias(f"_at_{c}") for c in columns if c != key])
+
+
+def _with_position_columns(actions: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    pos_type = "struct<seq:bigint,sub_seq:int>"
+    extra = [F.lit(None).cast("string").alias("_reset_kind"),
+             F.lit(None).cast(pos_type).alias("_reset_at")] + \
+            [F.lit(None).cast(pos_type).alias(f"_at_{c}") for c in columns if c != key]
+    return actions.select("_key", "seq", "sub_seq", "action", "changed",
+                          *[F.col(c) for c in columns], *extra)
+
+
+def fold_state(actions: DataFrame, key: str, columns: list[str],
+               base: DataFrame | None = None) -> DataFrame:
+    """Fold actions on top of a stored ``base`` (from :func:`as_base` or an
+    earlier :func:`fold_state`), keeping positions.
+
+    Per key: the kind and position of the last ``index`` or ``delete``, and
+    every column's value with the position of the action that last touched
+    it.  Deleted keys stay as tombstones, so folding a later batch on top of
+    the result equals folding everything at once, even when a late or
+    replayed change arrives after the fold.
+    """
+    rows = _with_position_columns(actions, key, columns)
+    if base is not None:
+        rows = base.select(*rows.columns).unionByName(rows)
+    pos = F.struct(F.col("seq"), F.col("sub_seq"))
+    is_base = F.col("action") == BASE_ACTION
+    reset_at = F.when(is_base, F.col("_reset_at")).when(F.col("action") != "update", pos)
+    reset_kind = F.when(is_base, F.col("_reset_kind")).otherwise(F.col("action"))
+    aggs = [F.max_by(reset_kind, reset_at).alias("_reset_kind"), F.max(reset_at).alias("_reset_at")]
+    for c in columns:
+        if c == key:
+            continue
+        at = F.when(is_base, F.col(f"_at_{c}")).when(_touched(c), pos)
+        aggs += [F.max_by(F.col(c), at).alias(c), F.max(at).alias(f"_at_{c}")]
+    folded = rows.groupBy("_key").agg(*aggs)
+    return folded.select(F.col("_key").alias("_key"), F.col("_key").alias(key),
+                         *[c for c in columns if c != key], *_position_columns(columns, key)) \
+                 .select("_key", F.lit(None).cast("bigint").alias("seq"),
+                         F.lit(None).cast("int").alias("sub_seq"),
+                         F.lit(BASE_ACTION).alias("action"),
+                         F.lit(None).cast("array<string>").alias("changed"),
+                         *columns, *_position_columns(columns, key))
+
+
+def live_rows(state: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The rows that exist in a folded state."""
+    return state.filter(F.col("_reset_kind") == "index").select(*columns)

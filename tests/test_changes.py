@@ -152,3 +152,27 @@ def test_patching_only_touched_documents_equals_full_fold(spark, odd_root):
     got = sync.apply_catalog_patches(docs, patches)
     assert sorted(spark_rows(got.select(*want.columns)), key=repr) == \
         sorted(spark_rows(want), key=repr)
+
+
+def test_fold_in_two_parts_with_replays_equals_one_fold(spark):
+    rng = random.Random(5)
+    cols = ["id", "a", "b"]
+    state = spark.createDataFrame([(k, rng.randint(0, 9), rng.randint(0, 9)) for k in range(5)],
+                                  "id bigint, a bigint, b bigint")
+    acts = []
+    for seq in range(1, 80):
+        k = rng.randint(0, 7)
+        kind = rng.choice(["index", "update", "update", "delete"])
+        ch = sorted(rng.sample(["a", "b"], rng.randint(0, 2))) if kind == "update" else None
+        acts.append((k, seq, 0, kind, ch, k, rng.randint(0, 9), rng.choice([None, rng.randint(0, 9)])))
+    rng.shuffle(acts)
+    schema = ("_key bigint, seq bigint, sub_seq int, action string, changed array<string>, "
+              "id bigint, a bigint, b bigint")
+    want = {tuple(r) for r in apply.apply_actions(
+        state, spark.createDataFrame(acts, schema), "id", cols)[0].collect()}
+    base = apply.fold_state(spark.createDataFrame(acts[:40], schema), "id", cols,
+                            apply.as_base(state, "id", cols))
+    # The second part repeats some changes of the first, as a replay would.
+    final = apply.fold_state(spark.createDataFrame(acts[40:] + acts[5:10], schema), "id", cols,
+                             spark.createDataFrame(base.collect(), base.schema))
+    assert {tuple(r) for r in apply.live_rows(final, "id", cols).collect()} == want
