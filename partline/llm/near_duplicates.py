@@ -82,10 +82,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Method.  Equal sets are merged first, so copies cost one member.  Left and
     right bands that no other document has are dropped before the two are
-    combined into table keys.  In each table all members are compared with
-    the smallest one only; where that leaves a table with members of several
-    groups, those outside its largest group are compared with all others, so
-    a large group costs no pairs within itself and no link is lost.
+    combined into table keys.  Members of a table that have too many shingles
+    of their own to resemble any other are left out.  The rest are compared
+    with the most central one only; where that leaves members of several
+    groups, those outside the largest are compared with all others, as far as
+    sizes allow a link.  So a large group costs few pairs within itself and no
+    link within a table is lost.
 
     Documents without words (or with null text) have no links.  Rows that
     share an id count as one document.  Rows without an id have no links and a
@@ -112,13 +114,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                    .select("node", "l", F.explode("right").alias("r"))
                    .select("node", F.xxhash64("l.band", "l.key", "r.band", "r.key").alias("bucket")), "near-duplicates")
 
-    low = tables.groupBy("bucket").agg(F.min("node").alias("b"), F.max("node").alias("hi")).where("b < hi")
-    pairs = store(tables.join(low.select("bucket", "b"), "bucket").where("node > b")
-                  .select(F.col("node").alias("a"), "b").distinct(), "near-duplicates")
-    members = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    shared = tables.groupBy("bucket").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi")
+    tables = tables.join(shared.select("bucket"), "bucket")
+    members = tables.select(F.col("node").alias("doc_id")).distinct()
     full = store(docs.join(members, "doc_id").mapInArrow(
         lambda batches: _shingle_sets(batches, shingle_words), "node long, shingles array<long>").distinct(),
         "near-duplicates")
+    tables = store(tables.join(_linkable(full, percent), "node"), "near-duplicates")
+
+    # The most central member has the fewest shingles of its own.
+    middle = tables.groupBy("bucket").agg(F.min(F.struct((F.col("own") / F.col("most")).alias("share"), "node")).node.alias("b"))
+    pairs = store(tables.join(middle, "bucket").where("node <> b")
+                  .select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct(), "near-duplicates")
     links = store(_similar(pairs, full, percent), "near-duplicates")
     links = links.union(_rest(tables, pairs, components(links), full, percent))
     groups = components(links)
@@ -131,22 +138,33 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def _linkable(full: DataFrame, percent: int) -> DataFrame:
+    """Members that can have a link at all: size of the smallest and largest
+    set, and the number of shingles that no other member has.
+
+    A set can share only the others, so one with too many of its own is out.
+    """
+    sizes = full.groupBy("node").agg(F.min(F.size("shingles")).alias("least"), F.max(F.size("shingles")).alias("most"),
+                                     F.count("*").alias("texts"))
+    own = (full.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+           .agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1").groupBy("node").agg(F.count("*").alias("own")))
+    return (sizes.join(own, "node", "left")
+            .select("node", "least", "most", F.when(F.col("texts") == 1, F.coalesce("own", F.lit(0))).otherwise(0).alias("own"))
+            .where(f"(most - own) * 100 >= most * {percent}"))
+
+
 def _rest(tables: DataFrame, tried: DataFrame, groups: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """Links between members of one table that are in different groups."""
-    placed = tables.join(groups, "node", "left").select(
-        "bucket", "node", F.coalesce("component", "node").alias("g"))
+    placed = tables.join(groups, "node", "left").withColumn("g", F.coalesce("component", "node")).drop("component")
     sizes = placed.groupBy("bucket", "g").agg(F.count("*").alias("n"))
     mixed = (sizes.groupBy("bucket").agg(F.max_by("g", F.struct("n", "g")).alias("main"), F.count("*").alias("groups"))
              .where("groups > 1").select("bucket", "main"))
     placed = store(placed.join(mixed, "bucket"), "near-duplicates")
-    size = full.select("node", F.size("shingles").alias("size")).groupBy("node").agg(
-        F.min("size").alias("least"), F.max("size").alias("most"))
-    placed = placed.join(size, "node")
-    outside = placed.where("g <> main").select(
-        "bucket", F.col("node").alias("a"), F.col("g").alias("ga"), F.col("least").alias("la"), F.col("most").alias("ma"))
+    outside = placed.where("g <> main").select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("node", "g", "least", "most", "own")])
+    most_shared = "least(most - own, most_a - own_a)"
     pairs = (outside.join(placed, "bucket")
-             .where(f"g <> ga and least * {percent} <= ma * 100 and la * {percent} <= most * 100")
-             .select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b")).distinct())
+             .where(f"g <> g_a and {most_shared} * {100 + percent} >= (least + least_a) * {percent}")
+             .select(F.greatest("node_a", "node").alias("a"), F.least("node_a", "node").alias("b")).distinct())
     return _similar(pairs.join(tried, ["a", "b"], "left_anti"), full, percent)
 
 
