@@ -158,12 +158,17 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id"
     """Token ids of every whole text: the id and a binary ``token_ids`` of
     little-endian unsigned 32-bit integers.  A null or empty text has none.
     Strings that look like special tokens are ordinary text."""
-    encoders: list[Encoder] = []
+    # A broadcast value lives as long as its Python worker, so what the encoder
+    # has learnt in one task serves the next.
+    shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
 
     def encode(texts: list[str]) -> list[list]:
-        if not encoders:
-            encoders.append(Encoder(vocabulary))
-        return [encoders[0].encode(texts)]
+        memory = shared.value
+        if "encoder" not in memory:
+            words = Vocabulary.__new__(Vocabulary)
+            vars(words).update(memory)
+            memory["encoder"] = Encoder(words)
+        return [memory["encoder"].encode(texts)]
 
     return map_texts(docs, encode, "token_ids binary", id_col, text_col)
 
