@@ -32,9 +32,10 @@ TOKEN_PATTERN = r"\p{IsHan}|[\p{L}\p{Nd}_&&[^\p{IsHan}]]+"
 
 def _single_folds() -> tuple[str, str]:
     """Accented Latin letters and their base letters, derived from Unicode
-    decompositions over the Latin-1 Supplement and Latin Extended blocks."""
+    decompositions over the Latin-1 Supplement, Latin Extended and
+    Latin Extended Additional blocks."""
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)]:
         ch = chr(cp)
         base = "".join(c for c in unicodedata.normalize("NFKD", ch)
                        if not unicodedata.combining(c))

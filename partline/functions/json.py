@@ -13,7 +13,23 @@ _NUMERIC = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 def json_object(c) -> Column:
     """Parse JSON text into ``map<string, variant>``; NULL unless an object."""
-    return F.from_json(col_of(c), "map<string,variant>")
+    # The parser stops after the first value; the mark behind it must follow.
+    both = F.from_json(F.concat(F.lit("["), col_of(c), F.lit(',{"":0}]')), "array<map<string,variant>>")
+    whole = F.filter(F.array(both), lambda x: (F.size(x) == 2) & F.map_contains_key(F.get(x, F.lit(1)), ""))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
+
+
+def _is_number(v: Column) -> Column:
+    kind = F.schema_of_variant(v)
+    return kind.isin(*_NUMERIC) | kind.startswith("DECIMAL")
+
+
+def _number_text(v: Column) -> Column:
+    """Text that is the same for equal numbers.  From 2**53 on, where doubles
+    skip whole numbers, it is that of the whole number."""
+    number = F.try_variant_get(v, "$", "double")
+    whole = F.when(F.abs(number) >= 2.0 ** 53, F.try_variant_get(v, "$", "decimal(38,0)"))
+    return F.coalesce(whole.cast("string"), number.cast("string"))
 
 
 def json_canon(v: Column) -> Column:
@@ -23,12 +39,8 @@ def json_canon(v: Column) -> Column:
     everything else compares by its JSON form (object keys are sorted).
     A missing value (SQL NULL) stays NULL.
     """
-    kind = F.schema_of_variant(v)
-    numeric = kind.isin(*_NUMERIC) | kind.startswith("DECIMAL")
-    as_num = F.concat(F.lit("n:"),
-                      F.try_variant_get(v, "$", "double").cast("string"))
     return F.when(v.isNull(), F.lit(None).cast("string")) \
-            .when(numeric, as_num) \
+            .when(_is_number(v), F.concat(F.lit("n:"), _number_text(v))) \
             .otherwise(F.to_json(v))
 
 
@@ -45,8 +57,10 @@ def _object_test(v: Column) -> Column:
 
 def parse_object(c) -> Column:
     """Parse JSON text into a variant; NULL unless the text is a JSON object."""
-    v = F.try_parse_json(col_of(c))
-    return F.when(_object_test(v), v)
+    # The parser stops after the first value; the mark behind it must follow.
+    both = F.try_parse_json(F.concat(F.lit("["), col_of(c), F.lit(',"end"]')))
+    v = F.try_variant_get(both, "$[0]", "variant")
+    return F.when(_object_test(v) & (F.try_variant_get(both, "$[1]", "string") == "end"), v)
 
 
 def member(v: Column, key: str) -> Column:
@@ -122,15 +136,11 @@ def same_json(x: Column, y: Column) -> Column:
     """Two variant values are equal as JSON: same text, or equal numbers
     (5 equals 5.0).  A missing value (SQL NULL) equals only another missing
     one; JSON null is a value."""
-    def numeric(v):
-        kind = F.schema_of_variant(v)
-        return kind.isin(*_NUMERIC) | kind.startswith("DECIMAL")
     text_equal = F.to_json(x) == F.to_json(y)
     return F.when(x.isNull() | y.isNull(), x.isNull() & y.isNull()) \
             .when(text_equal, F.lit(True)) \
-            .otherwise(F.coalesce(numeric(x) & numeric(y) &
-                                  (F.try_variant_get(x, "$", "double") ==
-                                   F.try_variant_get(y, "$", "double")), F.lit(False)))
+            .otherwise(F.coalesce(_is_number(x) & _is_number(y) &
+                                  (_number_text(x) == _number_text(y)), F.lit(False)))
 
 
 def changed_keys(before: Column, after: Column) -> Column:

@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partline.operators.frames import key_filter
 
 # Position given to rows of the existing state: before every logged change.
 STATE_SEQ = -(2 ** 63)
@@ -88,12 +87,12 @@ def apply_actions(state: DataFrame, actions: DataFrame, key: str,
     ``actions`` carries ``_key, seq, sub_seq, action, changed`` and the typed
     ``columns`` (values of untouched columns are ignored).  Only state rows
     whose key has an action are folded; the rest pass through unshuffled.
-    ``actions`` is read twice (its keys are counted first), so pass a stored
+    ``actions`` is read twice, so pass a stored
     frame when it is expensive to compute.
     """
     acts = actions.select("_key", "seq", "sub_seq", "action", "changed",
                           *[F.col(c) for c in columns])
-    touched = key_filter(acts.select(F.col("_key").alias(key)))
+    touched = acts.select(F.col("_key").alias(key)).distinct()
     hit = state.join(touched, key, "left_semi")
     rest = state.join(touched, key, "left_anti").select(*columns)
     allrows = state_as_actions(hit, key, columns).unionByName(acts)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import io
 import zipfile
 from datetime import datetime, timedelta
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from partline.session import ship_with_tasks
 
 # Feed file names: kind, UTC date, optional sequence, archive type.
-FEED_NAME = r"^(stock|price)_([0-9]{8})(_[0-9]+)?\.(csv\.gz|zip)$"
+FEED_NAME = r"^(stock|price)_([0-9]{8})(_[0-9]+)?\.(csv\.gz|zip)\z"
 # A file must be this old before it is considered completely uploaded.
 SETTLE = timedelta(minutes=10)
 
@@ -95,17 +96,22 @@ def _unzip_lines(batches, member: str | None, header: bool):
     import pandas as pd
     for pdf in batches:
         paths, lines = [], []
+        record = io.StringIO()
+        writer = csv.writer(record, lineterminator="")
         for path, content in zip(pdf["path"], pdf["content"]):
             with zipfile.ZipFile(io.BytesIO(content)) as zf:
                 for info in zf.infolist():
                     if info.is_dir() or (member and info.filename != member):
                         continue
                     text = zf.read(info).decode("utf-8", errors="replace")
-                    rows = text.splitlines()
-                    for line in rows[1:] if header else rows:
-                        if line:
-                            paths.append(path)
-                            lines.append(line)
+                    # A quoted field may hold line breaks, so records are not lines.
+                    rows = [row for row in csv.reader(io.StringIO(text, newline="")) if row]
+                    for row in rows[1:] if header else rows:
+                        record.seek(0)
+                        record.truncate()
+                        writer.writerow(row)
+                        paths.append(path)
+                        lines.append(record.getvalue())
         yield pd.DataFrame({"path": paths, "line": lines})
 
 
@@ -116,11 +122,13 @@ def read_feed_archives(spark: SparkSession, folder: str, schema: str,
 
     Gzip files are read by the CSV source directly (one task per file, as
     gzip does not split).  Zip archives are read as binary files and
-    unpacked in Arrow batches; their lines are parsed with ``from_csv`` on
+    unpacked in Arrow batches; their records are parsed with ``from_csv`` on
     the JVM.  ``schema`` is a DDL string; a ``source_path`` column is added.
     """
     ship_with_tasks()
-    csv_options = {"timestampFormat": timestamp_format} if timestamp_format else {}
+    csv_options = {"escape": '"', "multiLine": "true"}
+    if timestamp_format:
+        csv_options["timestampFormat"] = timestamp_format
     gz = spark.read.schema(schema).option("header", header).options(**csv_options) \
         .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv.gz") \
         .csv(folder).withColumn("source_path", F.col("_metadata.file_path"))

@@ -18,20 +18,3 @@ def keep_where(df: DataFrame, cond: Column) -> DataFrame:
     """
     cols = df.columns
     return df.select(F.inline(F.when(cond, F.array(F.struct(*[F.col(c) for c in cols])))))
-
-
-# Key sets up to this many rows are broadcast to the tasks that filter by them.
-BROADCAST_KEYS = 2_000_000
-
-
-def key_filter(keys: DataFrame, limit: int = BROADCAST_KEYS) -> DataFrame:
-    """Distinct ``keys`` to semi- or anti-join a large frame with.
-
-    Their number is counted first (stopping past ``limit``); a set within
-    the limit is broadcast, so the large side is filtered where it lies
-    instead of being shuffled; a larger one is joined the usual way.
-    """
-    distinct = keys.distinct()
-    if distinct.limit(limit + 1).count() <= limit:
-        return F.broadcast(distinct)
-    return distinct

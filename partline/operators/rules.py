@@ -57,7 +57,8 @@ def bit_value(raw: Column) -> Column:
 
 
 def bytes_text(raw: Column) -> Column:
-    return F.decode(raw.cast("binary"), "UTF-8")
+    """Bytes as text; invalid ones become replacement characters."""
+    return F.make_valid_utf8(raw.cast("string"))
 
 
 def json_text(raw: Column) -> Column:

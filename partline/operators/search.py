@@ -173,9 +173,9 @@ def ranked_first_page(scores: DataFrame, queries: DataFrame, fields: list[str],
 
     sets = common_q.groupBy("query").agg(
         F.to_json(F.array_sort(F.collect_set(F.struct("field", "term")))).alias("set_key"))
-    overlap = common_hits.select("query", "doc_id").distinct().groupBy("query").count() \
-        .agg(F.max("count")).first()[0]
-    depth = size + int(overlap or 0)
+    # A candidate among a set's top scores at least as much in the exact part,
+    # so the top ``size`` of each set always fill the page.
+    depth = size
     set_terms = sets.select("set_key").distinct().select(
         "set_key", F.inline(F.from_json("set_key", "array<struct<field:string,term:string>>")))
     set_scores = set_terms.join(s, ["field", "term"]).groupBy("set_key", "doc_id") \

@@ -166,6 +166,10 @@ def step_bounds(c) -> Column:
                        lambda x: tier_lower_bound(x))
 
 
+# Steps up (``../``) that a relative link may hold.
+MOST_STEPS_UP = 8
+
+
 def absolute_url(base: Column, href: Column) -> Column:
     """``href`` made absolute against the page URL ``base``.
 
@@ -180,5 +184,9 @@ def absolute_url(base: Column, href: Column) -> Column:
     out = (F.when(h.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), h)
             .when(h.startswith("//"), F.concat(scheme, F.lit(":"), h))
             .when(h.startswith("/"), F.concat(origin, h))
-            .otherwise(F.concat(folder, h)))
+            .when(h.startswith("?"), F.concat(F.regexp_extract(base, r"^([^?#]*)", 1), h))
+            .otherwise(F.concat(folder, F.regexp_replace(h, r"^(\./)+", ""))))
+    # Each pass resolves one step up; steps beyond the host's root are dropped.
+    for _ in range(MOST_STEPS_UP):
+        out = F.regexp_replace(out, r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*(?:/[^/?#]+)*?)(?:/(?!\.\./)[^/?#]+)?/\.\./", "$1/")
     return F.regexp_replace(out, r"#.*$", "")

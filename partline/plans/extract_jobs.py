@@ -151,12 +151,13 @@ def page_counts(spark: SparkSession, root: str) -> DataFrame:
 def _templates(pages: DataFrame) -> DataFrame:
     r = _run(pages, sites.PAGER)
     last = F.try_element_at("items", F.lit(-2))
-    href = F.try_element_at("hrefs", F.lit(-1))
+    href = F.try_element_at("hrefs", F.lit(-2))
     parts = r"^([^_]*_[^_]*_)[^_]*(_.*)?$"
-    n = F.coalesce(lenient_integer(last), F.lit(0).cast("bigint"))
+    # What is too large for a page number, such as a phone number, is none.
+    n = F.coalesce(lenient_integer(last).try_cast("int"), F.lit(0))
     ok = (n > 0) & F.coalesce(href.rlike(parts), F.lit(False))
     return r.select(
-        "page_id", "url", n.cast("int").alias("last_page"),
+        "page_id", "url", n.alias("last_page"),
         F.when(ok, sites.absolute_url(F.col("url"), F.regexp_extract(href, parts, 1)))
          .alias("prefix"),
         F.when(ok, F.regexp_extract(href, parts, 2)).alias("suffix"),
