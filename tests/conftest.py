@@ -23,6 +23,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="partline-test-")
     session = (SparkSession.builder.master("local[4]")
                .appName("partline-tests")
+               .config("spark.driver.memory", "4g")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
