@@ -197,7 +197,7 @@ def test_secrets(spark, docs):
 
 def test_trigram_queries():
     assert secrets.TrigramIndex(["a", ""], set()).candidates(secrets.trigram_query("[0-9a-f]+")).all()
-    index = secrets.TrigramIndex(["My PassWord", "pass", "token", ""], {b"pas", b"ass", b"swo", b"wor", b"ord", b"tok", b"oke", b"ken"})
+    index = secrets.TrigramIndex(["My PassWord", "pass", "token", ""], {b"pas", b"ass", b"ssw", b"swo", b"wor", b"ord", b"tok", b"oke", b"ken"})
     assert index.candidates(secrets.trigram_query("(password|token)[:=]")).tolist() == [True, False, True, False]
 
 
