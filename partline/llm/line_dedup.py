@@ -6,10 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partline.llm.links import store
+from partline.llm.similar_sets import differences, similar, similar_candidates, unsettled
 from partline.llm.text import Slice, Words, mix, shingles, slices, words
 from partline.session import ship_with_tasks
 
@@ -101,9 +102,11 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Method.  Lines with equal sets are one member of the join.  Similar sets
     share one of their rarest tokens, so only those are joined, within the
     bounds that sizes and the token's places give.  A line is first compared
-    with the earliest holder of each of its rare tokens; only lines left
-    without a match are compared with the others.  So thousands of variants of
-    one line do not make all their pairs.  Every match is verified on full sets.
+    with the earliest holder of each of its rare tokens, the hub, then with the
+    earlier line nearest to that.  Only lines left without a match are compared
+    with others, where both differ from the hub in enough of the same tokens.
+    So thousands of variants of one line do not make all their pairs.  Every
+    match is verified on full sets.
 
     A null text stays null.  Rows equal in id and text count as one document
     and lose the same lines; null ids come first.
@@ -128,25 +131,24 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         lines.groupBy("line_set").agg(F.min(F.struct("doc_id", "row_key", "line", "n", "rare")).alias("m"))
         .select("line_set", "m.*").orderBy("doc_id", "row_key", "line")
         .withColumn("place", F.monotonically_increasing_id()), "lines")
-    posted = members.select("place", "n", F.posexplode("rare").alias("at", "token"))
-    groups = posted.groupBy("token").agg(F.min("place").alias("earliest"), F.max("place").alias("latest")).where("earliest < latest")
-    posted = store(posted.join(groups.select("token", "earliest"), "token"), "lines")
-
-    pairs = store(posted.where("place > earliest").select(F.col("place").alias("a"), F.col("earliest").alias("b")).distinct(), "lines")
-    wanted = posted.select("place").distinct().join(members.select("place", "row_key", "line"), "place")
+    # Similar lines are in one class of sizes or in two that touch.
+    level = F.floor(F.log("n") / F.log(F.lit(101.0 / percent)))
+    posted = (members.withColumn("level", F.explode(F.array(level, level + 1)))
+              .select("place", F.explode("rare").alias("token"), "level"))
+    groups = posted.groupBy("token", "level").agg(F.min("place").alias("hub"), F.max("place").alias("latest")).where("hub < latest")
+    under = store(posted.join(groups, ["token", "level"]).where("place > hub").select("hub", F.col("place").alias("node"))
+                  .distinct(), "lines")
+    pairs = under.select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    wanted = under.select(F.explode(F.array("hub", "node")).alias("place")).distinct().join(members.select("place", "row_key", "line"), "place")
     rows = texts.join(wanted.select("row_key").distinct(), "row_key").select("row_key", "text")
     sets = store(rows.mapInArrow(lambda b: _sets(b, shingle_words), "row_key long, line int, tokens array<long>")
                  .join(wanted, ["row_key", "line"]).select("place", "tokens").dropDuplicates(["place"]), "lines")
-    matched = store(_similar(pairs, sets, percent).select("a").distinct(), "lines")
+    matched = store(similar(pairs, sets, percent).select("a").distinct(), "lines")
 
-    left = posted.join(matched.withColumnRenamed("a", "place"), "place", "left_anti").where("place > earliest")
-    other = posted.where("place > earliest").select("token", F.col("place").alias("b"), F.col("n").alias("nb"), F.col("at").alias("atb"))
-    # What may still be shared after this token must reach the overlap needed.
-    rest = left.join(other, "token").where(
-        f"b < place and least(n, nb) * 100 >= {percent} * greatest(n, nb) and "
-        f"(least(n - at, nb - atb) + least(at, atb)) * {100 + percent} >= {percent} * (n + nb)")
-    rest = rest.select(F.col("place").alias("a"), "b").distinct()
-    matched = matched.union(_similar(rest, sets, percent).select("a")).distinct()
+    apart = store(differences(unsettled(_without_match(under, matched)), sets), "lines")
+    matched = store(matched.union(similar(_nearest_earlier(apart), sets, percent).select("a")).distinct(), "lines")
+    pairs = store(similar_candidates(_without_match(apart, matched), percent, "node_a > node_b"), "lines")
+    matched = matched.union(similar(pairs, sets, percent).select("a")).distinct()
 
     first = members.join(matched.withColumn("gone", F.lit(True)), members.place == F.col("a"), "left").select(
         "line_set", F.col("row_key").alias("first_row"), F.col("line").alias("first_line"), "gone")
@@ -160,7 +162,20 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             .drop("_row_key", "_gone"))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    joined = pairs.join(sets.toDF("a", "ta"), "a").join(sets.toDF("b", "tb"), "b")
-    shared = F.size(F.array_intersect("ta", "tb"))
-    return joined.where(shared * (100 + percent) >= percent * (F.size("ta") + F.size("tb"))).select("a", "b")
+def _without_match(members: DataFrame, matched: DataFrame) -> DataFrame:
+    """``members``, those without a match marked ``outside``."""
+    found = matched.select(F.col("a").alias("node"), F.lit(False).alias("without"))
+    return (members.drop("outside").join(found, "node", "left")
+            .withColumn("outside", F.coalesce("without", F.lit(True))).drop("without"))
+
+
+def _nearest_earlier(apart: DataFrame) -> DataFrame:
+    """Each line without a match (a) beside the line before it (b) that differs
+    least from their hub."""
+    near = apart.select("hub", "node", "outside", F.size("apart").alias("d"))
+    # Only lines nearer than all before them can be nearest: few in each hub.
+    nearer = Window.partitionBy("hub").orderBy("d").rowsBetween(Window.unboundedPreceding, -1)
+    steps = (near.groupBy("hub", "d").agg(F.min("node").alias("b")).withColumn("before", F.min("b").over(nearer))
+             .where("before is null or b < before").select("hub", "b", F.col("d").alias("db")))
+    return (near.where("outside").join(steps, "hub").where("b < node").groupBy("hub", F.col("node").alias("a"))
+            .agg(F.min_by("b", "db").alias("b")).select("a", "b").distinct())

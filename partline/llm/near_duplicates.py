@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partline.llm.links import components, store
+from partline.llm.similar_sets import differences, similar, similar_candidates, unsettled
 from partline.llm.text import mix, shingles, slices, words
 from partline.session import ship_with_tasks
 
@@ -62,14 +63,6 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.R
             ], ["node", "shingles"])
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose full sets reach the similarity."""
-    joined = (pairs.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
-              .where(F.least(F.size("sa"), F.size("sb")) * 100 >= percent * F.greatest(F.size("sa"), F.size("sb"))))
-    shared = F.size(F.array_intersect("sa", "sb"))
-    return joined.where(shared * (100 + percent) >= percent * (F.size("sa") + F.size("sb"))).select("a", "b")
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by similar sets of word shingles.
@@ -82,12 +75,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Method.  Equal sets are merged first, so copies cost one member.  Left and
     right bands that no other document has are dropped before the two are
-    combined into table keys.  Members of a table that have too many shingles
-    of their own to resemble any other are left out.  The rest are compared
-    with the most central one only; where that leaves members of several
-    groups, those outside the largest are compared with all others, as far as
-    sizes allow a link.  So a large group costs few pairs within itself and no
-    link within a table is lost.
+    combined into table keys.  Members of a table are compared with the most
+    central one, its hub; those that this leaves in other groups, with the most
+    central of them.  Members still in different groups are compared where
+    they share enough of what sets them apart from the hub.  So a large group
+    costs few pairs within itself and no link within a table is lost.
 
     Documents without words (or with null text) have no links.  Rows that
     share an id count as one document.  Rows without an id have no links and a
@@ -104,31 +96,32 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = store(sets, "near-duplicates")
 
     band = sets.select("node", F.posexplode("bands").alias("band", "key"))
-    shared = band.groupBy("band", "key").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi")
-    live = band.join(shared.select("band", "key"), ["band", "key"])
+    shared = band.groupBy("band", "key").agg(F.count("*").alias("holders")).where("holders > 1")
+    live = band.join(shared, ["band", "key"])
     one = F.struct("band", "key")
+    # The most central member agrees with the most others, band by band.
     sides = live.groupBy("node").agg(
+        F.sum("holders").alias("weight"),
         F.collect_list(F.when(F.col("band") < BANDS, one)).alias("left"),
         F.collect_list(F.when(F.col("band") >= BANDS, one)).alias("right"))
-    tables = store(sides.select("node", F.explode("left").alias("l"), "right")
-                   .select("node", "l", F.explode("right").alias("r"))
-                   .select("node", F.xxhash64("l.band", "l.key", "r.band", "r.key").alias("bucket")), "near-duplicates")
+    tables = store(sides.select("node", "weight", F.explode("left").alias("l"), "right")
+                   .select("node", "weight", "l", F.explode("right").alias("r"))
+                   .select("node", "weight", F.xxhash64("l.band", "l.key", "r.band", "r.key").alias("bucket")), "near-duplicates")
 
-    shared = tables.groupBy("bucket").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi")
-    tables = tables.join(shared.select("bucket"), "bucket")
+    hubs = (tables.groupBy("bucket").agg(F.max(F.struct("weight", "node")).node.alias("hub"), F.count("*").alias("members"))
+            .where("members > 1").drop("members"))
+    tables = store(tables.join(hubs, "bucket"), "near-duplicates")
     members = tables.select(F.col("node").alias("doc_id")).distinct()
     full = store(docs.join(members, "doc_id").mapInArrow(
         lambda batches: _shingle_sets(batches, shingle_words), "node long, shingles array<long>").distinct(),
         "near-duplicates")
-    tables = store(tables.join(_linkable(full, percent), "node"), "near-duplicates")
 
-    # The most central member has the fewest shingles of its own.
-    middle = tables.groupBy("bucket").agg(F.min(F.struct((F.col("own") / F.col("most")).alias("share"), "node")).node.alias("b"))
-    pairs = store(tables.join(middle, "bucket").where("node <> b")
-                  .select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct(), "near-duplicates")
-    links = store(_similar(pairs, full, percent), "near-duplicates")
-    links = links.union(_rest(tables, pairs, components(links), full, percent))
-    groups = components(links)
+    under = store(tables.where("node <> hub").select("hub", "node").distinct(), "near-duplicates")
+    links = store(similar(under.toDF("a", "b"), full, percent), "near-duplicates")
+    links = store(links.union(_second_hubs(tables, components(links), full, percent)), "near-duplicates")
+    placed = store(_placed(under, components(links)), "near-duplicates")
+    pairs = store(similar_candidates(differences(unsettled(placed), full), percent, "group_a <> group_b"), "near-duplicates")
+    groups = components(links.union(similar(pairs, full, percent)))
 
     named = sets.join(groups, "node", "left").select(
         "f1", "f2", F.coalesce("component", "node").alias("component"))
@@ -138,34 +131,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
-def _linkable(full: DataFrame, percent: int) -> DataFrame:
-    """Members that can have a link at all: size of the smallest and largest
-    set, and the number of shingles that no other member has.
+def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` (hub, node) with the node's group, and whether the hub's is another."""
+    of_hub = groups.toDF("hub", "hub_group")
+    return (members.join(groups, "node", "left").join(of_hub, "hub", "left")
+            .withColumn("group", F.coalesce("component", "node"))
+            .withColumn("outside", F.col("group") != F.coalesce("hub_group", "hub")).drop("component", "hub_group"))
 
-    A set can share only the others, so one with too many of its own is out.
-    """
-    sizes = full.groupBy("node").agg(F.min(F.size("shingles")).alias("least"), F.max(F.size("shingles")).alias("most"),
-                                     F.count("*").alias("texts"))
-    own = (full.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
-           .agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1").groupBy("node").agg(F.count("*").alias("own")))
-    return (sizes.join(own, "node", "left")
-            .select("node", "least", "most", F.when(F.col("texts") == 1, F.coalesce("own", F.lit(0))).otherwise(0).alias("own"))
-            .where(f"(most - own) * 100 >= most * {percent}"))
-
-
-def _rest(tables: DataFrame, tried: DataFrame, groups: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """Links between members of one table that are in different groups."""
-    placed = tables.join(groups, "node", "left").withColumn("g", F.coalesce("component", "node")).drop("component")
-    sizes = placed.groupBy("bucket", "g").agg(F.count("*").alias("n"))
-    mixed = (sizes.groupBy("bucket").agg(F.max_by("g", F.struct("n", "g")).alias("main"), F.count("*").alias("groups"))
-             .where("groups > 1").select("bucket", "main"))
-    placed = store(placed.join(mixed, "bucket"), "near-duplicates")
-    outside = placed.where("g <> main").select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("node", "g", "least", "most", "own")])
-    most_shared = "least(most - own, most_a - own_a)"
-    pairs = (outside.join(placed, "bucket")
-             .where(f"g <> g_a and {most_shared} * {100 + percent} >= (least + least_a) * {percent}")
-             .select(F.greatest("node_a", "node").alias("a"), F.least("node_a", "node").alias("b")).distinct())
-    return _similar(pairs.join(tried, ["a", "b"], "left_anti"), full, percent)
+
+def _second_hubs(tables: DataFrame, groups: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links of the members outside their hub's group to the most central of them."""
+    outside = _placed(tables, groups).where("outside").select("bucket", "node", "weight")
+    second = outside.groupBy("bucket").agg(F.max(F.struct("weight", "node")).node.alias("a"))
+    pairs = outside.join(second, "bucket").where("node <> a").select("a", F.col("node").alias("b")).distinct()
+    return similar(pairs, full, percent)
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: int) -> DataFrame:
