@@ -4,7 +4,9 @@ Pages are not well-formed, so Spark's XPath functions do not apply.  This
 module builds a small element tree with the standard library's
 ``html.parser`` and answers the CSS selector subset the extraction profiles
 use: tag, ``.class``, ``#id``, ``[attr]``, ``[attr=value]``,
-``:nth-child(n)``, descendant (space) and child (``>``) combinators.
+``:nth-child(n)``, ``:is(.a,.b)``, descendant (space) and child (``>``)
+combinators.  ``:eq(n)`` keeps the n-th match (from 0) and ``:gt(n)`` those
+after it, counted inside each element that the step before matched.
 """
 
 from __future__ import annotations
@@ -87,8 +89,8 @@ def parse_html(html: str) -> Node:
     return b.root
 
 
-_STEP = re.compile(r"([a-zA-Z0-9_*-]*)((?:[.#][\w-]+|\[[^\]]+\]|:nth-child\(\d+\))*)")
-_PART = re.compile(r"[.#][\w-]+|\[[^\]]+\]|:nth-child\(\d+\)")
+_STEP = re.compile(r"([a-zA-Z0-9_*-]*)((?:[.#][\w-]+|\[[^\]]+\]|:(?:nth-child|eq|gt|is)\([^)]+\))*)")
+_PART = re.compile(r"[.#][\w-]+|\[[^\]]+\]|:(?:nth-child|eq|gt|is)\([^)]+\)")
 
 
 def _compile_step(text):
@@ -110,7 +112,8 @@ def _compile_step(text):
             else:
                 tests.append(("has", body.strip().lower()))
         else:
-            tests.append(("nth", int(part[len(":nth-child("):-1])))
+            kind, arg = part[1:-1].split("(")
+            tests.append((kind, [c.strip(".") for c in arg.split(",")] if kind == "is" else int(arg)))
     return tag, tests
 
 
@@ -140,7 +143,9 @@ def _matches(node, step):
             return False
         if kind == "attr" and node.attrs.get(arg[0]) != arg[1]:
             return False
-        if kind == "nth":
+        if kind == "is" and not set(arg) & set(node.classes()):
+            return False
+        if kind == "nth-child":
             sibs = node.parent.elements() if node.parent else [node]
             if sibs.index(node) + 1 != arg:
                 return False
@@ -165,8 +170,12 @@ def select(node: Node, selector) -> list[Node]:
         found, seen = [], set()
         for c in current:
             pool = c.elements() if comb == ">" else _descendants(c)
-            for n in pool:
-                if id(n) not in seen and _matches(n, step):
+            matched = [n for n in pool if _matches(n, step)]
+            for kind, arg in step[1]:
+                if kind in ("eq", "gt"):
+                    matched = matched[arg:arg + 1] if kind == "eq" else matched[arg + 1:]
+            for n in matched:
+                if id(n) not in seen:
                     seen.add(id(n))
                     found.append(n)
         current = found

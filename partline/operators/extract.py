@@ -48,7 +48,8 @@ class Profile:
 
     ``rows`` of ``:root`` makes the whole page one record.  ``skip_rows``
     drops leading records, ``skip_inside`` drops records below an ancestor
-    matching it and ``skip_hidden`` drops records styled ``display: none``.
+    matching it and ``skip_hidden`` drops records that they or an element
+    around them hide with ``display: none``.
     """
 
     name: str
@@ -90,7 +91,7 @@ def _split_br(node):
         elif c.tag not in ("script", "style"):
             stack.extend(reversed(c.children))
     pieces.append(" ".join("".join(cur).split()))
-    return [p for p in pieces if p]
+    return pieces
 
 
 def _root_of(node):
@@ -100,8 +101,11 @@ def _root_of(node):
 
 
 def _hidden(node) -> bool:
-    style = (node.attrs.get("style") or "").replace(" ", "").lower()
-    return "display:none" in style
+    while node is not None:
+        if "display:none" in (node.attrs.get("style") or "").replace(" ", "").lower():
+            return True
+        node = node.parent
+    return False
 
 
 def _field_value(row, f: Field):

@@ -40,67 +40,72 @@ QUOTE = Profile("quote", "tr[ng-repeat]", {
     "step": Field("td", index=5), "price_rmb": Field("td", index=6),
     "supplier": Field("td", index=11)})
 
-# Three layouts of supplier-grouped offers with Hong Kong and RMB prices.
+# Three layouts of supplier-grouped offers with Hong Kong and RMB prices.  The
+# second shows one price for each step, which stands for both.
 DUAL_CURRENCY = {
     "tabbed": Profile("tabbed", "tr[data-tabname]", {
         "supplier": Field("", attr="data-tabname"),
-        "part": Field("td.w140"), "maker": Field("td.w120"),
+        "part": Field("td.w140.break-word"), "maker": Field("td.w120.break-word"),
         "stock": Field("td.speStock p"),
-        "steps": Field("td.w75 p", many=True),
-        "price_hk": Field("td.price-hk p", many=True),
-        "price_rmb": Field("td.price-rmb p", many=True)}),
-    "ordered": Profile("ordered", ".supplier tbody tr", {
-        "supplier": Field("^.supplier h3"),
-        "part": Field("td", index=0), "maker": Field("td", index=1),
+        "steps": Field("td.w75:eq(0) p", many=True),
+        "price_hk": Field("td.w75:eq(1) p", many=True),
+        "price_rmb": Field("td.w75:eq(2) p", many=True)}),
+    "ordered": Profile("ordered", ".supplier > .result > table > tbody > tr", {
+        "supplier": Field("^.supplier", attr="id"),
+        "part": Field("td:eq(0) span p a"), "maker": Field("td", index=1),
         "stock": Field("td", index=2),
-        "steps": Field("td.price li span.qty", many=True),
-        "price_hk": Field("td.price li span.hk", many=True),
-        "price_rmb": Field("td.price li span.rmb", many=True)}),
-    "sectioned": Profile("sectioned", ".searchbox section.cont ul", {
-        "supplier": Field("^section h3"),
-        "part": Field("li", index=0), "maker": Field("li", index=1),
-        "stock": Field("li", index=4),
-        "steps": Field("li.morePrice .qty", many=True),
-        "price_hk": Field("li.morePrice .hk", many=True),
-        "price_rmb": Field("li.morePrice .rmb", many=True)}),
+        "steps": Field("td.price li span:eq(0)", many=True),
+        "price_hk": Field("td.price li span:eq(1)", many=True),
+        "price_rmb": Field("td.price li span:eq(1)", many=True)}),
+    "sectioned": Profile("sectioned", ".searchbox > section > section.cont > ul", {
+        "supplier": Field("li", index=0),
+        "part": Field("li:eq(1) > a.fc_li"), "maker": Field("li", index=2),
+        "stock": Field("li:eq(4) p"),
+        "steps": Field("li.w250.morePrice .link p:eq(0)", many=True),
+        "price_rmb": Field("li.w250.morePrice .link p:eq(1)", many=True),
+        "price_hk": Field("li.w250.morePrice .link p:eq(2)", many=True)}),
 }
 
+# A stock row holds four top-aligned cells: picture, description, ladder (one
+# header row) and stock.  The cells are tables themselves.
+_ABOUT = "td[valign=top]:eq(1) > table > tbody"
+_STEPS = "td[valign=top]:eq(2) table > tbody > tr:gt(0)"
+_STOCK = "td[valign=top]:eq(3) > table > tbody"
+_STOCK_ROW = {
+    "part": Field(f"{_ABOUT} > tr:eq(1) > td:eq(0)"),
+    "maker": Field(f"{_ABOUT} > tr:eq(0) > td:eq(1)"),
+    "stock": Field(f"{_STOCK} > tr:eq(2)"),
+    "steps": Field(f"{_STEPS} > td:eq(0) > span > span", many=True),
+    "prices": Field(f"{_STEPS} > td:eq(1) span:is(.STYLE10,.trigger)", many=True)}
+
 # A distributor's own stock table and its overseas supplier blocks; hidden
-# overseas blocks are skipped.
-OWN_STOCK = Profile("own", "table#productTab tbody.product_tbody_cls", {
-    "part": Field("td.xs_left font"), "maker": Field("td.xs li", index=0),
-    "stock": Field("td.xs li", index=1),
-    "steps": Field(".shoujiaqj_left", many=True),
-    "prices": Field(".shoujiaqj_right", many=True)})
-OVERSEAS = Profile("overseas", ".haiwaidg", {
-    "supplier": Field("", attr="id"),
-    "part": Field(".haiwaidg_txt td", index=0),
-    "maker": Field(".haiwaidg_txt td", index=1),
-    "stock": Field(".haiwaidg_txt td", index=2),
-    "steps": Field(".haiwaidg_txt span.STYLE10", many=True),
-    "prices": Field(".haiwaidg_txt span.trigger", many=True)}, skip_hidden=True)
-
-# Listing rows: part, maker, category, package, item code, stock, reel size,
-# recent sales and the ladder of steps and prices.
-LISTING = Profile("listing", "tbody.product_tbody_cls", {
-    "part": Field("td[valign=top] td", index=0),
-    "maker": Field("td[valign=top] td", index=1),
-    "category": Field("td[valign=top] td", index=2),
-    "package": Field("td[valign=top] td", index=3),
-    "item_code": Field("td[valign=top] td", index=4),
-    "stock": Field("span.STYLE10"), "reel": Field("span.trigger"),
-    "sales": Field("td.sales"),
-    "steps": Field("table tr td.step", many=True),
-    "prices": Field("table tr td.price", many=True)})
-
-# Product detail page: part and maker in one heading split on <br>, package
-# and RoHS labels, eight availability values and the price breaks.
+# overseas blocks and the header of the others are skipped.
+OWN_STOCK = Profile("own", "#self_product_list_div table#productTab tbody.product_tbody_cls tr:eq(1)", _STOCK_ROW)
+OVERSEAS = Profile("overseas", ".haiwaidg .haiwaidg_txt > table > tbody:gt(0)", {
+    "supplier": Field("^.haiwaidg", attr="id"),
+    "part": Field("td.xs_left", index=0),
+    "maker": Field("td.xs_left:eq(1) font"),
+    "stock": Field("td.xs:eq(0) li"),
+    "steps": Field("td.xs:eq(1) .shoujiaqj .shoujiaqj_left", many=True),
+    "prices": Field("td.xs:eq(1) .shoujiaqj .shoujiaqj_right:eq(0)", many=True)}, skip_hidden=True)
+
+# Listing rows: the same stock row with category, package, item code, reel size
+# and recent sales.
+LISTING = Profile("listing", "tbody.product_tbody_cls tr:eq(1)", _STOCK_ROW | {
+    "category": Field(f"{_ABOUT} > tr:eq(0) > td:eq(0) a"),
+    "package": Field(f"{_ABOUT} > tr:eq(3) > td:eq(0) span"),
+    "item_code": Field(f"{_ABOUT} > tr:eq(3) > td:eq(1) p"),
+    "reel": Field(f"{_STOCK} > tr:eq(0)"), "sales": Field(f"{_STOCK} > tr:eq(1)")})
+
+# Product detail page: a heading block whose second and third lines are part
+# and maker, package and RoHS labels, eight availability values (stock first)
+# and the price breaks.
 DETAIL = Profile("detail", ":root", {
-    "title": Field("h1.productinfo", split_br=True),
+    "title": Field("h1.productinfo .tierstoincludeindescription", split_br=True),
     "labels": Field("ul.productinfoiconfields span.labeltext", many=True),
     "availability": Field("ul.stockAvailabilityChart .value", many=True),
     "break_qty": Field("ul.pricebreaks li .label", many=True),
-    "break_price": Field("ul.pricebreaks li .value span", many=True)})
+    "break_price": Field("ul.pricebreaks li .value span#pricesplitprice", many=True)})
 
 # Parametric table of a passive part: seven rows, value in the second cell.
 PARAMETRIC = Profile("parametric", ":root", {
@@ -111,7 +116,7 @@ PARAMETRIC = Profile("parametric", ":root", {
 # Part-number listings of two layouts; the first two rows are headers.
 PART_NUMBERS = {
     "table": Profile("table", "table .SearchResultsTable tr", {
-        "part": Field("td a", index=1), "maker": Field("td", index=4)},
+        "part": Field("td:eq(3) a"), "maker": Field("td:eq(4) a")},
         skip_rows=2),
     "cards": Profile("cards", "table.serp-cards-table tbody.serp-part-card", {
         "part": Field("span.part-card-mpn"), "maker": Field("td", index=4)},

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from partline.functions.text import lenient_decimal, lenient_integer, squash_text
+from partline.functions.text import lenient_decimal, lenient_integer, squash_text, strip_label
 from partline.operators import extract, sites
 from partline.sources.tables import read_table
 
@@ -75,10 +75,10 @@ def extract_own_and_overseas(spark: SparkSession, root: str) -> DataFrame:
 def extract_listing_rows(spark: SparkSession, root: str) -> DataFrame:
     """Listing rows with category, package, item code, stock, reel size, sales and ladder."""
     r = sites.offer_columns(_run(_pages(spark, root), sites.LISTING))
-    return r.select("page_id", "url", "record", "status", "part", "maker",
+    return r.select("page_id", "url", "record", "status", "part", strip_label(F.col("maker")).alias("maker"),
                     sites.clean_text("category").alias("category"),
                     sites.clean_text("package").alias("package"),
-                    squash_text("item_code").alias("item_code"), "stock",
+                    strip_label(squash_text("item_code")).alias("item_code"), "stock",
                     lenient_integer("reel").alias("reel"),
                     lenient_integer("sales").alias("sales"),
                     *_ladder(r, "steps", "prices"))
@@ -87,12 +87,12 @@ def extract_listing_rows(spark: SparkSession, root: str) -> DataFrame:
 def extract_detail_page(spark: SparkSession, root: str) -> DataFrame:
     """One offer per product detail page: part, maker, package, RoHS, availability, price breaks."""
     r = _run(_pages(spark, root), sites.DETAIL)
-    part = squash_text(F.try_element_at("title", F.lit(1)))
+    part = squash_text(F.try_element_at("title", F.lit(2)))
     return r.select(
         "page_id", "url",
         F.when(part.isNull() | (part == ""), F.lit(1)).otherwise(F.lit(0)).alias("status"),
         part.alias("part"),
-        sites.clean_text(F.try_element_at("title", F.lit(2))).alias("maker"),
+        sites.clean_text(F.try_element_at("title", F.lit(3))).alias("maker"),
         sites.clean_text(F.try_element_at("labels", F.lit(1))).alias("package"),
         sites.clean_text(F.try_element_at("labels", F.lit(2))).alias("rohs"),
         sites.numbers(F.slice(F.coalesce("availability", F.array().cast("array<string>")),
@@ -225,11 +225,11 @@ def harvest_offers(spark: SparkSession, root: str) -> DataFrame:
                          *_ladder(rows, "steps", "prices"))
     detail_links = extract.extract_links(listings).select(F.col("link").alias("url")).distinct()
     details = _run(pages.join(detail_links, "url", "left_semi"), sites.DETAIL)
-    part = squash_text(F.try_element_at("title", F.lit(1)))
+    part = squash_text(F.try_element_at("title", F.lit(2)))
     detailed = details.filter(part.isNotNull() & (part != "")).select(
         "url", F.lit("detail").alias("kind"), part.alias("part"),
-        sites.clean_text(F.try_element_at("title", F.lit(2))).alias("maker"),
-        F.lit(0).cast("bigint").alias("stock"),
+        sites.clean_text(F.try_element_at("title", F.lit(3))).alias("maker"),
+        lenient_integer(F.try_element_at("availability", F.lit(1))).alias("stock"),
         sites.step_bounds(F.col("break_qty")).alias("steps"),
         sites.numbers(F.col("break_price"), "decimal").alias("prices"))
     return listed.unionByName(detailed)

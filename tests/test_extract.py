@@ -104,14 +104,23 @@ def test_lenient_ladder_numbers(spark):
     assert r.p == [Decimal("1.5"), Decimal("0.25"), Decimal("0"), Decimal("0")]
 
 
-OWN_AND_OVERSEAS_PAGE = """<table id="productTab"><tbody class="product_tbody_cls"><tr>
-<td class="xs_left"><font> TL431 </font></td><td class="xs"><ul><li>TI</li><li>1,000</li></ul></td>
-<td><span class="shoujiaqj_left">10~99</span><span class="shoujiaqj_right">¥0.20</span></td>
-</tr></tbody></table>
-<div class="haiwaidg" id="supA"><div class="haiwaidg_txt"><table><tr><td>TL431A</td><td>ON</td>
-<td>500</td></tr></table><span class="STYLE10">1+</span><span class="trigger">$0.05</span></div></div>
-<div class="haiwaidg" id="supB" style="display: none"><div class="haiwaidg_txt"><table><tr>
-<td>HIDDEN</td></tr></table></div></div>"""
+# Made-up stock row for the tests: picture, description, ladder and stock cells.
+STOCK_ROW = """<tbody class="product_tbody_cls"><tr><td>head</td></tr><tr><td valign="top">picture</td>
+<td valign="top"><table><tbody><tr><td><a>MOSFET</a><a>more</a></td><td>Brand：AOS</td></tr><tr><td> AO 3400 </td></tr>
+<tr><td>N channel</td></tr><tr><td>Package <span>SOT-23</span></td><td><p>Code：C20917</p></td></tr></tbody></table></td>
+<td valign="top"><table><tbody><tr><td>Quantity</td><td>Price</td></tr>
+<tr><td><span><span>1~9</span></span></td><td><span class="STYLE10">¥0.12</span></td></tr>
+<tr><td><span><span>10+</span></span></td><td><span class="trigger">¥0.10</span></td></tr></tbody></table></td>
+<td valign="top"><table><tbody><tr><td>Reel 3000</td></tr><tr><td>1,234 sold</td></tr><tr><td>12,000</td></tr></tbody></table></td>
+</tr></tbody>"""
+
+OVERSEAS_ROWS = """<div class="haiwaidg_txt"><table><tbody><tr><td>head</td></tr></tbody><tbody><tr>
+<td class="xs_left">TL431A</td><td class="xs_left">Maker <font>ON</font></td><td class="xs"><ul><li>500</li><li>1</li></ul></td>
+<td class="xs"><div class="shoujiaqj"><span class="shoujiaqj_left">1+</span><span class="shoujiaqj_right">$0.05</span></div></td>
+</tr></tbody></table></div>"""
+
+OWN_AND_OVERSEAS_PAGE = f"""<div id="self_product_list_div"><table id="productTab">{STOCK_ROW}</table></div>
+<div class="haiwaidg" id="supA">{OVERSEAS_ROWS}</div><div class="haiwaidg" id="supB" style="display: none">{OVERSEAS_ROWS}</div>"""
 
 
 def test_layouts_in_one_pass_skip_hidden_blocks(spark):
@@ -120,26 +129,21 @@ def test_layouts_in_one_pass_skip_hidden_blocks(spark):
     layouts = {"own": sites.OWN_STOCK, "overseas": sites.OVERSEAS}
     got = sites.offer_columns(extract.extract_layouts(df, layouts)).collect()
     rows = {(r.layout, r.part): r for r in got}
-    assert set(rows) == {("own", "TL431"), ("overseas", "TL431A")}
-    own, far = rows[("own", "TL431")], rows[("overseas", "TL431A")]
-    assert (own.maker, own.stock, own.steps, own.prices) == ("TI", 1000, ["10~99"], ["¥0.20"])
-    assert (far.supplier, far.maker, far.stock) == ("supA", "ON", 500)
+    assert set(rows) == {("own", "AO3400"), ("overseas", "TL431A")} and len(got) == 2
+    own, far = rows[("own", "AO3400")], rows[("overseas", "TL431A")]
+    assert (own.stock, own.steps, own.prices) == (12000, ["1~9", "10+"], ["¥0.12", "¥0.10"])
+    assert (far.supplier, far.maker, far.stock, far.steps, far.prices) == ("supA", "ON", 500, ["1+"], ["$0.05"])
 
 
 # Made-up distributor pages for the tests below, one per layout.
-LISTING_PAGE = """<table><tbody class="product_tbody_cls"><tr><td valign="top"><table><tr>
-<td> AO3400 </td><td>AOS</td><td>MOSFET</td><td>SOT-23</td><td>C20917</td></tr></table></td>
-<td><span class="STYLE10">In stock: 12,000</span><span class="trigger">3000</span></td>
-<td class="sales">1,234 sold</td>
-<td><table><tr><td class="step">1~9</td><td class="price">¥0.12</td></tr>
-<tr><td class="step">10+</td><td class="price">¥0.10</td></tr></table></td></tr></tbody></table>"""
-
-DETAIL_PAGE = """<div><h1 class="productinfo">BC547B<br>Fairchild</h1>
+LISTING_PAGE = f"<table>{STOCK_ROW}</table>"
+
+DETAIL_PAGE = """<div><h1 class="productinfo">Transistor <span class="tierstoincludeindescription"><br>BC547B<br>Fairchild</span></h1>
 <ul class="productinfoiconfields"><li><span class="labeltext">TO-92</span></li>
 <li><span class="labeltext">RoHS</span></li></ul>
 <ul class="stockAvailabilityChart"><li><span class="value">1,000</span></li><li><span class="value">250</span></li></ul>
-<ul class="pricebreaks"><li><span class="label">1+</span><span class="value"><span>£0.10</span></span></li>
-<li><span class="label">100+</span><span class="value"><span>£0.05</span></span></li></ul></div>"""
+<ul class="pricebreaks"><li><span class="label">1+</span><span class="value"><span id="pricesplitprice">£0.10</span></span></li>
+<li><span class="label">100+</span><span class="value"><span id="pricesplitprice">£0.05</span></span></li></ul></div>"""
 
 PARAMETRIC_PAGE = """<table><tbody>
 <tr><td>Part</td><td>RC0603FR-0710KL</td></tr><tr><td>Maker</td><td>Yageo</td></tr>
@@ -154,7 +158,7 @@ CATEGORY_PAGE = """<div class="CatalogList_amon_div"><div class="CatalogList_amo
 <div class="CatalogList_amon_div_nr"><ul><li><a href="/catalog/31_1.html">Solder</a></li></ul></div></div>"""
 
 PART_TABLE_PAGE = """<table><tbody class="SearchResultsTable"><tr><th>h1</th></tr><tr><th>h2</th></tr>
-<tr><td>x</td><td><a>img</a><a>LM317T</a></td><td>y</td><td>z</td><td>STMicro</td></tr></tbody></table>"""
+<tr><td>x</td><td><a>img</a></td><td>y</td><td><a>LM317T</a></td><td><a>STMicro</a></td></tr></tbody></table>"""
 
 
 def test_listing_detail_parametric_categories_and_part_numbers(spark, tmp_path):
@@ -182,3 +186,36 @@ def test_listing_detail_parametric_categories_and_part_numbers(spark, tmp_path):
     parts = [(r.layout, r.part, r.maker) for r in extract_jobs.extract_part_numbers(spark, root).collect()
              if r.status == 0]
     assert parts == [("table", "LM317T", "STMicro")]
+
+
+# Made-up pages for the test, one per layout of offers in two currencies.
+TABBED_PAGE = """<table><tr data-tabname="supT"><td class="w140 break-word">NE 555</td><td class="w120 break-word">TI</td>
+<td class="speStock"><p>1,500</p><p>10</p></td><td class="w75"><p>1+</p><p>100+</p></td>
+<td class="w75"><p>HK$2.0</p><p>HK$1.5</p></td><td class="w75"><p>¥1.8</p><p>¥1.2</p></td></tr></table>"""
+ORDERED_PAGE = """<div class="supplier" id="supO"><div class="result"><table><tbody><tr><td><span><p><a>NE555</a></p></span></td>
+<td>ST</td><td>70</td><td class="price"><ul><li><span>1</span><span>2.5</span></li><li><span>50</span><span>2.25</span></li></ul></td>
+</tr></tbody></table></div></div>"""
+SECTIONED_PAGE = """<div class="searchbox"><section><section class="cont"><ul><li>supS</li><li><a class="fc_li">NE555P</a></li>
+<li>TI</li><li>x</li><li><p>42</p></li><li class="w250 morePrice"><div class="link"><p>10+</p><p>¥3</p><p>$0.5</p></div></li>
+</ul></section></section></div>"""
+
+
+def test_offers_in_two_currencies(spark, tmp_path):
+    pages(spark, (1, "http://a.example.com/", TABBED_PAGE), (2, "http://b.example.com/", ORDERED_PAGE),
+          (3, "http://c.example.com/", SECTIONED_PAGE)).write.parquet(str(tmp_path / "pages.parquet"))
+    rows = extract_jobs.extract_dual_currency_rows(spark, str(tmp_path)).where("status = 0").orderBy("page_id").collect()
+    assert [(r.layout, r.supplier, r.part, r.maker, r.stock, r.steps, [float(p) for p in r.price_hk],
+             [float(p) for p in r.price_rmb]) for r in rows] == [
+        ("tabbed", "supT", "NE555", "TI", 1500, [1, 100], [2.0, 1.5], [1.8, 1.2]),
+        ("ordered", "supO", "NE555", "ST", 70, [1, 50], [2.5, 2.25], [2.5, 2.25]),
+        ("sectioned", "supS", "NE555P", "TI", 42, [10], [0.5], [3.0])]
+
+
+def test_harvest_follows_links_to_listings_and_details(spark, tmp_path):
+    seed = '<a href="/list">list</a>'
+    listing = LISTING_PAGE + '<a href="/part">part</a>'
+    pages(spark, (1, "http://a.example.com/", seed), (2, "http://a.example.com/list", listing),
+          (3, "http://a.example.com/part", DETAIL_PAGE)).write.parquet(str(tmp_path / "pages.parquet"))
+    rows = extract_jobs.harvest_offers(spark, str(tmp_path)).collect()
+    assert {(r.kind, r.part, r.stock, tuple(r.steps)) for r in rows} == {
+        ("listing", "AO3400", 12000, (1, 10)), ("detail", "BC547B", 1000, (1, 100))}
