@@ -133,10 +133,10 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .withColumn("place", F.monotonically_increasing_id()), "lines")
     # Similar lines are in one class of sizes or in two that touch.
     level = F.floor(F.log("n") / F.log(F.lit(101.0 / percent)))
-    posted = (members.withColumn("level", F.explode(F.array(level, level + 1)))
-              .select("place", F.explode("rare").alias("token"), "level"))
-    groups = posted.groupBy("token", "level").agg(F.min("place").alias("hub"), F.max("place").alias("latest")).where("hub < latest")
-    under = store(posted.join(groups, ["token", "level"]).where("place > hub").select("hub", F.col("place").alias("node"))
+    posted = (members.select("place", F.explode("rare").alias("token"), level.alias("level"))
+              .select("place", F.explode(F.array(F.xxhash64("token", "level"), F.xxhash64("token", F.col("level") + 1))).alias("key")))
+    groups = posted.groupBy("key").agg(F.min("place").alias("hub"), F.max("place").alias("latest")).where("hub < latest")
+    under = store(posted.join(groups, "key").where("place > hub").select("hub", F.col("place").alias("node"))
                   .distinct(), "lines")
     pairs = under.select(F.col("node").alias("a"), F.col("hub").alias("b"))
     wanted = under.select(F.explode(F.array("hub", "node")).alias("place")).distinct().join(members.select("place", "row_key", "line"), "place")
