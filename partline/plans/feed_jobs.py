@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partline.operators import feeds
-from partline.session import use_utc, utc
+from partline.session import fresh_dir, use_utc, utc
+from partline.sources.sinks import append_table
 from partline.sources.tables import read_table
 
 # Moment the landing area is checked, and the previous day's sync time.
@@ -20,8 +21,11 @@ def _listing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ready_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Feed files complete and due for import at the check time."""
-    return feeds.ready_feeds(_listing(spark, root), CHECK_TIME, LAST_SYNC)
+    """Feed files complete and due for import at the check time; the pull time
+    of their suppliers is recorded."""
+    ready = feeds.ready_feeds(_listing(spark, root), CHECK_TIME, LAST_SYNC)
+    append_table(feeds.record_pulls(ready, CHECK_TIME), fresh_dir(spark, "feed_pulls"))
+    return ready
 
 
 def dated_feed_names(spark: SparkSession, root: str) -> DataFrame:

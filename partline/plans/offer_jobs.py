@@ -20,8 +20,12 @@ def _normalized(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_scraped_offers(spark: SparkSession, root: str) -> DataFrame:
-    """Scraped listing records as common offers with clean numbers and ladders."""
-    return _normalized(spark, root)
+    """Scraped listing records as common offers with clean numbers and ladders;
+    failed fetches are quarantined."""
+    use_utc(spark)
+    good, rejects = offers.normalize_offers(read_table(spark, root, "scraped_rows"))
+    sinks.quarantine(rejects, "scraped_rows")
+    return good
 
 
 def ladder_to_wide(spark: SparkSession, root: str) -> DataFrame:

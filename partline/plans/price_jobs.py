@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from partline.operators import catalog, pricing
 from partline.plans.catalog_jobs import BUILD_TIME, _catalog_inputs
-from partline.session import use_utc, utc
+from partline.session import fresh_dir, use_utc, utc
+from partline.sources.sinks import append_table, quarantine
 from partline.sources.tables import read_table
 
 # Example lookup of one SKU's April history.
@@ -30,8 +31,9 @@ def _rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_price_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Every queued message decoded to a price, stock or reject row."""
-    rows, _ = pricing.decode_messages(_messages(spark, root))
+    """Every queued message as a typed row; malformed ones are also quarantined."""
+    rows, rejects = pricing.decode_messages(_messages(spark, root))
+    quarantine(rejects, "price_messages")
     return rows
 
 
@@ -55,8 +57,13 @@ def price_backfill_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_price_history(spark: SparkSession, root: str) -> DataFrame:
-    """Every valid price message as a history row, redeliveries kept."""
-    return pricing.price_history_rows(_messages(spark, root))
+    """Append every valid price message, redeliveries kept, to a history table
+    stored by day, and read it back."""
+    rows = pricing.price_history_rows(_messages(spark, root))
+    path = fresh_dir(spark, "price_history")
+    # Whole days to a file where they are small, large days split.
+    append_table(rows.hint("rebalance", "day"), path, ["day"])
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def price_history_lookup(spark: SparkSession, root: str) -> DataFrame:

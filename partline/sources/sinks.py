@@ -8,6 +8,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partline.session import fresh_dir
+
 MANIFEST = "_published"
 
 
@@ -27,6 +29,14 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     return path
 
 
+def quarantine(rejects: DataFrame, name: str) -> str:
+    """Keep rejected rows with their reasons under ``quarantine/<name>`` of the
+    session's shared folder, one folder for each run."""
+    path = fresh_dir(rejects.sparkSession, f"quarantine/{name}")
+    rejects.write.mode("errorifexists").parquet(path)
+    return path
+
+
 def write_lines(df: DataFrame, path: str, order: list[str], text_col: str = "line") -> str:
     """Newline-delimited text, lines kept in ``order`` within each file.
 
@@ -79,7 +89,6 @@ def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     of recomputing the joins behind them, and the lineage is cut, so a lost
     executor does not replay them either.
     """
-    from partline.session import fresh_dir
     path = fresh_dir(spark, f"materialized/{purpose}")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
