@@ -16,7 +16,8 @@ from partline.session import ship_with_tasks
 
 # Tokens are counted in this many slots by hash.  That bounds what is sent to
 # every task; tokens that share a slot only seem more frequent than they are,
-# which changes the order of the join, not its result.
+# which changes the order of the join, not its result.  So do tokens that a line
+# repeats.
 COUNTERS = 1 << 18
 
 
@@ -36,7 +37,9 @@ def _tokens(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct tokens of every line, grouped by line, and each one's line."""
     hashes, first = shingles(found, size)
     line = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    order = np.lexsort((hashes, line))
+    order = np.argsort(hashes)
+    # Few lines fit in 16 bits, which sort in linear time.
+    order = order[np.argsort(line[order].astype(np.min_scalar_type(len(first))), kind="stable")]
     hashes, line = hashes[order], line[order]
     new = np.ones(len(line), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])
@@ -47,14 +50,15 @@ def _count(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
     counts = np.zeros(COUNTERS, np.int64)
     for batch in batches:
         for part in slices(batch.column(1)):
-            hashes, _ = _tokens(_lines(part)[0], size)
+            hashes, _ = shingles(_lines(part)[0], size)
             counts += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
     slot = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(counts[slot])], ["slot", "n"])
 
 
-def _prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Every line with a word: its set's hash and size, and its rarest tokens."""
+def _prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, ranks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Every line with a word: its set's hash and size, and its rarest tokens.
+    ``ranks`` orders the counters from rare to frequent."""
     for batch in batches:
         for part in slices(batch.column(1)):
             found, owner, number = _lines(part)
@@ -63,7 +67,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, counts
             if not len(full):
                 continue
             key = np.add.reduceat(mix(hashes), first)
-            order = np.lexsort((hashes, counts[(hashes % np.uint64(COUNTERS)).astype(np.int64)], line))
+            order = np.argsort(line * COUNTERS + ranks[(hashes % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")
             taken = n + (-n * percent // 100) + 1  # n less its least overlap, rounded up, plus one
             place = np.arange(len(line)) - np.repeat(first, n)
             rare = hashes[order][place < np.repeat(taken, n)]
@@ -121,7 +125,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
     counts = np.zeros(COUNTERS, np.int64)
     counts[counted["slot"]] = counted["n"]
-    shared = spark.sparkContext.broadcast(counts)
+    shared = spark.sparkContext.broadcast(np.argsort(np.argsort(counts, kind="stable")))
     lines = store(texts.mapInArrow(
         lambda b: _prefixes(b, shingle_words, percent, shared.value),
         "row_key long, doc_id long, line int, line_set long, n int, rare array<long>"), "lines")
@@ -133,8 +137,11 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .withColumn("place", F.monotonically_increasing_id()), "lines")
     # Similar lines are in one class of sizes or in two that touch.
     level = F.floor(F.log("n") / F.log(F.lit(101.0 / percent)))
-    posted = (members.select("place", F.explode("rare").alias("token"), level.alias("level"))
+    rare = members.select("place", F.explode("rare").alias("token"), level.alias("level"))
+    held = rare.groupBy("token").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
+    posted = (rare.join(held.select("token"), "token", "left_semi")
               .select("place", F.explode(F.array(F.xxhash64("token", "level"), F.xxhash64("token", F.col("level") + 1))).alias("key")))
+    posted = store(posted, "lines")
     groups = posted.groupBy("key").agg(F.min("place").alias("hub"), F.max("place").alias("latest")).where("hub < latest")
     under = store(posted.join(groups, "key").where("place > hub").select("hub", F.col("place").alias("node"))
                   .distinct(), "lines")

@@ -27,7 +27,7 @@ _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 def _repeated(keys: np.ndarray) -> np.ndarray:
     """Flags of the values that occur more than once."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     same = keys[order[1:]] == keys[order[:-1]]
     flags = np.zeros(len(keys), bool)
     flags[order[1:][same]] = flags[order[:-1][same]] = True
@@ -66,9 +66,7 @@ def _measure(part: Slice) -> list[np.ndarray]:
         of = np.repeat(np.arange(texts), runs)
         starts = np.flatnonzero(_repeated(mix(hashes + of.astype(np.uint64))))
         at = found.first[of[starts]] + starts - first[of[starts]]
-        edges = np.zeros(len(owner) + n + 1, np.int64)
-        np.add.at(edges, at, 1)
-        np.add.at(edges, at + n, -1)
+        edges = np.bincount(at, minlength=len(owner) + n + 1) - np.bincount(at + n, minlength=len(owner) + n + 1)
         inside = np.cumsum(edges)[:len(owner)] > 0
         if repeat_words is None:
             repeat_words = _per_text(inside, found.first)

@@ -131,18 +131,22 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     A text with fewer words has one shingle, its whole word sequence; a text
     without words has none.
     """
-    counts = np.diff(found.first)
+    counts, words_in = np.diff(found.first), len(found.hashes)
     runs = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
     first = np.concatenate(([0], np.cumsum(runs)))
-    owner = np.repeat(np.arange(len(counts)), runs)
-    at = found.first[owner] + np.arange(first[-1]) - first[owner]
-    left = np.minimum(counts, size)[owner]
-    total = mix(left.astype(np.uint64))
-    for k in range(size):
-        more = k < left
-        word = found.hashes[np.where(more, at + k, 0)] if len(at) else found.hashes[:0]
-        total = np.where(more, mix(total + word), total)
-    return total, first
+    factors = _powers(20)[0]
+    sums = np.zeros(words_in, np.uint64)
+    for k in range(min(size, words_in)):
+        sums[:words_in - k] += found.hashes[k:] * factors[k]
+    # The sums of short texts ran on into the next text.
+    short = np.flatnonzero((counts > 0) & (counts < size))
+    at = found.first[short]
+    sums[at] = 0
+    for k in range(size - 1):
+        more = counts[short] > k
+        sums[at[more]] += found.hashes[at[more] + k] * factors[k]
+    at = np.arange(first[-1]) + np.repeat(found.first[:-1] - first[:-1], runs)
+    return mix(sums[at]), first
 
 
 def map_texts(docs: DataFrame, columns: Callable[[list[str]], list[list]], schema: str,
