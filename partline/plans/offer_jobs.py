@@ -39,11 +39,8 @@ def nest_by_supplier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_scraped_offers(spark: SparkSession, root: str) -> DataFrame:
-    """Append the normalised offers to a fresh offer store and read it back."""
-    rows = offers.with_load_time(_normalized(spark, root), LOAD_TIME)
-    path = fresh_dir(spark, "offer_store")
-    sinks.append_table(rows, path)
-    return spark.read.parquet(path)
+    """Append the normalised offers to the lasting offer table; returns the rows added."""
+    return sinks.append_run(offers.with_load_time(_normalized(spark, root), LOAD_TIME), "offer_store")
 
 
 def write_offer_csv(spark: SparkSession, root: str) -> DataFrame:

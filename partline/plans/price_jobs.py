@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from partline.operators import catalog, pricing
 from partline.plans.catalog_jobs import BUILD_TIME, _catalog_inputs
-from partline.session import fresh_dir, use_utc, utc
-from partline.sources.sinks import append_table, quarantine
+from partline.session import use_utc, utc
+from partline.sources.sinks import append_run, quarantine
 from partline.sources.tables import read_table
 
 # Example lookup of one SKU's April history.
@@ -57,13 +57,11 @@ def price_backfill_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_price_history(spark: SparkSession, root: str) -> DataFrame:
-    """Append every valid price message, redeliveries kept, to a history table
-    stored by day, and read it back."""
+    """Append every valid price message, redeliveries kept, to the lasting
+    history table, stored by day; returns the rows added."""
     rows = pricing.price_history_rows(_messages(spark, root))
-    path = fresh_dir(spark, "price_history")
     # Whole days to a file where they are small, large days split.
-    append_table(rows.hint("rebalance", "day"), path, ["day"])
-    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+    return append_run(rows.hint("rebalance", "day"), "price_history", ["day"])
 
 
 def price_history_lookup(spark: SparkSession, root: str) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partline.operators import catalog, export
-from partline.plans.catalog_jobs import BUILD_TIME, _catalog_inputs
+from partline.plans.catalog_jobs import BUILD_TIME, _catalog_inputs, published_root
 from partline.plans.change_jobs import catalog_documents
-from partline.session import fresh_dir, state_root, use_utc
+from partline.session import fresh_dir, use_utc
 from partline.sources import sinks
 from partline.sources.tables import read_table
 
@@ -29,7 +29,7 @@ def publish_catalog_version(spark: SparkSession, root: str) -> DataFrame:
     """Publish every target's documents as a new version and return the
     version readers now see, with its version id."""
     use_utc(spark)
-    base = f"{state_root(spark)}/published"
+    base = published_root(spark)
     entry, _ = export.publish_catalog(spark, catalog_documents(spark, root), base)
     return sinks.current_version(spark, base, "catalog") \
         .withColumn("version", F.lit(entry["version"]))
@@ -38,7 +38,7 @@ def publish_catalog_version(spark: SparkSession, root: str) -> DataFrame:
 def catalog_build_summary(spark: SparkSession, root: str) -> DataFrame:
     """Audit rows of a full build of every target."""
     use_utc(spark)
-    base = f"{state_root(spark)}/published"
+    base = published_root(spark)
     _, summary = export.publish_catalog(spark, catalog_documents(spark, root), base)
     return summary
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from partline.operators import catalog, search
-from partline.plans.catalog_jobs import BUILD_TIME, _catalog_inputs
+from partline.plans.catalog_jobs import BUILD_TIME, _catalog_inputs, _published
 from partline.sources.sinks import materialize
 from partline.sources.tables import read_table
 
@@ -27,8 +27,9 @@ def analyze_offer_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_postings(spark: SparkSession, root: str) -> DataFrame:
-    """Term frequencies and field lengths of the searchable house fields."""
-    return search.build_postings(_house(spark, root))
+    """Term frequencies and field lengths of the searchable house fields,
+    published as ``postings`` for later batches of queries."""
+    return _published(spark, search.build_postings(_house(spark, root)), "postings")
 
 
 def match_search(spark: SparkSession, root: str) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partline.session import fresh_dir
+from partline.session import fresh_dir, state_root
 
 MANIFEST = "_published"
 
@@ -29,6 +30,18 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     return path
 
 
+def append_run(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Append one run's rows to the lasting table ``table`` of the session's
+    shared folder and read these rows back.
+
+    Each run adds one partition ``run=<time>`` of its own, so earlier rows are
+    never rewritten and a failed run leaves nothing half-written in another's.
+    """
+    path = f"{state_root(df.sparkSession)}/{table}/run={_stamp()}"
+    append_table(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def quarantine(rejects: DataFrame, name: str) -> str:
     """Keep rejected rows with their reasons under ``quarantine/<name>`` of the
     session's shared folder, one folder for each run."""
@@ -57,29 +70,70 @@ def publish_version(spark: SparkSession, docs: DataFrame, base: str, name: str,
     manifest row of ``name``, so they switch to the new version only after it
     is whole, and a failed write leaves the live version in place.
     """
-    version = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    version = _stamp()
     path = f"{base}/{name}/v={version}"
     w = docs.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     rows = spark.read.parquet(path).count()
-    entry = spark.createDataFrame(
-        [(name, version, path, rows, datetime.now(timezone.utc))],
-        "name string, version string, path string, rows bigint, published_at timestamp")
-    entry.write.mode("append").parquet(f"{base}/{MANIFEST}")
+    _point(spark, base, [(name, version, path, rows)])
     return {"name": name, "version": version, "path": path, "rows": rows}
 
 
+def publish_targets(spark: SparkSession, docs: DataFrame, base: str, name: str) -> str:
+    """Publish a new version of every target in ``docs``, named by its column
+    ``target``; returns the folder written, one partition per target.
+
+    All targets are written before the first is published, and the manifest
+    gets all their rows in one file, so readers see them switch together.
+    """
+    version = _stamp()
+    path = f"{base}/{name}/v={version}"
+    docs.write.mode("errorifexists").partitionBy("target").parquet(path)
+    written = spark.read.schema(docs.schema).parquet(path).groupBy("target").count().collect()
+    if written:
+        _point(spark, base, [(r["target"], version, f"{path}/target={r['target']}", r["count"]) for r in written])
+    return path
+
+
+def _stamp() -> str:
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+
+
+def _point(spark: SparkSession, base: str, versions: list[tuple[str, str, str, int]]) -> None:
+    """Point readers at new versions: one manifest row each with the rows written."""
+    now = datetime.now(timezone.utc)
+    spark.createDataFrame(
+        [(*v, now) for v in versions],
+        "name string, version string, path string, rows bigint, published_at timestamp",
+    ).coalesce(1).write.mode("append").parquet(f"{base}/{MANIFEST}")
+
+
 def current_version(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """The newest published version of ``name``."""
-    m = spark.read.parquet(f"{base}/{MANIFEST}").filter(F.col("name") == name)
-    latest = m.orderBy(F.col("version").desc()).limit(1).collect()
+    """The newest published version of ``name``; LookupError if there is none."""
+    try:
+        manifest = spark.read.parquet(f"{base}/{MANIFEST}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise LookupError(f"nothing is published under {base}") from error
+    latest = manifest.filter(F.col("name") == name).orderBy(F.col("version").desc()).limit(1).collect()
     if not latest:
         raise LookupError(f"no published version of {name}")
     return spark.read.parquet(latest[0]["path"])
 
 
+def upserted(spark: SparkSession, batch: DataFrame, base: str, name: str, key: str) -> DataFrame:
+    """The published documents of ``name`` with those of ``batch`` in place of
+    the ones that share their ``key``.  With nothing published it is the batch."""
+    try:
+        live = current_version(spark, base, name)
+    except LookupError:
+        return batch
+    return live.join(batch.select(key).distinct(), key, "left_anti").select(batch.columns).unionByName(batch)
+
+
 def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to a fresh folder under the shared state folder and
     read it back.

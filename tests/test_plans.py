@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from partline.operators import pricing, search
+from partline.operators import catalog, pricing, search
 from partline.plans import catalog_jobs, price_jobs, search_jobs
 
 
@@ -21,7 +21,7 @@ def plan_text(df) -> str:
 
 
 def test_house_build_pushes_filters_and_broadcasts_makers(spark, small_root):
-    df = catalog_jobs.house_catalog_build(spark, small_root)
+    df = catalog.house_catalog(*catalog_jobs._catalog_inputs(spark, small_root), catalog_jobs.BUILD_TIME)
     text = plan_text(df)
     assert "PushedFilters: [IsNotNull(status), IsNotNull(pro_sup_sno), In(bus_type, [101,102,103])" in text
     assert "BroadcastHashJoin" in text
@@ -30,7 +30,8 @@ def test_house_build_pushes_filters_and_broadcasts_makers(spark, small_root):
 
 
 def test_incremental_build_pushes_time_cut(spark, small_root):
-    text = plan_text(catalog_jobs.house_incremental_build(spark, small_root))
+    text = plan_text(catalog.house_increment(
+        *catalog_jobs._catalog_inputs(spark, small_root), catalog_jobs.BUILD_TIME))
     assert "GreaterThanOrEqual(last_update_time,1719756000)" in text
 
 
