@@ -8,8 +8,6 @@ that repeated runs give identical documents.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +58,8 @@ def house_incremental_build(spark: SparkSession, root: str) -> DataFrame:
     offers, makers, skus, products = _catalog_inputs(spark, root)
     batch = sinks.materialize(spark, catalog.house_increment(offers, makers, skus, products, BUILD_TIME), "house_batch")
     base = published_root(spark)
-    docs = sinks.upserted(spark, batch, base, catalog.HOUSE_TARGET, "doc_id")
+    live = sinks.live_versions(spark, base, [catalog.HOUSE_TARGET])
+    docs = sinks.upserted(batch, list(live.values()), ["doc_id"])
     sinks.publish_version(spark, docs, base, catalog.HOUSE_TARGET)
     return batch
 
@@ -71,9 +70,9 @@ def supplier_incremental_build(spark: SparkSession, root: str) -> DataFrame:
     offers, makers, skus, _ = _catalog_inputs(spark, root)
     batch = sinks.materialize(spark, catalog.supplier_increment(offers, makers, skus, BUILD_TIME), "supplier_batch")
     base = published_root(spark)
-    parts = [sinks.upserted(spark, batch.where(F.col("target") == name).drop("target"), base, name, "doc_id")
-             .withColumn("target", F.lit(name)) for name in catalog.supplier_target_names()]
-    sinks.publish_targets(spark, reduce(DataFrame.unionByName, parts), base, "suppliers")
+    live = sinks.live_versions(spark, base, catalog.supplier_target_names())
+    docs = sinks.upserted(batch, [d.withColumn("target", F.lit(name)) for name, d in live.items()], ["target", "doc_id"])
+    sinks.publish_targets(spark, docs, base, "suppliers")
     return batch
 
 

@@ -4,6 +4,7 @@ versioned publication."""
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -124,14 +125,24 @@ def current_version(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(latest[0]["path"])
 
 
-def upserted(spark: SparkSession, batch: DataFrame, base: str, name: str, key: str) -> DataFrame:
-    """The published documents of ``name`` with those of ``batch`` in place of
-    the ones that share their ``key``.  With nothing published it is the batch."""
-    try:
-        live = current_version(spark, base, name)
-    except LookupError:
+def upserted(batch: DataFrame, live: list[DataFrame], keys: list[str]) -> DataFrame:
+    """The ``live`` documents with those of ``batch`` in place of the ones that
+    share their ``keys``.  With none live it is the batch."""
+    if not live:
         return batch
-    return live.join(batch.select(key).distinct(), key, "left_anti").select(batch.columns).unionByName(batch)
+    kept = reduce(DataFrame.unionByName, live).join(batch.select(keys).distinct(), keys, "left_anti")
+    return kept.select(batch.columns).unionByName(batch)
+
+
+def live_versions(spark: SparkSession, base: str, names: list[str]) -> dict[str, DataFrame]:
+    """The newest version of each of ``names`` that is published."""
+    found = {}
+    for name in names:
+        try:
+            found[name] = current_version(spark, base, name)
+        except LookupError:
+            continue
+    return found
 
 
 def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:

@@ -35,9 +35,9 @@ def test_every_supplier_target_is_published(spark, small_root):
 def test_upsert_replaces_by_key(spark, scratch_dir):
     old = spark.createDataFrame([("1", 1), ("2", 2)], "doc_id string, v int")
     new = spark.createDataFrame([("2", 3), ("3", 4)], "doc_id string, v int")
-    assert sinks.upserted(spark, old, scratch_dir, "docs", "doc_id").count() == 2
+    assert sinks.upserted(old, list(sinks.live_versions(spark, scratch_dir, ["docs"]).values()), ["doc_id"]).count() == 2
     sinks.publish_version(spark, old, scratch_dir, "docs")
-    got = sinks.upserted(spark, new, scratch_dir, "docs", "doc_id")
+    got = sinks.upserted(new, list(sinks.live_versions(spark, scratch_dir, ["docs", "none"]).values()), ["doc_id"])
     assert {tuple(r) for r in got.collect()} == {("1", 1), ("2", 3), ("3", 4)}
 
 
