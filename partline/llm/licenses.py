@@ -16,7 +16,8 @@ PHRASES = {b"mit license": "mit", b"apache license": "apache", b"general public
 # the name as a pattern over lower-case words (letters and digits) with single
 # spaces.  Keywords are tested before any pattern runs.
 LICENSES = [
-    ("agpl-3.0", "affero", r"(?:gnu )?affero general public license(?: version| v)? ?3(?: 0)?|agpl ?v?3(?: 0)?"),
+    ("agpl-3.0", "affero", r"(?:gnu )?affero general public license(?: version| v)? ?3(?: 0)?"),
+    ("agpl-3.0", "agpl", r"(?:gnu )?agpl ?v?3(?: 0)?"),
     ("agpl", "affero", r"(?:gnu )?affero general public license"),
     ("lgpl-3.0", "lesser", r"(?:gnu )?lesser general public license(?: version| v)? ?3(?: 0)?"),
     ("lgpl-2.1", "lesser", r"(?:gnu )?lesser general public license(?: version| v)? ?2 1"),
@@ -32,7 +33,9 @@ LICENSES = [
     ("apache-1.1", "apache", r"apache(?: software)? license(?: version| v)? ?1 1"),
     ("apache", "apache", r"apache(?: software)? license"),
     ("mit-0", "attribution", r"mit no attribution(?: license)?"),
-    ("mit", "mit", r"(?:mit|expat|x11)(?: license)?"),
+    ("mit", "mit", r"mit(?: license)?"),
+    ("mit", "expat", r"expat(?: license)?"),
+    ("mit", "x11", r"x11(?: license)?"),
     ("bsd-2-clause", "bsd", r"(?:simplified|freebsd|2 clause|two clause) bsd(?: license)?|bsd 2 clause(?: license)?"),
     ("bsd-3-clause", "bsd", r"(?:new|modified|revised|3 clause|three clause) bsd(?: license)?|bsd 3 clause(?: license)?"),
     ("bsd-4-clause", "bsd", r"(?:original|4 clause|four clause) bsd(?: license)?|bsd 4 clause(?: license)?"),
@@ -49,7 +52,8 @@ LICENSES = [
     ("bsl-1.0", "boost", r"boost software license"),
     ("artistic-2.0", "artistic", r"artistic license(?: version| v)? ?2(?: 0)?"),
     ("artistic-1.0", "artistic", r"artistic license"),
-    ("psf-2.0", "python", r"(?:python software foundation|psf|python) license"),
+    ("psf-2.0", "python", r"python(?: software foundation)? license"),
+    ("psf-2.0", "psf", r"psf license"),
     ("ofl-1.1", "open font", r"(?:sil )?open font license"),
     ("wtfpl", "public license", r"do what the fuck you want to public license"),
     ("odbl-1.0", "open database", r"open database license"),

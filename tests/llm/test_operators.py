@@ -15,7 +15,7 @@ from partline.llm import secrets
 from partline.llm.bpe import SPLIT, Encoder, Vocabulary, decode_ids, encode_texts
 from partline.llm.decontamination import find_leaks, without_leaks
 from partline.llm.grades import fit_grades, grade_documents
-from partline.llm.licenses import scan_licenses
+from partline.llm.licenses import LICENSES, scan_licenses
 from partline.llm.line_dedup import dedup_lines
 from partline.llm.links import components
 from partline.llm.near_duplicates import near_duplicates, one_of_each
@@ -185,6 +185,39 @@ def test_licenses(spark, docs):
     assert scan_licenses(docs).count() == docs.count()
 
 
+def spellings(pattern) -> set[str]:
+    """All texts that a parsed pattern of words, options and digits matches (any digit: 7)."""
+    made = {""}
+    for kind, value in pattern:
+        match str(kind):
+            case "LITERAL":
+                ends = {chr(value)}
+            case "SUBPATTERN":
+                ends = spellings(value[3])
+            case "BRANCH":
+                ends = set().union(*map(spellings, value[1]))
+            case "MAX_REPEAT":
+                assert value[:2] == (0, 1)
+                ends = {""} | spellings(value[2])
+            case "IN":
+                ends = {"7" if str(k) == "CATEGORY" else chr(v) for k, v in value}
+        made = {a + b for a in made for b in ends}
+    return made
+
+
+def test_every_license_name_holds_its_keyword():
+    for label, keyword, name in LICENSES:
+        assert all(keyword in text for text in spellings(re._parser.parse(name))), (label, keyword)
+
+
+def test_short_license_names(spark):
+    # Made-up notices.
+    rows = [(1, "licensed under the AGPL v3"), (2, "SPDX-License-Identifier: AGPL-3.0"), (3, "released under the Expat License"),
+            (4, "distributed under the X11 license"), (5, "available under the PSF license")]
+    got = {r.doc_id: (r.labels, r.score) for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: ("agpl-3.0", 0.95), 2: ("agpl-3.0", 1.0), 3: ("mit", 0.95), 4: ("mit", 0.95), 5: ("psf-2.0", 0.95)}
+
+
 def test_secrets(spark, docs):
     # Made-up credentials.
     text = "é api_key: 'abc123' token=ab PASSWORD = hunter22 AKIA" + "Q" * 16 + " " + "0a" * 12 + " ghp_" + "a1" * 18
