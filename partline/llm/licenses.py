@@ -3,116 +3,114 @@
 from __future__ import annotations
 
 import re
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from partline.llm.license_rules import NAMES, SENTENCES, SHORT_NAMES, SPDX_IDS
 from partline.llm.text import map_texts
 
 # Phrases that count wherever they stand, and their labels.
 PHRASES = {b"mit license": "mit", b"apache license": "apache", b"general public license": "gpl"}
 
-# Licences, narrowest first: label, keyword that every rule of it needs, and
-# the name as a pattern over lower-case words (letters and digits) with single
-# spaces.  Keywords are tested before any pattern runs.
-LICENSES = [
-    ("agpl-3.0", "affero", r"(?:gnu )?affero general public license(?: version| v)? ?3(?: 0)?"),
-    ("agpl-3.0", "agpl", r"(?:gnu )?agpl ?v?3(?: 0)?"),
-    ("agpl", "affero", r"(?:gnu )?affero general public license"),
-    ("lgpl-3.0", "lesser", r"(?:gnu )?lesser general public license(?: version| v)? ?3(?: 0)?"),
-    ("lgpl-2.1", "lesser", r"(?:gnu )?lesser general public license(?: version| v)? ?2 1"),
-    ("lgpl", "lesser", r"(?:gnu )?lesser general public license"),
-    ("lgpl-2.0", "library general", r"(?:gnu )?library general public license"),
-    ("lgpl", "lgpl", r"(?:gnu )?lgpl(?: ?v?[23](?: [01])?)?"),
-    ("gpl-3.0", "general public", r"(?:gnu )?general public license(?: version| v)? ?3(?: 0)?"),
-    ("gpl-2.0", "general public", r"(?:gnu )?general public license(?: version| v)? ?2(?: 0)?"),
-    ("gpl-3.0", "gpl", r"(?:gnu )?gpl ?v?3(?: 0)?"),
-    ("gpl-2.0", "gpl", r"(?:gnu )?gpl ?v?2(?: 0)?"),
-    ("gpl", "general public", r"(?:gnu )?general public license"),
-    ("apache-2.0", "apache", r"apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?"),
-    ("apache-1.1", "apache", r"apache(?: software)? license(?: version| v)? ?1 1"),
-    ("apache", "apache", r"apache(?: software)? license"),
-    ("mit-0", "attribution", r"mit no attribution(?: license)?"),
-    ("mit", "mit", r"mit(?: license)?"),
-    ("mit", "expat", r"expat(?: license)?"),
-    ("mit", "x11", r"x11(?: license)?"),
-    ("bsd-2-clause", "bsd", r"(?:simplified|freebsd|2 clause|two clause) bsd(?: license)?|bsd 2 clause(?: license)?"),
-    ("bsd-3-clause", "bsd", r"(?:new|modified|revised|3 clause|three clause) bsd(?: license)?|bsd 3 clause(?: license)?"),
-    ("bsd-4-clause", "bsd", r"(?:original|4 clause|four clause) bsd(?: license)?|bsd 4 clause(?: license)?"),
-    ("bsd", "bsd", r"bsd(?: style)? license"),
-    ("mpl-2.0", "mozilla", r"mozilla public license(?: version| v)? ?2(?: 0)?"),
-    ("mpl-1.1", "mozilla", r"mozilla public license(?: version| v)? ?1 1"),
-    ("mpl", "mozilla", r"mozilla public license"),
-    ("epl-2.0", "eclipse", r"eclipse public license(?: version| v)? ?2(?: 0)?"),
-    ("epl-1.0", "eclipse", r"eclipse public license"),
-    ("cddl-1.0", "common development", r"common development and distribution license"),
-    ("eupl-1.2", "european union", r"european union public licen[cs]e"),
-    ("isc", "isc", r"isc license"),
-    ("zlib", "zlib", r"zlib(?: libpng)? license"),
-    ("bsl-1.0", "boost", r"boost software license"),
-    ("artistic-2.0", "artistic", r"artistic license(?: version| v)? ?2(?: 0)?"),
-    ("artistic-1.0", "artistic", r"artistic license"),
-    ("psf-2.0", "python", r"python(?: software foundation)? license"),
-    ("psf-2.0", "psf", r"psf license"),
-    ("ofl-1.1", "open font", r"(?:sil )?open font license"),
-    ("wtfpl", "public license", r"do what the fuck you want to public license"),
-    ("odbl-1.0", "open database", r"open database license"),
-    ("unlicense", "unlicense", r"unlicense"),
-    ("cc0-1.0", "cc0", r"(?:creative commons )?cc0(?: 1 0)?"),
-    ("cc-by-nc-nd", "cc by", r"cc by nc nd(?: \d \d)?"),
-    ("cc-by-nc-sa", "cc by", r"cc by nc sa(?: \d \d)?"),
-    ("cc-by-nc", "cc by", r"cc by nc(?: \d \d)?"),
-    ("cc-by-nd", "cc by", r"cc by nd(?: \d \d)?"),
-    ("cc-by-sa", "cc by", r"cc by sa(?: \d \d)?"),
-    ("cc-by", "cc by", r"cc by(?: \d \d)?"),
-    ("cc-by-nc", "creative commons", r"creative commons attribution non ?commercial(?: \d \d)?"),
-    ("cc-by-sa", "creative commons", r"creative commons attribution share ?alike(?: \d \d)?"),
-    ("cc-by", "creative commons", r"creative commons attribution(?: \d \d)?"),
-]
-
-# Ways to state a licence, strongest first: score and the words around the name.
+# Ways to state a licence, strongest first: score and the words before and after the name.
 NOTICES = [
-    (1.0, r"spdx license identifier {}"),
+    (1.0, r"spdx license identifier ", ""),
     (0.95, r"(?:licensed|released|distributed|published|available|redistributed|provided|covered) (?:to you )?(?:under|by) "
-           r"(?:the )?(?:terms of (?:the )?)?(?:an? )?{}"),
-    (0.9, r"(?:subject to|governed by|under) (?:the )?(?:terms (?:and conditions )?of (?:the )?)?{}"),
-    (0.85, r"(?:see|read) (?:the )?{}(?: for (?:more )?details)?"),
-    (0.8, r"license (?:is )?(?:the )?{}"),
-    (0.7, r"(?:this|the) {} (?:applies|permits|grants|requires)"),
+           r"(?:either (?:of )?)?(?:the )?(?:terms of (?:the )?)?(?:an? )?", ""),
+    (0.9, r"(?:subject to|governed by|under) (?:either (?:of )?)?(?:the )?(?:terms (?:and conditions )?of (?:the )?)?", ""),
+    (0.85, r"(?:see|read) (?:the )?", ""),
+    (0.8, r"license (?:is )?(?:the )?", ""),
+    (0.7, r"(?:this|the) ", r" (?:applies|permits|grants|requires) "),
 ]
-# A phrase without a notice around it.
+_NOTICES = [(score, re.compile(f" {before}$".encode()), re.compile(after.encode())) for score, before, after in NOTICES]
+# Bytes before a name that can belong to its notice.
+NOTICE_BYTES = 100
+# Words between two names of one notice, as in "MIT or Apache-2.0".
+_ALSO = re.compile(rb"(?: only| or later| or any later version)?(?: with [a-z0-9 ]{1,40}?(?:exception|note)(?: \d)*)?"
+                   rb" (?:and or|and|or|with) (?:the |an? )?")
+# A name or phrase without a notice around it, and a sentence of a licence's text.
 PLAIN_SCORE = 0.5
+SENTENCE_SCORE = 0.75
+# Words of many rules; a rule is looked up by another of its words if it has one.
+FREQUENT = {"license", "public", "general", "software", "source", "free", "open", "without", "provided", "distribute"}
 
 
 class Rule(NamedTuple):
     priority: int        # smaller wins
     label: str
-    score: float
-    keyword: bytes
+    score: float         # without a notice
+    needs: float         # score of the weakest notice with which it counts
+    keyword: bytes       # a word of everything that the pattern matches
     pattern: re.Pattern[bytes]
 
 
 class Found(NamedTuple):
     start: int
     end: int
-    rule: Rule
+    label: str
+    score: float
+    notice: float        # score of the notice around it, or 0
 
 
-def build_rules() -> list[Rule]:
-    """One rule for each way to state each licence, in order of priority."""
-    forms = [(score, notice.format(f"(?:{name})"), label, keyword)
-             for score, notice in NOTICES for label, keyword, name in LICENSES]
-    return [Rule(i, label, score, keyword.encode(), re.compile(f"(?<= ){form}(?= )".encode()))
-            for i, (score, form, label, keyword) in enumerate(forms)]
+def _rule(priority: int, label: str, phrase: str, score: float, needs: float) -> Rule:
+    words = phrase.split()
+    fixed = [w for w in words if re.fullmatch("[a-z0-9]+", w)]
+    keyword = min(fixed, key=lambda w: (w in FREQUENT, -len(w)))
+    form = "".join(f"(?: (?:{w[1:-1]}))?" if w[0] == "(" else f" (?:{w})" if "|" in w else f" {w}" for w in words)
+    return Rule(priority, label, score, needs, keyword.encode(), re.compile(f"{form}(?= )".encode()))
+
 
+def _id_label(spdx_id: str) -> str:
+    """One label for all versions of a Creative Commons licence, and with or without later versions."""
+    return re.sub(r"-only$|-or-later$|(?<=^cc-by)(-[a-z-]+)?-\d.*", r"\1", spdx_id.lower())
 
-def resolve(found: list[Found]) -> list[Found]:
-    """Detections left when those inside a wider one are suppressed, and of
-    equal ones all but the first by priority."""
+
+def build_rules() -> list[Rule]:
+    """All rules in order of priority."""
+    weakest = NOTICES[-1][0]
+    forms = [(label, phrase, score, needs) for table, score, needs in (
+        (NAMES, PLAIN_SCORE, 0.0), (SHORT_NAMES, 0.0, weakest), (SENTENCES, SENTENCE_SCORE, 0.0))
+        for label, phrases in table.items() for phrase in phrases]
+    forms += [(_id_label(i), re.sub("[^a-z0-9]+", " ", i.lower()), 0.0, weakest if re.search(r"\d", i) else 1.0) for i in SPDX_IDS]
+    return [_rule(i, *form) for i, form in enumerate(forms)]
+
+
+@cache
+def _rules_by_keyword() -> dict[bytes, list[Rule]]:
+    found: dict[bytes, list[Rule]] = {}
+    for rule in build_rules():
+        found.setdefault(rule.keyword, []).append(rule)
+    return found
+
+
+def _notice(line: bytes, start: int, end: int, last: Found | None) -> float:
+    """Score of the notice around a name, or 0; a name joined to the last one shares its notice."""
+    if last and last.notice and _ALSO.fullmatch(line, last.end, start):
+        return last.notice
+    return next((score for score, before, after in _NOTICES
+                 if before.search(line, max(start - NOTICE_BYTES, 0), start) and after.match(line, end)), 0.0)
+
+
+def detect(words: list[bytes]) -> list[Found]:
+    """Licences that the rules find in lower-case words.  Of detections inside
+    a wider one none is kept, and of equal ones the first by priority."""
+    rules = _rules_by_keyword()
+    # Both spellings count, and have the same length.
+    near = {w.replace(b"licenc", b"licens") for w in words if w in rules or w.startswith(b"licenc")} & rules.keys()
+    if not near:
+        return []
+    line = b" " + b" ".join(words).replace(b"licenc", b"licens") + b" "
+    spots = sorted((m.start() + 1, -m.end(), rule.priority, rule) for word in near for rule in rules[word] for m in rule.pattern.finditer(line))
     left: list[Found] = []
-    for one in sorted(found, key=lambda f: (f.start, -f.end, f.rule.priority)):
-        if not left or one.end > left[-1].end:
-            left.append(one)
+    for start, end, _, rule in spots:
+        last = left[-1] if left else None
+        if last and -end <= last.end:
+            continue
+        notice = _notice(line, start, -end, last)
+        if notice >= rule.needs:
+            left.append(Found(start, -end, rule.label, max(notice, rule.score), notice))
     return left
 
 
@@ -132,12 +130,14 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     (from 0) at which one starts; ``base_labels``; ``labels``, which adds those
     that the rules detect; and ``score``, that of the strongest detection.
 
-    Rules run only over texts that hold their keyword.  Of overlapping
-    detections one inside another is dropped, so "GNU Lesser General Public
-    License" adds no ``gpl`` from a rule; phrases always count.  A null or
-    empty text has no words, no labels and score 0.
+    Rules know licences by name, by SPDX identifier and by sentences of their
+    texts.  A name scores by the notice around it and less without one.  Rules
+    run only over texts that hold their keyword.  Of overlapping detections one
+    inside another is dropped, so "GNU Lesser General Public License" adds no
+    ``gpl`` from a rule; phrases always count.  A null or empty text has no
+    words, no labels and score 0.
     """
-    spaced, rules = _words(), build_rules()
+    spaced = _words()
     phrase = re.compile(b"(?<= )(" + b"|".join(PHRASES) + b")(?= )")
 
     def scan(texts: list[str]) -> list[list]:
@@ -146,13 +146,11 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             split = text.encode().translate(spaced).split()
             line = b" " + b" ".join(split) + b" "
             base = [(line.count(b" ", 0, m.start()) - 1, PHRASES[m[1]]) for m in phrase.finditer(line)]
-            found = [Found(m.start(), m.end(), rule) for rule in rules if rule.keyword in line
-                     for m in rule.pattern.finditer(line)]
-            found = resolve(found)
+            found = detect(split)
             labels = {label for _, label in base}
             rows.append((len(split), len(base), base[0][0] if base else None, base[-1][0] if base else None,
-                         ",".join(sorted(labels)), ",".join(sorted(labels | {f.rule.label for f in found})),
-                         max([PLAIN_SCORE * bool(base), *(f.rule.score for f in found)])))
+                         ",".join(sorted(labels)), ",".join(sorted(labels | {f.label for f in found})),
+                         max([PLAIN_SCORE * bool(base), *(f.score for f in found)])))
         return list(map(list, zip(*rows)))
 
     return map_texts(docs, scan, "n_words long, n_base long, first_word long, last_word long, "

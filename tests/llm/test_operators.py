@@ -15,7 +15,7 @@ from partline.llm import secrets
 from partline.llm.bpe import SPLIT, Encoder, Vocabulary, decode_ids, encode_texts
 from partline.llm.decontamination import find_leaks, without_leaks
 from partline.llm.grades import fit_grades, grade_documents
-from partline.llm.licenses import LICENSES, scan_licenses
+from partline.llm.licenses import build_rules, detect, scan_licenses
 from partline.llm.line_dedup import dedup_lines
 from partline.llm.links import components
 from partline.llm.near_duplicates import near_duplicates, one_of_each
@@ -179,7 +179,7 @@ def test_licenses(spark, docs):
             (3, "commit licensee"), (4, "see mit\nlicense; MIT-LICENSE"), (5, None)]
     got = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert (got[1].n_base, got[1].first_word, got[1].last_word, got[1].base_labels) == (2, 2, 8, "gpl,mit")
-    assert got[1].labels == "gpl,mit" and got[2].labels == "apache-2.0" and got[2].score == 1.0
+    assert got[1].labels == "gpl,lgpl-2.1,mit" and got[2].labels == "apache-2.0" and got[2].score == 1.0
     assert (got[3].n_base, got[3].labels, got[3].score, got[3].first_word) == (0, "", 0.0, None)
     assert (got[4].n_words, got[4].n_base, got[5].n_words) == (5, 2, 0)
     assert scan_licenses(docs).count() == docs.count()
@@ -201,13 +201,41 @@ def spellings(pattern) -> set[str]:
                 ends = {""} | spellings(value[2])
             case "IN":
                 ends = {"7" if str(k) == "CATEGORY" else chr(v) for k, v in value}
+            case "ASSERT":
+                ends = {""}
         made = {a + b for a in made for b in ends}
     return made
 
 
-def test_every_license_name_holds_its_keyword():
-    for label, keyword, name in LICENSES:
-        assert all(keyword in text for text in spellings(re._parser.parse(name))), (label, keyword)
+def test_every_license_rule_finds_all_its_spellings():
+    """Each holds the rule's keyword, and is detected in the strongest notice."""
+    rules = build_rules()
+    assert len(rules) > 500
+    for rule in rules:
+        for text in spellings(re._parser.parse(rule.pattern.pattern)):
+            words = text.encode().split()
+            assert rule.keyword in words, (rule, text)
+            found = detect(b"spdx license identifier".split() + words)
+            assert len(found) == 1 and found[0].score == 1.0, (rule, text, found)
+
+
+def test_license_signatures():
+    # Made-up notices.
+    expected = {
+        "SPDX-License-Identifier: MPL-2.0": {"mpl-2.0": 1.0}, "SPDX-License-Identifier: EPL-2.0": {"epl-2.0": 1.0},
+        "SPDX-License-Identifier: ISC": {"isc": 1.0}, "SPDX-License-Identifier: Zlib": {"zlib": 1.0},
+        "SPDX-License-Identifier: OFL-1.1": {"ofl-1.1": 1.0},
+        "SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0) OR Vim": {"gpl-2.0": 1.0, "vim": 1.0},
+        "license: CC-BY-NC-4.0": {"cc-by-nc": 0.8},
+        "Licensed under either of Apache License, Version 2.0 or MIT.": {"apache-2.0": 0.95, "mit": 0.95},
+        "Parts come with the GNU Lesser General Public Licence v2.1.": {"lgpl-2.1": 0.5},
+        "Permission is hereby granted, free of charge, to any person": {"mit": 0.75},
+        "Redistribution and use in source and binary forms, with or without": {"bsd": 0.75},
+        "She studied at MIT, edits with Vim and runs Apache 2.": {},
+    }
+    for text, labels in expected.items():
+        words = re.sub("[^a-z0-9]", " ", text.lower()).encode().split()
+        assert {f.label: f.score for f in detect(words)} == labels, text
 
 
 def test_short_license_names(spark):
