@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from partline.llm.links import store
 
 SHINGLE = 5
-# Fingerprints of similar windows differ in at most this many of 64 bits.  Two
-# windows at similarity 0.8 have four fifths of their shingles in common, so
-# nearly all of their words.
-RADIUS = 15
+# Windows are verified when their fingerprint differs from an item's in at most
+# this many of 64 bits.  Two windows at similarity 0.8 have nearly all of their
+# words in common and mostly differ in fewer than 16 bits, but in up to 26 when
+# one word repeated takes the place of several.  No fixed radius is certain.
+RADIUS = 28
 
 
 def _words(text: Column) -> Column:

@@ -162,6 +162,14 @@ def test_leaks(spark, docs, nothing):
     assert without_leaks(docs, items.limit(0)).count() == docs.count()
 
 
+def test_leaks_with_one_word_repeated_at_the_end(spark):
+    """Every passage at similarity 0.8 is found, also where its word counts differ most."""
+    items = [(i, sentence(1000 + i, 40)) for i in range(100)]
+    texts = [(i, " ".join(text.split()[:36] + ["same"] * 4), "") for i, text in items]
+    found = find_leaks(spark.createDataFrame(texts, SCHEMA), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.similarity) for r in found) == [(i, i, 0.8) for i in range(100)]
+
+
 def test_repetition_counts(docs, nothing):
     for r in repetition_rules(docs).collect():
         found = re.findall(r"[^\x20\x09-\x0D]+", r.text or "")
