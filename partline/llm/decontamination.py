@@ -59,7 +59,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, percent: int = 80, id_col: str
 
     Method.  A window as long as an item can only resemble it if the two share
     a shingle, so windows are laid where a document shares one with an item, in
-    line with it.  Each window's SimHash is looked up among those of all items
+    line with it; at either end of a document they hold only the words that are
+    there.  Each window's SimHash is looked up among those of all items
     of its length, over blocks of bits that miss none within ``RADIUS``; exact
     similarities verify the candidates.  Equal windows are worked on once.
 
@@ -76,13 +77,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, percent: int = 80, id_col: str
     marks = items.select("n_words", F.posexplode("shingles").alias("item_at", "shingle")).distinct()
     runs = (keyed.select("t1", "t2", _words(F.col("text")).alias("words"))
             .select("t1", "t2", F.posexplode(_shingles("words")).alias("at", "shingle")))
+    start = F.col("at") - F.col("item_at")
     windows = store(runs.join(marks, "shingle")
-                    .select("t1", "t2", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("start_word"), "n_words")
+                    .select("t1", "t2", F.greatest(start, F.lit(0)).alias("start_word"), "n_words",
+                            (F.col("n_words") + F.least(start, F.lit(0))).alias("length"))
                     .distinct(), "leaks")
     windows = store(keyed.select("t1", "t2", "text").join(windows, ["t1", "t2"])
                     .select("t1", "t2", "start_word", "n_words",
-                            F.slice(_words(F.col("text")), F.col("start_word") + 1, F.col("n_words")).alias("words"))
-                    .withColumn("window", F.xxhash64("n_words", "words")).distinct(), "leaks")
+                            F.slice(_words(F.col("text")), F.col("start_word") + 1, F.col("length")).alias("words"))
+                    .withColumn("length", F.size("words")).withColumn("window", F.xxhash64("n_words", "words")).distinct(), "leaks")
 
     contents = windows.dropDuplicates(["window"]).select("window", "n_words", "words")
     prints = store(contents.join(_fingerprints(contents, "window"), "window"), "leaks")
@@ -105,8 +108,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, percent: int = 80, id_col: str
             .where(F.col("shared") * 100 >= (F.col("s1") + F.col("s2") - F.col("shared")) * percent)
             .select("window", "item_id", (F.col("shared") / (F.col("s1") + F.col("s2") - F.col("shared"))).alias("similarity")))
     best = (windows.join(same, "window").groupBy("t1", "t2", "item_id")
-            .agg(F.max(F.struct("similarity", (-F.col("start_word")).alias("before"), "n_words")).alias("m"))
-            .select("t1", "t2", "item_id", (-F.col("m.before")).alias("start_word"), "m.n_words", "m.similarity"))
+            .agg(F.max(F.struct("similarity", (-F.col("start_word")).alias("before"), "length")).alias("m"))
+            .select("t1", "t2", "item_id", (-F.col("m.before")).alias("start_word"), F.col("m.length").alias("n_words"), "m.similarity"))
     return keyed.select("doc_id", "t1", "t2").join(best, ["t1", "t2"]).drop("t1", "t2")
 
 

@@ -170,6 +170,14 @@ def test_leaks_with_one_word_repeated_at_the_end(spark):
     assert sorted((r.doc_id, r.item_id, r.similarity) for r in found) == [(i, i, 0.8) for i in range(100)]
 
 
+def test_leaks_cut_by_either_end_of_a_document(spark):
+    item = sentence(75, 30)
+    words = item.split()
+    texts = [(1, " ".join(words[3:]) + " " + sentence(76), ""), (2, sentence(76) + " " + " ".join(words[:-3]), "")]
+    found = find_leaks(spark.createDataFrame(texts, SCHEMA), spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.start_word, r.n_words, r.similarity) for r in found) == [(1, 0, 27, 23 / 26), (2, 60, 27, 23 / 26)]
+
+
 def test_repetition_counts(docs, nothing):
     for r in repetition_rules(docs).collect():
         found = re.findall(r"[^\x20\x09-\x0D]+", r.text or "")
