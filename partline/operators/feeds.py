@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import base64
 import csv
+import gzip
 import io
+import sys
 import zipfile
+import zlib
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -115,6 +119,64 @@ def _unzip_lines(batches, member: str | None, header: bool):
         yield pd.DataFrame({"path": paths, "line": lines})
 
 
+def _archive_text(name: str, content: str) -> str:
+    """The CSV text of an archive; ``ValueError`` says why there is none."""
+    try:
+        data = base64.b64decode(content)
+        if name.endswith(".csv.gz"):
+            return gzip.decompress(data).decode("utf-8-sig", errors="replace")
+        if name.endswith(".zip"):
+            with zipfile.ZipFile(io.BytesIO(data)) as zf:
+                members = [m for m in zf.namelist() if m.endswith(".csv")]
+                if len(members) != 1:
+                    raise ValueError("not one CSV file in the archive")
+                if zf.testzip() is not None:
+                    raise ValueError("archive does not unpack completely")
+                return zf.read(members[0]).decode("utf-8-sig", errors="replace")
+    except (OSError, EOFError, zlib.error, zipfile.BadZipFile, base64.binascii.Error, NotImplementedError, RuntimeError) as err:
+        raise ValueError("archive does not unpack completely") from err
+    raise ValueError("not a feed archive by its name")
+
+
+def _archive_rows(batches):
+    import pandas as pd
+    csv.field_size_limit(sys.maxsize)
+    columns = ["part_no", "stock", "price"]
+    for pdf in batches:
+        for archive, supplier, name, content in zip(pdf["archive_id"], pdf["supplier_code"], pdf["name"], pdf["content"]):
+            rows = [(0, None, None, None, None)]
+            try:
+                records = csv.reader(io.StringIO(_archive_text(name, content), newline=""))
+                header = [field.strip() for field in next(records, [])]
+                at = [header.index(c) if c in header else sys.maxsize for c in columns]
+                for number, record in enumerate(records, 1):
+                    part, stock, price = (record[i].strip() if i < len(record) else None for i in at)
+                    rows.append((number, part, stock, price, None if part else "no part number"))
+            except (ValueError, csv.Error) as err:
+                rows = [(0, None, None, None, str(err))]
+            out = pd.DataFrame(rows, columns=["record_no", *columns, "reason"], dtype=object)
+            out.insert(0, "supplier_code", supplier)
+            out.insert(0, "archive_id", archive)
+            yield out
+
+
+def archive_records(archives: DataFrame) -> DataFrame:
+    """Typed records of feed archives, whose ``content`` is a file in base64.
+
+    Each archive gives a row with ``record_no`` 0, and one for each record of
+    its CSV file after the header.  ``reason`` says why an archive or a record
+    is rejected; a rejected archive has no records.  Stock and price are null
+    where they are missing or not plain numbers.
+    """
+    ship_with_tasks()
+    rows = archives.select("archive_id", "supplier_code", "name", "content").mapInPandas(
+        _archive_rows, "archive_id bigint, supplier_code string, record_no bigint, part_no string, stock string, "
+                       "price string, reason string")
+    return rows.withColumns({
+        "stock": F.when(F.col("stock").rlike(r"\A[0-9]+\z"), F.col("stock").try_cast("bigint")),
+        "price": F.when(F.col("price").rlike(r"\A[0-9]+(\.[0-9]+)?\z"), F.col("price").try_cast("decimal(15,6)"))})
+
+
 def read_feed_archives(spark: SparkSession, folder: str, schema: str,
                        member: str | None = None, header: bool = True,
                        timestamp_format: str | None = None) -> DataFrame:
