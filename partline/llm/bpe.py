@@ -1,28 +1,25 @@
-"""Byte-level BPE by dynamic programming over prefixes.
-
-For every prefix of a piece of text exactly one token can end its encoding.
-Storing that token per prefix gives the encoding of the whole piece by walking
-back, lets a piece grow without encoding its start again, and takes time linear
-in the piece's length.
-"""
+"""Byte-level BPE encoding and decoding over a table of prefixes."""
 
 from __future__ import annotations
 
 import base64
 import struct
 
-import ahocorasick
+import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partline.llm.text import map_texts
+from partline.llm.prefix_table import PrefixTable
+from partline.llm.text import joined, map_column, map_texts, once_per_worker
 
 # Pieces are encoded on their own: contractions, letters, digits and signs, each
 # with the space before them, and white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Encoded runs of text that a task remembers.
-REMEMBERED = 500_000
+# Characters of text whose encoding a Python worker remembers, and the longest
+# run that it remembers.
+REMEMBERED, LONGEST = 12_000_000, 100
 
 
 class Vocabulary:
@@ -31,107 +28,43 @@ class Vocabulary:
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             pairs = [line.split() for line in lines if line.strip()]
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.lengths = {rank: len(token) for rank, token in self.tokens.items()}
-        self.halves = {rank: self._halves(token) for token, rank in self.ranks.items() if len(token) > 1}
-
-    def _halves(self, token: bytes) -> tuple[int, int]:
-        """The two tokens whose merge makes ``token``."""
-        parts = [token[i:i + 1] for i in range(len(token))]
-        while len(parts) > 2:
-            found = [(self.ranks.get(a + b, len(self.ranks) + 1), i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
-            rank, at = min(found)
-            if rank > len(self.ranks):
-                raise ValueError(f"merging by rank never gives the token {token!r}")
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return self.ranks[parts[0]], self.ranks[parts[1]]
+        self.tokens = {int(rank): base64.b64decode(token) for token, rank in pairs}
 
 
 class Encoder:
     """Encodes pieces and texts with a vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
+        tokens = {rank: token.decode("latin-1") for rank, token in vocabulary.tokens.items()}
+        self.table = PrefixTable(tokens, {rank: rank for rank in tokens})
         self.pieces = regex.compile(SPLIT)
         self.loose = regex.compile(r" (?:\s|$)|\0")
+        self._forget()
+
+    def _forget(self) -> None:
         self.known: dict[str, bytes] = {}
         self.runs: dict[str, bytes] = {}
-        found = ahocorasick.Automaton()
-        for token, rank in vocabulary.ranks.items():
-            found.add_word(token.decode("latin-1"), (rank, len(token)))
-        found.make_automaton()
-        self.matches = found.iter
-        self.pairs: dict[int, bool] = {}
-
-    def _stand(self, left: int, right: int) -> bool:
-        """Whether two tokens stay apart when their joined bytes are encoded.
-
-        Undoes merges from the latest to the earliest and looks whether the
-        tokens that met at the border would have merged before.  Of equal
-        merges the leftmost comes first.
-        """
-        tokens, ranks, halves = self.vocabulary.tokens, self.vocabulary.ranks, self.vocabulary.halves
-        before = len(ranks) + 1
-        while True:
-            if ranks.get(tokens[left] + tokens[right], before) < before:
-                return False
-            if left in halves and (left > right or right not in halves):
-                before, left = left, halves[left][1]
-            elif right in halves:
-                before, right = right + 1, halves[right][0]
-            else:
-                return True
-
-    def last_tokens(self, piece: bytes, known: list[int] | None = None) -> list[int]:
-        """The last token of the encoding of every prefix of ``piece``.
-
-        ``known`` holds the tokens of a prefix done before: those of the whole
-        piece before an append, or those up to an edit.
-        """
-        pairs, last = self.pairs, list(known or [])
-        done = len(last)
-        # All tokens that end at each byte; only one of them goes with the token before it.
-        for at, (token, length) in self.matches(piece.decode("latin-1")):
-            if at < done:
-                continue
-            if at >= length:
-                pair = last[at - length] << 32 | token
-                fits = pairs.get(pair)
-                if fits is None:
-                    fits = pairs[pair] = self._stand(last[at - length], token)
-                if not fits:
-                    continue
-            last.append(token)
-            done += 1
-        return last
-
-    def walk_back(self, last: list[int]) -> list[int]:
-        """Token ids of the piece whose ``last_tokens`` are given."""
-        lengths, ids, end = self.vocabulary.lengths, [], len(last)
-        while end:
-            ids.append(last[end - 1])
-            end -= lengths[ids[-1]]
-        return ids[::-1]
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces in sorted order, so that each goes on from the
-        prefix it shares with the one before."""
-        known, ranks = self.known, self.vocabulary.ranks
-        before, last = b"", []
-        for piece in sorted(pieces.difference(known)):
-            data = piece.encode()
-            if data in ranks:
-                known[piece] = ranks[data].to_bytes(4, "little")
-                continue
-            shared = 0
-            for a, b in zip(before, data):
-                if a != b:
-                    break
-                shared += 1
-            before, last = data, self.last_tokens(data, last[:shared])
-            ids = self.walk_back(last)
-            known[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        self.table.pairs.clear()
+        self.remembered = 0
+
+    def _learn(self, pieces: set[str], known: dict[str, bytes]) -> None:
+        """Add the encodings of new pieces to ``known``."""
+        data = {piece.encode().decode("latin-1"): piece for piece in pieces}
+        for text, ids in self.table.encode_each(data):
+            known[data[text]] = struct.pack(f"<{len(ids)}I", *ids)
+
+    def _whole(self, text: str) -> bytes:
+        """Encoding of a text cut into pieces at once; only short pieces are kept."""
+        pieces = self.pieces.findall(text)
+        new = set(pieces).difference(self.known)
+        long = {piece for piece in new if len(piece) > LONGEST}
+        self._learn(new - long, self.known)
+        self.remembered += sum(map(len, new - long))
+        if not long:
+            return b"".join(map(self.known.__getitem__, pieces))
+        once: dict[str, bytes] = {}
+        self._learn(long, once)
+        return b"".join(once[piece] if piece in once else self.known[piece] for piece in pieces)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of texts as little-endian unsigned 32-bit integers.
@@ -140,47 +73,44 @@ class Encoder:
         what stands between two such spaces is split into pieces only once.  A
         text with other white space after a space is cut as a whole.
         """
-        if len(self.runs) > REMEMBERED:
-            self.known.clear()
-            self.runs.clear()
-            self.pairs.clear()
-        cut = [[text] if self.loose.search(text) else text.replace(" ", "\0 ").split("\0") for text in texts]
-        split = {run: self.pieces.findall(run) for run in set().union(*cut).difference(self.runs)}
-        self._learn(set().union(*split.values()))
-        get = self.known.__getitem__
-        for run, pieces in split.items():
-            self.runs[run] = b"".join(map(get, pieces))
-        get = self.runs.__getitem__
-        return [b"".join(map(get, run)) for run in cut]
+        made = []
+        for text in texts:
+            if self.remembered > REMEMBERED:
+                self._forget()
+            if self.loose.search(text):
+                made.append(self._whole(text))
+                continue
+            cut = text.replace(" ", "\0 ").split("\0")
+            new = set(cut).difference(self.runs)
+            long = {run: self._whole(run) for run in new if len(run) > LONGEST}
+            split = {run: self.pieces.findall(run) for run in new if len(run) <= LONGEST}
+            self._learn(set().union(*split.values()).difference(self.known), self.known)
+            get = self.known.__getitem__
+            for run, pieces in split.items():
+                self.runs[run] = b"".join(map(get, pieces))
+                self.remembered += 2 * len(run)
+            get = self.runs.__getitem__
+            made.append(b"".join([long[run] if run in long else get(run) for run in cut] if long else map(get, cut)))
+        return made
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every whole text: the id and a binary ``token_ids`` of
     little-endian unsigned 32-bit integers.  A null or empty text has none.
     Strings that look like special tokens are ordinary text."""
-    # A broadcast value lives as long as its Python worker, so what the encoder
-    # has learnt in one task serves the next.
-    shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
-
-    def encode(texts: list[str]) -> list[list]:
-        memory = shared.value
-        if "encoder" not in memory:
-            words = Vocabulary.__new__(Vocabulary)
-            vars(words).update(memory)
-            memory["encoder"] = Encoder(words)
-        return [memory["encoder"].encode(texts)]
-
-    return map_texts(docs, encode, "token_ids binary", id_col, text_col)
+    encoder = once_per_worker(docs.sparkSession, Encoder, vocabulary)
+    return map_texts(docs, lambda texts: [encoder().encode(texts)], "token_ids binary", id_col, text_col)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", ids_col: str = "token_ids") -> DataFrame:
     """The id, ``token_ids`` and the bytes they stand for, ``decoded``.  Ids
     unknown to the vocabulary fail the job; null counts as no ids."""
-    tokens = vocabulary.tokens
+    tokens = [vocabulary.tokens.get(i) for i in range(max(vocabulary.tokens, default=-1) + 1)]
 
-    def decode(column: list[bytes]) -> list[list]:
-        return [column, [b"".join(map(tokens.__getitem__, memoryview(ids).cast("I"))) for ids in column]]
+    def decode(column: pa.Array) -> list[pa.Array]:
+        column = column.fill_null(b"")
+        ids = column.to_pylist()
+        first = np.concatenate(([0], np.cumsum([len(i) // 4 for i in ids], dtype=np.int64)))
+        return [column, joined(pa.array(tokens, pa.large_binary()), np.frombuffer(b"".join(ids), "<u4"), first)]
 
-    none = F.coalesce(F.col(ids_col), F.lit(b""))
-    return map_texts(encoded.select(F.col(id_col), none.alias("ids")), decode,
-                     "token_ids binary, decoded binary", id_col, "ids")
+    return map_column(encoded, decode, "token_ids binary, decoded binary", id_col, ids_col)

@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partline.llm import secrets
+from partline.llm.alignment import ByteTokens, PieceTokens, align_texts, count_links
 from partline.llm.bpe import Vocabulary, decode_ids, encode_texts
 from partline.llm.decontamination import find_leaks
 from partline.llm.grades import fit_grades, grade_documents
+from partline.llm.hard_negatives import mine_hard_negatives
 from partline.llm.licenses import scan_licenses
 from partline.llm.line_dedup import dedup_lines
+from partline.llm.links import store
 from partline.llm.near_duplicates import near_duplicates
+from partline.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from partline.llm.repetition import repetition_rules
 from partline.llm.sharding import balanced_shards
 from partline.llm.url_filter import filter_urls, fit_url_model, labelled_urls
@@ -28,6 +32,11 @@ def vocabulary(folder: str | None = None) -> Vocabulary:
     return Vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
+def piece_model_path(folder: str | None = None) -> str:
+    """The 32k piece model in ``folder``, by default ``$TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return near_duplicates(_read(spark, root, "documents"), shingle_words=2)
@@ -97,3 +106,28 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """All documents in 16 contiguous shards of nearly equal bytes."""
     return balanced_shards(_read(spark, root, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of the byte-level and the piece vocabulary meet in every
+    document, and how usual its linked ids are in all documents."""
+    aligned = align_texts(_read(spark, root, "documents"), ByteTokens(vocabulary()), PieceTokens(piece_model_path()))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return count_links(store(aligned.withColumn("groups_sha256", digest).drop("groups"), "alignment"))
+
+
+def piece_encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digests of every document's pieces, and of their decoding."""
+    model = PieceModel(piece_model_path())
+    decoded = decode_pieces(encode_pieces(_read(spark, root, "documents"), model), model)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                          F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Vectors of other labels that score nearly as high as the positives of
+    every hundredth vector.  The label of every seventh is changed first, so
+    that similar vectors with another label exist."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(_read(spark, root, "embeddings").withColumn("label", label), F.col("vec_id") % 100 == 0)

@@ -145,7 +145,10 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         for text in texts:
             split = text.encode().translate(spaced).split()
             line = b" " + b" ".join(split) + b" "
-            base = [(line.count(b" ", 0, m.start()) - 1, PHRASES[m[1]]) for m in phrase.finditer(line)]
+            base, word, at = [], -1, 0
+            for m in phrase.finditer(line):
+                word, at = word + line.count(b" ", at, m.start()), m.start()
+                base.append((word, PHRASES[m[1]]))
             found = detect(split)
             labels = {label for _, label in base}
             rows.append((len(split), len(base), base[0][0] if base else None, base[-1][0] if base else None,

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partline.llm.links import store
@@ -162,13 +162,26 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     gone = (lines.select("row_key", "line", "line_set").join(first, "line_set")
             .where("gone or row_key <> first_row or line <> first_line")
             .groupBy("row_key").agg(F.collect_set("line").alias("_gone")).withColumnRenamed("row_key", "_row_key"))
-    kept = F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("_gone", i))
+    kept = _lines_between(F.split(text_col, "\n"), F.array_sort("_gone"))
     return (keyed.join(gone, "_row_key", "left")
             .withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
             .withColumn("lines_removed", F.coalesce(F.size("_gone"), F.lit(0)))
             .drop("_row_key", "_gone"))
 
 
+def _lines_between(lines: Column, gone: Column) -> Column:
+    """``lines`` but for the numbers in ``gone``, which ascends: the slices
+    between neighbours, so the work grows with the lines alone."""
+    def slices_of(text: Column) -> Column:
+        ends = F.concat(text["gone"], F.array(F.size(text["lines"])))
+        after = F.concat(F.array(F.lit(0)), F.transform(text["gone"], lambda i: i + 1))
+        return F.flatten(F.transform(F.arrays_zip(after.alias("a"), ends.alias("b")),
+                                     lambda r: F.slice(text["lines"], r["a"] + 1, r["b"] - r["a"])))
+
+    # A single element holds both lists, so the text is split once and not for every slice.
+    return F.transform(F.array(F.struct(lines.alias("lines"), gone.alias("gone"))), slices_of)[0]
+
+
 def _without_match(members: DataFrame, matched: DataFrame) -> DataFrame:
     """``members``, those without a match marked ``outside``."""
     found = matched.select(F.col("a").alias("node"), F.lit(False).alias("without"))

@@ -8,14 +8,26 @@ from pyspark.sql import functions as F
 from partline.session import fresh_dir
 
 
+# Shuffle files go when the query that wrote them ends, not when the driver
+# happens to collect garbage.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def store(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to the shared folder of the session and read back.
 
     Cuts the lineage and outlives lost executors.  Column order and types stay.
+    The disk that its shuffles took is free afterwards.
     """
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -8,22 +8,27 @@ agree.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from partline.session import ship_with_tasks
 
+T = TypeVar("T")
+
 # Bytes worked on at once.  A longer text forms a slice of its own.
 SLICE_BYTES = 1 << 20
-# Texts held as Python strings at once.
-TEXTS_AT_ONCE = 2000
+# Texts held as Python strings at once, and their bytes.
+TEXTS_AT_ONCE, BYTES_AT_ONCE = 2000, 4 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -149,21 +154,65 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(sums[at]), first
 
 
-def map_texts(docs: DataFrame, columns: Callable[[list[str]], list[list]], schema: str,
-              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id of every row of ``docs`` beside what ``columns`` makes of its
-    whole text (null: empty).  ``schema`` declares the made columns."""
+def once_per_worker(spark: SparkSession, build: Callable[..., T], *parts: object) -> Callable[[], T]:
+    """A function for use in tasks that returns ``build(*parts)``, made once in
+    each Python worker: what it learns in one task serves the next."""
+    ship_with_tasks()
+    shared = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps((build, parts))})
+
+    def get() -> T:
+        memory = shared.value
+        if "made" not in memory:
+            make, given = pickle.loads(memory.pop("recipe"))
+            memory["made"] = make(*given)
+        return memory["made"]
+
+    return get
+
+
+def joined(pieces: pa.Array, chosen: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Binary values, each made of consecutive ``chosen`` members of ``pieces``:
+    value ``k`` takes those from ``first[k]`` up to ``first[k + 1]``.  Fails for
+    a null or absent member."""
+    parts = pieces.take(pa.array(chosen.astype(np.int64)))
+    if parts.null_count:
+        raise ValueError("an id stands for nothing in the vocabulary")
+    _, ends, data = parts.buffers()
+    ends = np.frombuffer(ends, np.int64)[:len(chosen) + 1] if len(chosen) else np.zeros(1, np.int64)
+    return pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, pa.py_buffer(ends[first].astype(np.int32)), data or pa.py_buffer(b"")])
+
+
+def map_column(rows: DataFrame, columns: Callable[[pa.Array], list], schema: str, id_col: str, col: str) -> DataFrame:
+    """The id of every row beside what ``columns`` makes of another column, as
+    Arrow arrays or lists.  ``schema`` declares the made columns.  Values are
+    handed over in groups of bounded size; a larger value forms its own."""
     ship_with_tasks()
-    source = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    source = rows.select(F.col(id_col).alias("doc_id"), F.col(col).alias("value"))
     declared = f"doc_id {source.schema['doc_id'].dataType.simpleString()}, {schema}"
     types = to_arrow_schema(StructType.fromDDL(declared))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(0, len(batch), TEXTS_AT_ONCE):
+            row = 0
+            while row < len(batch):
                 few = batch.slice(row, TEXTS_AT_ONCE)
-                made = columns(few.column(1).to_pylist())
-                yield pa.RecordBatch.from_arrays(
-                    [few.column(0), *(pa.array(c, t.type) for c, t in zip(made, list(types)[1:]))], schema=types)
+                sizes = np.cumsum(pc.fill_null(_size(few.column(1)), 0).to_numpy(zero_copy_only=False))
+                few = few.slice(0, max(1, int(np.searchsorted(sizes, BYTES_AT_ONCE, side="right"))))
+                made = [c if isinstance(c, pa.Array) else pa.array(c, t.type)
+                        for c, t in zip(columns(few.column(1)), list(types)[1:])]
+                yield pa.RecordBatch.from_arrays([few.column(0), *made], schema=types)
+                row += len(few)
 
     return source.mapInArrow(run, declared)
+
+
+def _size(values: pa.Array) -> pa.Array:
+    """Bytes of texts and binary values, members of lists."""
+    return pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+
+
+def map_texts(docs: DataFrame, columns: Callable[[list[str]], list[list]], schema: str,
+              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The id of every row of ``docs`` beside what ``columns`` makes of its
+    whole text (null: empty).  ``schema`` declares the made columns."""
+    return map_column(docs, lambda texts: columns(texts.fill_null("").to_pylist()), schema, id_col, text_col)

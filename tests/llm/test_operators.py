@@ -12,7 +12,7 @@ import pytest
 import tiktoken
 
 from partline.llm import secrets
-from partline.llm.bpe import SPLIT, Encoder, Vocabulary, decode_ids, encode_texts
+from partline.llm.bpe import LONGEST, SPLIT, Encoder, Vocabulary, decode_ids, encode_texts
 from partline.llm.decontamination import find_leaks, without_leaks
 from partline.llm.grades import fit_grades, grade_documents
 from partline.llm.licenses import build_rules, detect, scan_licenses
@@ -130,8 +130,16 @@ def test_line_dedup_keeps_rows_and_nulls(docs):
     assert {r.doc_id: r.text for r in got}[6] is None
 
 
+def test_line_dedup_of_a_text_of_repeated_lines(spark):
+    """The work grows with the lines, not with their square."""
+    text = "\n".join(f"line {i % 150_000}" for i in range(300_000))
+    [got] = dedup_lines(spark.createDataFrame([(1, text, ""), ], SCHEMA)).collect()
+    assert got.lines_removed == 150_000 and got.text == text[:len(got.text)] and got.text.endswith("line 149999")
+
+
 def test_bpe_equals_reference_and_round_trips(docs, nothing, vocabulary):
-    known = tiktoken.Encoding("test", pat_str=SPLIT, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    ranks = {token: rank for rank, token in vocabulary.tokens.items()}
+    known = tiktoken.Encoding("test", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
     got = decode_ids(encode_texts(docs, vocabulary), vocabulary).collect()
     texts = Counter((r.doc_id, r.text or "") for r in docs.collect())
     assert Counter((r.doc_id, bytes(r.decoded).decode()) for r in got) == texts
@@ -142,9 +150,16 @@ def test_bpe_equals_reference_and_round_trips(docs, nothing, vocabulary):
 
 
 def test_bpe_prefix_table_goes_on_from_a_prefix(vocabulary):
+    table = Encoder(vocabulary).table
+    whole = table.last_tokens("antidisestablishmentarianism")
+    assert table.last_tokens("antidisestablishmentarianism", whole[:9]) == whole
+
+
+def test_bpe_remembers_no_long_texts(vocabulary):
     encoder = Encoder(vocabulary)
-    whole = encoder.last_tokens(b"antidisestablishmentarianism")
-    assert encoder.last_tokens(b"antidisestablishmentarianism", whole[:9]) == whole
+    texts = [sentence(i, 5000) + "  " for i in range(5)] + ["x" * 50_000]
+    assert b"".join(vocabulary.tokens[i] for i in memoryview(b"".join(encoder.encode(texts))).cast("I")) == "".join(texts).encode()
+    assert max(map(len, [*encoder.known, *encoder.runs])) <= LONGEST
 
 
 def test_leaks(spark, docs, nothing):
@@ -254,6 +269,11 @@ def test_license_signatures():
         assert {f.label: f.score for f in detect(words)} == labels, text
 
 
+def test_license_phrases_repeated_in_a_long_text(spark):
+    [got] = scan_licenses(spark.createDataFrame([(1, "the mit license applies " * 200_000, "")], SCHEMA)).collect()
+    assert (got.n_words, got.n_base, got.first_word, got.last_word) == (800_000, 200_000, 1, 799_997)
+
+
 def test_short_license_names(spark):
     # Made-up notices.
     rows = [(1, "licensed under the AGPL v3"), (2, "SPDX-License-Identifier: AGPL-3.0"), (3, "released under the Expat License"),
