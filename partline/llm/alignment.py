@@ -27,6 +27,8 @@ from partline.session import ship_with_tasks
 
 # Tokens of the first tokenizer after which a long text is merged as two.
 LANE = 512
+# Bytes of text aligned at once, which takes about 200 times as much memory.
+BLOCK_BYTES = 1 << 20
 
 
 class Tokenizer(Protocol):
@@ -238,7 +240,7 @@ def align_texts(docs: DataFrame, first: Tokenizer, second: Tokenizer, id_col: st
         return [*aligner().align(texts), pa.array(np.full(len(texts), block))]
 
     return map_column(docs, align, "n_a long, n_b long, n_groups long, n_links long, groups string, links binary, "
-                      "pairs array<long>, held array<long>, block long", id_col, text_col)
+                      "pairs array<long>, held array<long>, block long", id_col, text_col, BLOCK_BYTES)
 
 
 def count_links(aligned: DataFrame) -> DataFrame:

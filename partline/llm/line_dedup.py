@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partline.llm.links import store
+from partline.llm.links import Steps, store
 from partline.llm.similar_sets import differences, similar, similar_candidates, unsettled
 from partline.llm.text import Slice, Words, mix, shingles, slices, words
 from partline.session import ship_with_tasks
@@ -117,6 +117,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     ship_with_tasks()
     spark = docs.sparkSession
+    steps = Steps(spark, "lines")
     body = F.coalesce(F.col(text_col), F.lit(""))
     keyed = docs.withColumn("_row_key", F.xxhash64(F.col(id_col), body))
     texts = keyed.select(F.col("_row_key").alias("row_key"), body.alias("text"), F.col(id_col).cast("long").alias("doc_id"))
@@ -126,35 +127,35 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     counts = np.zeros(COUNTERS, np.int64)
     counts[counted["slot"]] = counted["n"]
     shared = spark.sparkContext.broadcast(np.argsort(np.argsort(counts, kind="stable")))
-    lines = store(texts.mapInArrow(
+    lines = steps.store(texts.mapInArrow(
         lambda b: _prefixes(b, shingle_words, percent, shared.value),
-        "row_key long, doc_id long, line int, line_set long, n int, rare array<long>"), "lines")
+        "row_key long, doc_id long, line int, line_set long, n int, rare array<long>"))
 
     # One member for each set.  ``place`` grows with the first line that has it.
-    members = store(
+    members = steps.store(
         lines.groupBy("line_set").agg(F.min(F.struct("doc_id", "row_key", "line", "n", "rare")).alias("m"))
         .select("line_set", "m.*").orderBy("doc_id", "row_key", "line")
-        .withColumn("place", F.monotonically_increasing_id()), "lines")
+        .withColumn("place", F.monotonically_increasing_id()))
     # Similar lines are in one class of sizes or in two that touch.
     level = F.floor(F.log("n") / F.log(F.lit(101.0 / percent)))
     rare = members.select("place", F.explode("rare").alias("token"), level.alias("level"))
     held = rare.groupBy("token").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
     posted = (rare.join(held.select("token"), "token", "left_semi")
               .select("place", F.explode(F.array(F.xxhash64("token", "level"), F.xxhash64("token", F.col("level") + 1))).alias("key")))
-    posted = store(posted, "lines")
+    posted = steps.store(posted)
     groups = posted.groupBy("key").agg(F.min("place").alias("hub"), F.max("place").alias("latest")).where("hub < latest")
-    under = store(posted.join(groups, "key").where("place > hub").select("hub", F.col("place").alias("node"))
-                  .distinct(), "lines")
+    under = steps.store(posted.join(groups, "key").where("place > hub").select("hub", F.col("place").alias("node"))
+                  .distinct())
     pairs = under.select(F.col("node").alias("a"), F.col("hub").alias("b"))
     wanted = under.select(F.explode(F.array("hub", "node")).alias("place")).distinct().join(members.select("place", "row_key", "line"), "place")
     rows = texts.join(wanted.select("row_key").distinct(), "row_key").select("row_key", "text")
-    sets = store(rows.mapInArrow(lambda b: _sets(b, shingle_words), "row_key long, line int, tokens array<long>")
-                 .join(wanted, ["row_key", "line"]).select("place", "tokens").dropDuplicates(["place"]), "lines")
-    matched = store(similar(pairs, sets, percent).select("a").distinct(), "lines")
+    sets = steps.store(rows.mapInArrow(lambda b: _sets(b, shingle_words), "row_key long, line int, tokens array<long>")
+                 .join(wanted, ["row_key", "line"]).select("place", "tokens").dropDuplicates(["place"]))
+    matched = steps.store(similar(pairs, sets, percent).select("a").distinct())
 
-    apart = store(differences(unsettled(_without_match(under, matched)), sets), "lines")
-    matched = store(matched.union(similar(_nearest_earlier(apart), sets, percent).select("a")).distinct(), "lines")
-    pairs = store(similar_candidates(_without_match(apart, matched), percent, "node_a > node_b"), "lines")
+    apart = steps.store(differences(unsettled(_without_match(under, matched)), sets))
+    matched = steps.store(matched.union(similar(_nearest_earlier(apart), sets, percent).select("a")).distinct())
+    pairs = steps.store(similar_candidates(_without_match(apart, matched), percent, "node_a > node_b"))
     matched = matched.union(similar(pairs, sets, percent).select("a")).distinct()
 
     first = members.join(matched.withColumn("gone", F.lit(True)), members.place == F.col("a"), "left").select(
@@ -162,6 +163,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     gone = (lines.select("row_key", "line", "line_set").join(first, "line_set")
             .where("gone or row_key <> first_row or line <> first_line")
             .groupBy("row_key").agg(F.collect_set("line").alias("_gone")).withColumnRenamed("row_key", "_row_key"))
+    gone = store(gone, "lines")
+    steps.remove()
     kept = _lines_between(F.split(text_col, "\n"), F.array_sort("_gone"))
     return (keyed.join(gone, "_row_key", "left")
             .withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partline.session import fresh_dir
@@ -13,14 +13,10 @@ from partline.session import fresh_dir
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def store(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written to the shared folder of the session and read back.
-
-    Cuts the lineage and outlives lost executors.  Column order and types stay.
-    The disk that its shuffles took is free afterwards.
-    """
+def _write(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to a new folder and read back.  The disk that its shuffles
+    took is free afterwards."""
     spark = df.sparkSession
-    path = fresh_dir(spark, purpose)
     before = spark.conf.get(CLEANUP)
     spark.conf.set(CLEANUP, "true")
     try:
@@ -30,6 +26,30 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared folder of the session and read back.
+
+    Cuts the lineage and outlives lost executors.  Column order and types stay.
+    """
+    return _write(df, fresh_dir(df.sparkSession, purpose))
+
+
+class Steps:
+    """Stored steps of one job that nothing reads after its last one."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark, self.folder, self.made = spark, fresh_dir(spark, purpose), 0
+
+    def store(self, df: DataFrame) -> DataFrame:
+        self.made += 1
+        return _write(df, f"{self.folder}/{self.made}")
+
+    def remove(self) -> None:
+        """Delete the steps, and only these: the folder is new in every run."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest node reachable from each linked node.
 

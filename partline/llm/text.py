@@ -182,10 +182,11 @@ def joined(pieces: pa.Array, chosen: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, pa.py_buffer(ends[first].astype(np.int32)), data or pa.py_buffer(b"")])
 
 
-def map_column(rows: DataFrame, columns: Callable[[pa.Array], list], schema: str, id_col: str, col: str) -> DataFrame:
+def map_column(rows: DataFrame, columns: Callable[[pa.Array], list], schema: str, id_col: str, col: str,
+               at_once: int = BYTES_AT_ONCE) -> DataFrame:
     """The id of every row beside what ``columns`` makes of another column, as
     Arrow arrays or lists.  ``schema`` declares the made columns.  Values are
-    handed over in groups of bounded size; a larger value forms its own."""
+    handed over in groups of ``at_once`` bytes; a larger value forms its own."""
     ship_with_tasks()
     source = rows.select(F.col(id_col).alias("doc_id"), F.col(col).alias("value"))
     declared = f"doc_id {source.schema['doc_id'].dataType.simpleString()}, {schema}"
@@ -197,7 +198,7 @@ def map_column(rows: DataFrame, columns: Callable[[pa.Array], list], schema: str
             while row < len(batch):
                 few = batch.slice(row, TEXTS_AT_ONCE)
                 sizes = np.cumsum(pc.fill_null(_size(few.column(1)), 0).to_numpy(zero_copy_only=False))
-                few = few.slice(0, max(1, int(np.searchsorted(sizes, BYTES_AT_ONCE, side="right"))))
+                few = few.slice(0, max(1, int(np.searchsorted(sizes, at_once, side="right"))))
                 made = [c if isinstance(c, pa.Array) else pa.array(c, t.type)
                         for c, t in zip(columns(few.column(1)), list(types)[1:])]
                 yield pa.RecordBatch.from_arrays([few.column(0), *made], schema=types)
