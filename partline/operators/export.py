@@ -28,6 +28,18 @@ def bulk_index_lines(docs: DataFrame, target: str, doc_type: str = DOC_TYPE) ->
     return docs.select("doc_id", F.inline(lines))
 
 
+def bulk_action_lines(actions: DataFrame) -> DataFrame:
+    """Bulk lines ``(seq, sub_seq, line_no, line)`` of index, update and delete
+    actions: the action, then the document to index or the columns to change."""
+    where = F.struct(F.col("target").alias("_index"), F.col("doc_id").alias("_id"))
+    # Inside JSON text a line break can only stand between its parts.
+    doc = F.regexp_replace("doc", r"[\r\n]+", " ")
+    body = F.when(F.col("action") == "index", doc).when(F.col("action") == "update", F.concat(F.lit('{"doc":'), doc, F.lit("}")))
+    lines = F.array(F.struct(F.lit(1).alias("line_no"), F.to_json(F.create_map("action", where)).alias("line")),
+                    F.struct(F.lit(2).alias("line_no"), body.alias("line")))
+    return actions.select("seq", "sub_seq", F.inline(lines)).where("line is not null")
+
+
 def last_write_per_doc(docs: DataFrame, keys: list[str], order: str = "pid") -> DataFrame:
     """One document per key, as a bulk index by id leaves it (the row with the
     greatest ``order`` wins), with ``_attempts`` counting the rows sent."""

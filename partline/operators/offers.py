@@ -137,6 +137,10 @@ PARAMETRIC_COLUMNS = ["part", "maker", "resistance", "tolerance", "size",
                       "temperature", "power"]
 
 
-def parametric_csv_layout(rows: DataFrame) -> DataFrame:
-    return rows.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
-                         for c in PARAMETRIC_COLUMNS])
+def parametric_csv_lines(rows: DataFrame) -> DataFrame:
+    """``(page_id, line)``: the 7-column layout as text.  A field with a comma
+    or a double quote is quoted, others stand bare; null is an empty field."""
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in PARAMETRIC_COLUMNS]
+    quoted = [F.when(f.rlike('[,"]'), F.concat(F.lit('"'), F.replace(f, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(f)
+              for f in fields]
+    return rows.select("page_id", F.concat_ws(",", *quoted).alias("line"))

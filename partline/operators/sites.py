@@ -113,6 +113,9 @@ PARAMETRIC = Profile("parametric", ":root", {
     for i, name in enumerate(["part", "maker", "resistance", "tolerance",
                               "size", "temperature", "power"])})
 
+# Every row of the framed part table, by its second cell.
+PART_TABLE_ROWS = Profile("part_table_rows", ".red_bord tr", {"value": Field("td", index=1)})
+
 # Part-number listings of two layouts; the first two rows are headers.
 PART_NUMBERS = {
     "table": Profile("table", "table .SearchResultsTable tr", {

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from partline.functions.text import lenient_decimal, lenient_integer, squash_text, strip_label
 from partline.operators import extract, sites
+from partline.operators.offers import PARAMETRIC_COLUMNS, parametric_csv_lines
+from partline.session import fresh_dir
+from partline.sources.sinks import materialize, write_lines
 from partline.sources.tables import read_table
 
 # Attempts after which an unfinished URL is given up.
@@ -112,6 +115,18 @@ def extract_parametrics(spark: SparkSession, root: str) -> DataFrame:
                     *cols)
 
 
+def parametric_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Part data of the stored parametric pages, written as a headerless CSV
+    file of seven columns: one line for every page."""
+    pages = read_table(spark, root, "shop_pages").where("layout = 'parametric' and html is not null")
+    cells = _run(pages, sites.PART_TABLE_ROWS)
+    parts = cells.groupBy("page_id").agg(*[F.max(F.when(F.col("record") == i, squash_text("value"))).alias(c)
+                                           for i, c in enumerate(PARAMETRIC_COLUMNS)])
+    lines = materialize(spark, parametric_csv_lines(parts), "parametric_lines")
+    write_lines(lines, fresh_dir(spark, "parametric_csv"), ["page_id"])
+    return lines
+
+
 def extract_part_numbers(spark: SparkSession, root: str) -> DataFrame:
     """Part numbers (and makers) of two listing layouts, header rows skipped."""
     r = extract.extract_layouts(_pages(spark, root), sites.PART_NUMBERS)

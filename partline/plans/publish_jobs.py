@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from partline.operators import catalog, export
 from partline.plans.catalog_jobs import BUILD_TIME, _catalog_inputs, published_root
-from partline.plans.change_jobs import catalog_documents
+from partline.plans.change_jobs import catalog_documents, changes_to_actions
 from partline.session import fresh_dir, use_utc
 from partline.sources import sinks
 from partline.sources.tables import read_table
@@ -25,6 +25,15 @@ def catalog_bulk_export(spark: SparkSession, root: str) -> DataFrame:
     return lines
 
 
+def changes_bulk_export(spark: SparkSession, root: str) -> DataFrame:
+    """Bulk lines of the change log's actions, written as newline-delimited text
+    in log order, each document directly after its action."""
+    use_utc(spark)
+    lines = sinks.materialize(spark, export.bulk_action_lines(changes_to_actions(spark, root)), "bulk_lines")
+    sinks.write_lines(lines, fresh_dir(spark, "bulk/changes"), ["seq", "sub_seq", "line_no"])
+    return lines
+
+
 def publish_catalog_version(spark: SparkSession, root: str) -> DataFrame:
     """Publish every target's documents as a new version and return the
     version readers now see, with its version id."""
