@@ -151,6 +151,11 @@ def _kept(ids: np.ndarray, first: np.ndarray, texts: np.ndarray) -> tuple[np.nda
     return ids[np.repeat(texts, many)], np.concatenate(([0], np.cumsum(many[texts])))
 
 
+def _place_type(pairs: int) -> np.dtype:
+    """Numbers that can tell so many pairs apart."""
+    return np.dtype("<u2" if pairs <= 1 << 16 else "<u4")
+
+
 class Aligner:
     """Aligns the tokens of two tokenizers over groups of texts."""
 
@@ -208,10 +213,11 @@ class Aligner:
         links = of_texts(np.bincount(owner, minlength=len(a_first) - 1))
         held = np.bincount(np.unique(owner * max(len(pairs), 1) + places) % max(len(pairs), 1), minlength=len(pairs))
         once = pa.array([0, len(pairs), *[len(pairs)] * (len(plain) - 1)], pa.int32())
-        starts = np.concatenate(([0], np.cumsum(links) * 4)).astype(np.int32)
+        place = _place_type(len(pairs))
+        starts = np.concatenate(([0], np.cumsum(links) * place.itemsize)).astype(np.int32)
         return [pa.array(of_texts(np.diff(a_first))), pa.array(of_texts(np.diff(b_first))), pa.array(of_texts(np.diff(groups))), pa.array(links),
                 joined(self.written, codes, np.concatenate(([0], np.cumsum(written)))).cast(pa.string()),
-                pa.Array.from_buffers(pa.binary(), len(plain), [None, pa.py_buffer(starts), pa.py_buffer(places[order].astype("<u4"))]),
+                pa.Array.from_buffers(pa.binary(), len(plain), [None, pa.py_buffer(starts), pa.py_buffer(places[order].astype(place))]),
                 pa.ListArray.from_arrays(once, pa.array(pairs)), pa.ListArray.from_arrays(once, pa.array(held))]
 
 
@@ -223,8 +229,8 @@ def align_texts(docs: DataFrame, first: Tokenizer, second: Tokenizer, id_col: st
     - ``groups``: their ids, as in ``a1,a2|b1;a3|b2,b3``,
     - ``block``, ``links``, ``pairs``, ``held``: what ``count_links`` reads.
       Texts worked on together form a block.  ``links`` holds the place of every
-      link's id pair among the block's sorted ``pairs``, as unsigned 32-bit
-      integers.  One row of each block has the pairs (first id times 2**32, plus
+      link's id pair among the block's sorted ``pairs``, as unsigned integers of
+      16 bits or, in a block of more pairs, 32.  One row of each block has the pairs (first id times 2**32, plus
       the second) and how many of its texts hold each; the others have none.
 
     Null and empty texts have no tokens, nor have those that the tokens of either
@@ -270,8 +276,9 @@ def count_links(aligned: DataFrame) -> DataFrame:
     def look_up(texts: pa.Table, pairs: pa.Table) -> pa.Table:
         pairs = pairs.sort_by("pairs")
         links = texts["links"].combine_chunks()
-        ends = np.concatenate(([0], np.cumsum(pc.binary_length(links).to_numpy() // 4)))
-        places = np.frombuffer(b"".join(links.to_pylist()), "<u4")
+        place = _place_type(len(pairs))
+        ends = np.concatenate(([0], np.cumsum(pc.binary_length(links).to_numpy() // place.itemsize)))
+        places = np.frombuffer(b"".join(links.to_pylist()), place)
         sums = [np.concatenate(([0], np.cumsum(pairs[name].to_numpy().astype(np.int64)[places])))[ends] for name in ("best", "count")]
         return pa.Table.from_arrays([*(texts[name] for name in names), *(pa.array(np.diff(s)) for s in sums)], schema=types)
 
