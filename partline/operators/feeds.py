@@ -122,7 +122,9 @@ def _unzip_lines(batches, member: str | None, header: bool):
 def _archive_text(name: str, content: str) -> str:
     """The CSV text of an archive; ``ValueError`` says why there is none."""
     try:
-        data = base64.b64decode(content)
+        data = base64.b64decode("".join(content.split()), validate=True)
+        if not data:
+            raise ValueError("archive is empty")
         if name.endswith(".csv.gz"):
             return gzip.decompress(data).decode("utf-8-sig", errors="replace")
         if name.endswith(".zip"):

@@ -29,6 +29,9 @@ EXACT_BOOSTS = (("pro_sno_md5", 4), ("pro_sup_sno_md5", 3), ("pro_maf_md5", 2))
 # A term in more documents than this is ranked per set of such terms rather
 # than joined to every query holding it.
 COMMON_TERM_DOCS = 100
+# Characters of a document id by which equal scores are counted: at most a
+# thousand of the 14-digit ids share them.
+ID_BEGINNING = 11
 # Buckets each common-term set is ranked in before its final top list.
 TOP_K_BUCKETS = 64
 
@@ -285,3 +288,46 @@ def catalog_search(docs: DataFrame, queries: DataFrame,
     return ranked_first_page(scores, queries, fields,
                              eligible=active.select("doc_id"), extra=sub,
                              boosts=boost_exact(active, queries))
+
+
+def catalog_hits(docs: DataFrame, queries: DataFrame, fields: list[str] = OFFER_FIELDS,
+                 scores: DataFrame | None = None) -> DataFrame:
+    """Every hit of :func:`catalog_search` with its score, not only the first
+    page: ``(query, doc_id, score)``."""
+    active = docs.filter(F.col("status") == 1)
+    scores = term_scores(docs, fields) if scores is None else scores
+    found = query_terms(queries).join(scores.filter(F.col("field").isin(*fields)), "term").select("query", "doc_id", "s")
+    parts = found.join(active.select("doc_id"), "doc_id", "left_semi").select("query", "doc_id", "s").unionByName(
+        substring_hits(active, queries, fields).distinct().select("query", "doc_id", F.lit(1.0).alias("s")))
+    total = parts.groupBy("query", "doc_id").agg(F.sum("s").alias("s"))
+    boosted = total.join(boost_exact(active, queries), ["query", "doc_id"], "left")
+    score = F.round(F.col("s") * F.coalesce(F.col("weight"), F.lit(1)), 6)
+    return boosted.filter(F.col("s") > 0).select("query", "doc_id", score.alias("score"))
+
+
+def result_pages(hits: DataFrame, requests: DataFrame) -> DataFrame:
+    """The wanted part of each query's ranking, at any depth.
+
+    ``requests`` has ``request_id``, ``query`` and the ranks ``first`` to
+    ``last``.  Hits rank by score, then by document id.  No task sorts all hits
+    of a query: hits are counted for each score and each beginning of a document
+    id, the counts give every such group its first rank, and only hits in groups
+    that a request reaches are ranked.  Adds ``total_hits`` of the query.
+    """
+    group = [F.col("score"), F.substring("doc_id", 1, ID_BEGINNING).alias("beginning")]
+    counts = hits.groupBy("query", *group).agg(F.count("*").alias("n"))
+    of_score = counts.groupBy("query", "score").agg(F.sum("n").alias("n_score"))
+    before = Window.partitionBy("query").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+    of_score = of_score.withColumn("above", F.coalesce(F.sum("n_score").over(before), F.lit(0))) \
+        .withColumn("total_hits", F.sum("n_score").over(Window.partitionBy("query")))
+    reached = requests.groupBy("query").agg(F.min("first").alias("low"), F.max("last").alias("high"))
+    of_score = of_score.join(reached, "query").filter("above < high and above + n_score >= low")
+    earlier = Window.partitionBy("query", "score").orderBy("beginning").rowsBetween(Window.unboundedPreceding, -1)
+    groups = counts.join(of_score, ["query", "score"]) \
+        .withColumn("above", F.col("above") + F.coalesce(F.sum("n").over(earlier), F.lit(0))) \
+        .filter("above < high and above + n >= low").select("query", "score", "beginning", "above", "total_hits")
+    near = Window.partitionBy("query", "score", "beginning").orderBy("doc_id")
+    ranked = hits.select("query", "doc_id", *group).join(groups, ["query", "score", "beginning"]) \
+        .withColumn("rank", F.col("above") + F.row_number().over(near))
+    return requests.join(ranked, "query").filter("rank between first and last") \
+        .select("request_id", "rank", "doc_id", "score", "total_hits")

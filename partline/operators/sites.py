@@ -137,10 +137,8 @@ WANTED_CATEGORIES = ("15", "16", "17", "18", "19", "20", "21", "22", "27")
 RECORD_COUNT = Profile("record_count", ":root", {
     "count_text": Field("span#ucProductList_lblrecordcount")})
 
-# Pager list items: their texts and link targets.
-PAGER = Profile("pager", ":root", {
-    "items": Field("ul > li", many=True),
-    "hrefs": Field("ul > li a", attr="href", many=True)})
+# List items, among them those of a pager: text and link target of each.
+PAGER = Profile("pager", "ul > li", {"text": Field(), "href": Field("a", attr="href")})
 
 RESULTS_PER_PAGE = 20
 

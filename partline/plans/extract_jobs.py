@@ -164,19 +164,19 @@ def page_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _templates(pages: DataFrame) -> DataFrame:
+    """The list item with the highest page number whose own link has the form
+    of a page's address: it gives the template and the last page."""
     r = _run(pages, sites.PAGER)
-    last = F.try_element_at("items", F.lit(-2))
-    href = F.try_element_at("hrefs", F.lit(-2))
     parts = r"^([^_]*_[^_]*_)[^_]*(_.*)?$"
     # What is too large for a page number, such as a phone number, is none.
-    n = F.coalesce(lenient_integer(last).try_cast("int"), F.lit(0))
-    ok = (n > 0) & F.coalesce(href.rlike(parts), F.lit(False))
-    return r.select(
-        "page_id", "url", n.alias("last_page"),
-        F.when(ok, sites.absolute_url(F.col("url"), F.regexp_extract(href, parts, 1)))
-         .alias("prefix"),
-        F.when(ok, F.regexp_extract(href, parts, 2)).alias("suffix"),
-        F.when(ok, 0).otherwise(1).alias("status"))
+    n = F.coalesce(lenient_integer("text").try_cast("int"), F.lit(0))
+    found = F.when((n > 0) & F.col("href").rlike(parts), F.struct(
+        n.alias("n"), "record", F.regexp_extract("href", parts, 1).alias("prefix"), F.regexp_extract("href", parts, 2).alias("suffix")))
+    best = r.groupBy("page_id", "url").agg(F.max(found).alias("t"))
+    return best.select(
+        "page_id", "url", F.coalesce("t.n", F.lit(0)).alias("last_page"),
+        F.when(F.col("t").isNotNull(), sites.absolute_url(F.col("url"), F.col("t.prefix"))).alias("prefix"),
+        "t.suffix", F.when(F.col("t").isNull(), 1).otherwise(0).alias("status"))
 
 
 def pager_templates(spark: SparkSession, root: str) -> DataFrame:

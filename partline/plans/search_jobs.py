@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from partline.functions.text import trim_unicode
 from partline.operators import catalog, search
 from partline.plans.catalog_jobs import BUILD_TIME, _catalog_inputs, _published
 from partline.sources.sinks import materialize
@@ -54,3 +56,19 @@ def catalog_search(spark: SparkSession, root: str) -> DataFrame:
     docs = _house(spark, root)
     scores = materialize(spark, search.term_scores(docs, search.OFFER_FIELDS), "term_scores")
     return search.catalog_search(docs, _queries(spark, root), scores=scores)
+
+
+def search_request_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The result page that every search request asks for, with the number of
+    all hits.  Page 1 and 20 hits a page stand in for what is missing or below 1."""
+    size = F.when(F.col("per_page") >= 1, F.col("per_page")).otherwise(search.PAGE_SIZE)
+    page = F.when(F.col("page") >= 1, F.col("page")).otherwise(1)
+    # Ranks past any table's end are cut there, so that they stay whole numbers.
+    end = F.least(page.cast("decimal(38,0)") * size, F.lit(2 ** 62).cast("decimal(38,0)")).cast("bigint")
+    requests = read_table(spark, root, "search_requests").select(
+        "request_id", trim_unicode("keyword").alias("query"), (end - size + 1).alias("first"), end.alias("last"))
+    requests = requests.filter("query <> ''")
+    docs = _house(spark, root)
+    scores = materialize(spark, search.term_scores(docs, search.OFFER_FIELDS), "term_scores")
+    hits = materialize(spark, search.catalog_hits(docs, requests.select("query").distinct(), scores=scores), "search_hits")
+    return search.result_pages(hits, requests)

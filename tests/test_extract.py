@@ -86,6 +86,14 @@ def test_pager_template_and_page_count(spark, tmp_path):
     assert (c.total, c.pages) == (1234, 62)
 
 
+def test_pager_number_and_link_come_from_one_item(spark, tmp_path):
+    items = ["<li>0000 555 0100</li>", '<li><a href="a_1_2_x.html">2</a></li>', '<li><a href="a_1_9_x.html">9</a></li>',
+             "<li>Next</li>", '<li><a href="help_me_now.html">Help</a></li>', "<li>12</li>"]
+    pages(spark, (1, "http://www.example.com/", f"<ul>{''.join(items)}</ul>")).write.parquet(str(tmp_path / "pages.parquet"))
+    [t] = extract_jobs.pager_templates(spark, str(tmp_path)).collect()
+    assert (t.last_page, t.prefix, t.suffix) == (9, "http://www.example.com/a_1_", "_x.html")
+
+
 def test_unseen_urls_against_brute_force(spark, small_root):
     got = {r.url for r in extract_jobs.unseen_urls(spark, small_root).collect()}
     rows = spark.read.parquet(f"{small_root}/pages.parquet").collect()

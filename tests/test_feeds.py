@@ -25,3 +25,10 @@ def test_expected_names_today_and_yesterday(spark):
     got = sorted((r.supplier_code, r.days_back, r.expected_name)
                  for r in feeds.expected_names(feeds.name_templates(listing), now).collect())
     assert got == [("s01", 0, "stock_20240630.csv.gz"), ("s01", 1, "stock_20240629.csv.gz")]
+
+
+def test_archives_without_readable_content_are_rejected(spark):
+    rows = [(1, "s", "stock_20240101.csv.gz", "!!!!"), (2, "s", "stock_20240101.csv.gz", ""), (3, "s", "price_20240101.zip", " ")]
+    got = feeds.archive_records(spark.createDataFrame(rows, "archive_id long, supplier_code string, name string, content string"))
+    assert sorted((r.archive_id, r.reason) for r in got.collect()) == [
+        (1, "archive does not unpack completely"), (2, "archive is empty"), (3, "archive is empty")]

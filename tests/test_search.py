@@ -123,3 +123,27 @@ def test_analysis_examples(spark):
     assert got[3] == ["CREME", "BRULEE", "OL"]
     assert got[4] == ["A_B", "C", "D"]
     assert got[5] == [] and got[6] == []
+
+
+def test_pages_of_any_size_and_depth_make_up_the_whole_ranking(spark, small_root):
+    docs = search_jobs._house(spark, small_root)
+    asked = spark.read.parquet(f"{small_root}/search_requests.parquet")
+    queries = search.query_table(asked.withColumnRenamed("keyword", "keywords"))
+    hits = search.catalog_hits(docs, queries).collect()
+    ranking = {}
+    for h in sorted(hits, key=lambda h: (-h.score, h.doc_id)):
+        ranking.setdefault(h.query, []).append((h.doc_id, h.score))
+    first = {(r.query, r["rank"]): (r.doc_id, r.score) for r in search.catalog_search(docs, queries).collect()}
+    assert first == {(q, i + 1): hit for q, found in ranking.items() for i, hit in enumerate(found[:20])}
+    got = {}
+    for r in search_jobs.search_request_pages(spark, small_root).collect():
+        assert (r.request_id, r["rank"]) not in got
+        got[r.request_id, r["rank"]] = (r.doc_id, r.score, r.total_hits)
+    want = {}
+    for r in asked.collect():
+        query = (r.keyword or "").strip()
+        size = r.per_page if r.per_page and r.per_page > 0 else 20
+        start = ((r.page if r.page and r.page > 0 else 1) - 1) * size
+        found = ranking.get(query, [])
+        want |= {(r.request_id, start + i + 1): (*hit, len(found)) for i, hit in enumerate(found[start:start + size])}
+    assert want and got == want
