@@ -21,9 +21,6 @@ K1, B = 1.2, 0.75
 PAGE_SIZE = 20
 # Values longer than this are not searchable by substring.
 MAX_SUBSTRING_FIELD = 256
-# Substring queries shorter than a trigram are checked against every value;
-# their distinct set is broadcast only below this many queries.
-SHORT_QUERY_BROADCAST_LIMIT = 100_000
 # Weights of exact matches on the part number, supplier part number and maker.
 EXACT_BOOSTS = (("pro_sno_md5", 4), ("pro_sup_sno_md5", 3), ("pro_maf_md5", 2))
 # A term in more documents than this is ranked per set of such terms rather
@@ -205,49 +202,46 @@ def match_search(docs: DataFrame, queries: DataFrame, field: str = "p",
     return ranked_first_page(scores, queries, [field])
 
 
-def _grams(value):
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(value) - 2),
-                                        lambda i: F.substring(value, i, 3)))
+def _grams(value, size: int = 3):
+    """Distinct runs of ``size`` characters; none in a shorter value."""
+    starts = F.when(F.length(value) >= size, F.sequence(F.lit(1), F.length(value) - size + 1))
+    return F.array_distinct(F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: F.substring(value, i, size)))
 
 
-def substring_hits(docs: DataFrame, queries: DataFrame, fields: list[str],
-                   max_len: int = MAX_SUBSTRING_FIELD) -> DataFrame:
-    """``(query, doc_id, field)`` where the query is a case-sensitive
-    substring of the stored field value (values over ``max_len`` never).
+def searchable_values(docs: DataFrame, fields: list[str], max_len: int = MAX_SUBSTRING_FIELD) -> DataFrame:
+    """``(doc_id, field, value)`` of the values that a substring can be found in."""
+    return field_values(docs, fields).filter(F.length("value").between(1, max_len))
+
+
+def holding(values: DataFrame, queries: DataFrame) -> DataFrame:
+    """``(query, doc_id, field)`` where a value contains the query, case kept.
 
     A query of three or more characters can only occur in a value holding
     each of its trigrams, so it is joined to the values through its rarest
-    trigram and the candidates are verified with ``contains``.  Shorter
-    queries are checked against every value through a broadcast of their
-    distinct set, whose size is checked first.
+    trigram and the candidates are verified with ``contains``.  A shorter
+    query is itself such a run of characters, so it is joined to equal ones.
     """
-    vals = field_values(docs, fields).filter(
-        F.col("value").isNotNull() & (F.length("value") <= max_len) &
-        (F.length("value") > 0))
-    grams = vals.filter(F.length("value") >= 3) \
-        .select("doc_id", "field", "value", F.explode(_grams(F.col("value"))).alias("gram"))
+    grams = values.select("doc_id", "field", "value", F.explode(_grams(F.col("value"))).alias("gram"))
     gram_freq = grams.groupBy("gram").agg(F.count("*").alias("_cnt"))
-    long_q = queries.filter(F.length("query") >= 3)
-    qg = long_q.select("query", F.explode(_grams(F.col("query"))).alias("gram")) \
-               .join(gram_freq, "gram")
+    qg = queries.select("query", F.explode(_grams(F.col("query"))).alias("gram")).join(gram_freq, "gram")
     best = qg.groupBy("query").agg(F.min_by("gram", F.struct("_cnt", "gram")).alias("gram"))
-    long_hits = best.join(grams, "gram") \
-        .filter(F.col("value").contains(F.col("query"))) \
-        .select("query", "doc_id", "field")
-    short_q = queries.filter(F.length("query") < 3)
-    n_short = short_q.limit(SHORT_QUERY_BROADCAST_LIMIT + 1).count()
-    if n_short == 0:
-        return long_hits
-    sq = F.broadcast(short_q) if n_short <= SHORT_QUERY_BROADCAST_LIMIT else short_q
-    short_hits = vals.join(sq, F.col("value").contains(F.col("query"))) \
-        .select("query", "doc_id", "field")
-    return long_hits.unionByName(short_hits)
+    long_hits = best.join(grams, "gram").filter(F.col("value").contains(F.col("query")))
+    short = F.concat(_grams(F.col("value"), 1), _grams(F.col("value"), 2))
+    short_hits = values.select("doc_id", "field", F.explode(short).alias("query")).join(
+        queries.filter(F.length("query") < 3).select("query"), "query")
+    return long_hits.select("query", "doc_id", "field").unionByName(short_hits.select("query", "doc_id", "field"))
 
 
-def regexp_search(docs: DataFrame, queries: DataFrame,
-                  fields: list[str] = ("p", "pro_sup_sno")) -> DataFrame:
-    """Per query: number of documents containing it and the 20 smallest ids."""
-    hits = substring_hits(docs, queries, list(fields)).select("query", "doc_id").distinct()
+def substring_hits(docs: DataFrame, queries: DataFrame, fields: list[str],
+                   max_len: int = MAX_SUBSTRING_FIELD) -> DataFrame:
+    """``(query, doc_id, field)`` where the query is a case-sensitive
+    substring of the stored field value (values over ``max_len`` never)."""
+    return holding(searchable_values(docs, fields, max_len), queries)
+
+
+def _counted(hits: DataFrame) -> DataFrame:
+    """Per query: number of documents found and the 20 smallest ids."""
+    hits = hits.select("query", "doc_id").distinct()
     counts = hits.groupBy("query").agg(F.count("*").alias("n_hits"))
     w = Window.partitionBy("query").orderBy("doc_id")
     first = hits.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= PAGE_SIZE) \
@@ -255,6 +249,44 @@ def regexp_search(docs: DataFrame, queries: DataFrame,
     return counts.join(first, "query").select("query", "n_hits", "first_ids")
 
 
+def regexp_search(docs: DataFrame, queries: DataFrame,
+                  fields: list[str] = ("p", "pro_sup_sno")) -> DataFrame:
+    """Per query: number of documents containing it and the 20 smallest ids."""
+    return _counted(substring_hits(docs, queries, list(fields)))
+
+
+def _family(text):
+    """Text with every run of digits cut to its first digit."""
+    return F.regexp_replace(text, "([0-9])[0-9]+", "$1")
+
+
+def pattern_search(docs: DataFrame, queries: DataFrame,
+                   fields: list[str] = ("p", "pro_sup_sno")) -> DataFrame:
+    """Per query: number of documents of its part family and the 20 smallest ids.
+
+    In a query every run of digits stands for its first digit and any digits
+    after it; other characters stand for themselves.  After a character that is
+    no digit, a run in a value must begin with that digit, so the query is found
+    as a substring once both have their runs cut to the first digit.  A query
+    that begins with a digit may start inside a run: what follows it is found
+    the same way, and the candidates are then tried from every digit.
+    """
+    values = searchable_values(docs, list(fields))
+    asked = queries.select("query", _family(F.col("query")).alias("family"))
+    inside = F.col("family").rlike("^[0-9]")
+    asked = asked.withColumn("inside", inside).withColumn("needle", F.when(inside & (F.length("family") > 1), F.expr("substring(family, 2)"))
+                                                          .otherwise(F.col("family")))
+    needles = asked.select(F.col("needle").alias("query"), (F.col("family").rlike("^[0-9]$")).alias("digit")).distinct()
+    plain = holding(values, needles.filter("digit"))
+    cut = holding(values.withColumn("value", _family(F.col("value"))), needles.filter("not digit"))
+    found = plain.unionByName(cut).withColumnRenamed("query", "needle").join(asked, "needle")
+    sure = ~F.col("inside") | (F.length("family") == 1)
+    starts = F.exists(F.sequence(F.lit(1), F.length("value")), lambda i: F.startswith(
+        _family(F.substr(F.col("value"), i)), F.col("family")))
+    tried = found.filter(~sure).join(values, ["doc_id", "field"]).filter(starts)
+    return _counted(found.filter(sure).select("query", "doc_id").unionByName(tried.select("query", "doc_id")))
+
+
 def boost_exact(docs: DataFrame, queries: DataFrame) -> DataFrame:
     """``(query, doc_id, weight)`` where the query's MD5 equals a stored key.
 

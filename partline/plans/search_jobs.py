@@ -46,6 +46,12 @@ def regexp_search(spark: SparkSession, root: str) -> DataFrame:
     return search.regexp_search(_house(spark, root), _queries(spark, root))
 
 
+def pattern_search(spark: SparkSession, root: str) -> DataFrame:
+    """Part families of the requested keywords in house part numbers: hit counts and first ids."""
+    asked = read_table(spark, root, "search_requests").select(F.col("keyword").alias("keywords"))
+    return search.pattern_search(_house(spark, root), search.query_table(asked))
+
+
 def boost_exact(spark: SparkSession, root: str) -> DataFrame:
     """Logged searches equal to a document's part number, supplier part number or maker by hash."""
     return search.boost_exact(_house(spark, root), _queries(spark, root))

@@ -3,6 +3,9 @@ every query with every posting of its terms."""
 
 from __future__ import annotations
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -147,3 +150,22 @@ def test_pages_of_any_size_and_depth_make_up_the_whole_ranking(spark, small_root
         found = ranking.get(query, [])
         want |= {(r.request_id, start + i + 1): (*hit, len(found)) for i, hit in enumerate(found[start:start + size])}
     assert want and got == want
+
+
+def test_patterns_equal_a_scan_with_regular_expressions(spark):
+    rng = random.Random(4)
+    values = ["".join(rng.choices(["A", "B", "1", "12", "2", "-", "30", "\\E", "é"], k=rng.randint(0, 7))) for _ in range(300)]
+    docs = spark.createDataFrame([(f"{i:03}", v or None, rng.choice(values)) for i, v in enumerate(values)],
+                                 "doc_id string, p string, pro_sup_sno string")
+    asked = sorted({v[k:k + n] for v in values for k in (0, 1, 2) for n in (1, 2, 3, 5)} - {""}) + ["A" * 300]
+    rows = docs.collect()
+    want = {}
+    for query in asked:
+        pattern = re.compile("".join(f"{run[0]}[0-9]*" if run[0] in "0123456789" else re.escape(run)
+                                     for run in re.findall("[0-9]+|[^0-9]+", query)))
+        ids = [r.doc_id for r in rows if any(v and pattern.search(v) for v in (r.p, r.pro_sup_sno))]
+        if ids:
+            want[query] = (len(ids), ids[:20])
+    got = search.pattern_search(docs, spark.createDataFrame([(q,) for q in asked], "query string"))
+    assert {r.query: (r.n_hits, r.first_ids) for r in got.collect()} == want
+    assert "NestedLoop" not in got._jdf.queryExecution().toString()
