@@ -117,7 +117,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     ship_with_tasks()
     spark = docs.sparkSession
-    steps = Steps(spark, "lines")
+    tokens, steps = Steps(spark, "line_tokens"), Steps(spark, "lines")
     body = F.coalesce(F.col(text_col), F.lit(""))
     keyed = docs.withColumn("_row_key", F.xxhash64(F.col(id_col), body))
     texts = keyed.select(F.col("_row_key").alias("row_key"), body.alias("text"), F.col(id_col).cast("long").alias("doc_id"))
@@ -127,12 +127,12 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     counts = np.zeros(COUNTERS, np.int64)
     counts[counted["slot"]] = counted["n"]
     shared = spark.sparkContext.broadcast(np.argsort(np.argsort(counts, kind="stable")))
-    lines = steps.store(texts.mapInArrow(
+    lines = tokens.store(texts.mapInArrow(
         lambda b: _prefixes(b, shingle_words, percent, shared.value),
         "row_key long, doc_id long, line int, line_set long, n int, rare array<long>"))
 
     # One member for each set.  ``place`` grows with the first line that has it.
-    members = steps.store(
+    members = tokens.store(
         lines.groupBy("line_set").agg(F.min(F.struct("doc_id", "row_key", "line", "n", "rare")).alias("m"))
         .select("line_set", "m.*").orderBy("doc_id", "row_key", "line")
         .withColumn("place", F.monotonically_increasing_id()))
@@ -142,15 +142,19 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     held = rare.groupBy("token").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
     posted = (rare.join(held.select("token"), "token", "left_semi")
               .select("place", F.explode(F.array(F.xxhash64("token", "level"), F.xxhash64("token", F.col("level") + 1))).alias("key")))
-    posted = steps.store(posted)
+    posted = tokens.store(posted)
     groups = posted.groupBy("key").agg(F.min("place").alias("hub"), F.max("place").alias("latest")).where("hub < latest")
     under = steps.store(posted.join(groups, "key").where("place > hub").select("hub", F.col("place").alias("node"))
                   .distinct())
+    # Rare tokens have served; what is left takes a quarter of the disk.
+    lines = steps.store(lines.select("row_key", "line", "line_set"))
+    members = steps.store(members.select("place", "row_key", "line", "line_set"))
+    tokens.remove()
     pairs = under.select(F.col("node").alias("a"), F.col("hub").alias("b"))
     wanted = under.select(F.explode(F.array("hub", "node")).alias("place")).distinct().join(members.select("place", "row_key", "line"), "place")
-    rows = texts.join(wanted.select("row_key").distinct(), "row_key").select("row_key", "text")
+    rows = texts.join(wanted.select("row_key").distinct(), "row_key").select("row_key", "text").dropDuplicates(["row_key"])
     sets = steps.store(rows.mapInArrow(lambda b: _sets(b, shingle_words), "row_key long, line int, tokens array<long>")
-                 .join(wanted, ["row_key", "line"]).select("place", "tokens").dropDuplicates(["place"]))
+                 .join(wanted, ["row_key", "line"]).select("place", "tokens"))
     matched = steps.store(similar(pairs, sets, percent).select("a").distinct())
 
     apart = steps.store(differences(unsettled(_without_match(under, matched)), sets))
