@@ -60,7 +60,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, percent: int = 80, id_col: str
     Method.  A window as long as an item can only resemble it if the two share
     a shingle, so windows are laid where a document shares one with an item, in
     line with it; at either end of a document they hold only the words that are
-    there.  Each window's SimHash is looked up among those of all items
+    there.  A start between two such alignments is not tried, so an item with words
+    inserted in it can be missed if it only just reaches ``percent``.  Each window's SimHash is looked up among those of all items
     of its length, over blocks of bits that miss none within ``RADIUS``; exact
     similarities verify the candidates.  Equal windows are worked on once.
 
