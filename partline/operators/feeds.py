@@ -54,10 +54,10 @@ def ready_feeds(listing: DataFrame, now: datetime, sync_time: datetime,
     return r.select("path", "supplier_code", "name", "size_bytes", "modified_at")
 
 
-def record_pulls(ready: DataFrame, now: datetime) -> DataFrame:
-    """Pull time per supplier after a successful import of its ready files."""
-    return ready.select("supplier_code").distinct() \
-                .withColumn("pulled_at", F.lit(now).cast("timestamp"))
+def pull_times(imported: DataFrame) -> DataFrame:
+    """Pull time per supplier: when the newest of its imported files last changed.
+    A file still being uploaded during the import is newer, so it stays due."""
+    return imported.groupBy("supplier_code").agg(F.max("modified_at").alias("pulled_at"))
 
 
 def dated_name(template: Column, ts: Column) -> Column:

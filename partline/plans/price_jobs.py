@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from partline.operators import catalog, pricing
 from partline.plans.catalog_jobs import BUILD_TIME, _catalog_inputs
-from partline.session import use_utc, utc
+from partline.session import fresh_dir, use_utc, utc
 from partline.sources.sinks import append_run, quarantine
 from partline.sources.tables import read_table
+from partline.streaming.backfill import send_in_slices
 
 # Example lookup of one SKU's April history.
 LOOKUP_SKU = 10000000000001
@@ -49,11 +50,16 @@ def active_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_backfill_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned price rows of active offers as c_price queue messages."""
+    """Cleaned price rows of active offers as c_price queue messages, landed in
+    key ranges where a price stream can read them."""
     offers, _, skus, _ = _catalog_inputs(spark, root)
-    active = pricing.active_prices(offers, skus, _rows(spark, root))
-    clean = pricing.clean_prices(active.drop("offer_id"), BUILD_TIME)
-    return pricing.encode_price_messages(clean)
+
+    def encode(rows: DataFrame) -> DataFrame:
+        active = pricing.active_prices(offers, skus, rows)
+        return pricing.encode_price_messages(pricing.clean_prices(active.drop("offer_id"), BUILD_TIME))
+
+    landing = send_in_slices(_rows(spark, root), "mysql_id", encode, fresh_dir(spark, "price_backfill"), "price_sync", BUILD_TIME)
+    return spark.read.schema("mysql_id bigint, body string").parquet(landing).withColumnRenamed("body", "value")
 
 
 def append_price_history(spark: SparkSession, root: str) -> DataFrame:

@@ -31,6 +31,16 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     return path
 
 
+def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows appended to a Parquet table so far; none before the first."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def append_run(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
     """Append one run's rows to the lasting table ``table`` of the session's
     shared folder and read these rows back.
