@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partline.llm.links import Steps, store
+from partline.llm.links import Steps, store, unused_name
 from partline.llm.similar_sets import differences, similar, similar_candidates, unsettled
 from partline.llm.text import Slice, Words, mix, shingles, slices, words
 from partline.session import ship_with_tasks
@@ -101,7 +101,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     and then by place in the text, has a token set with a Jaccard similarity of
     at least ``percent`` in a hundred, whether or not that one stays.  Lines
     without words stay.  All rows and columns are returned, ``text`` with the
-    lines left and an added ``lines_removed``.
+    lines left and an added ``lines_removed``, which replaces a column of that
+    name.  Ids are whole numbers.
 
     Method.  Lines with equal sets are one member of the join.  Similar sets
     share one of their rarest tokens, so only those are joined, within the
@@ -119,8 +120,9 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     spark = docs.sparkSession
     tokens, steps = Steps(spark, "line_tokens"), Steps(spark, "lines")
     body = F.coalesce(F.col(text_col), F.lit(""))
-    keyed = docs.withColumn("_row_key", F.xxhash64(F.col(id_col), body))
-    texts = keyed.select(F.col("_row_key").alias("row_key"), body.alias("text"), F.col(id_col).cast("long").alias("doc_id"))
+    key, lost = unused_name(docs, "_row_key"), unused_name(docs, "_gone")
+    keyed = docs.withColumn(key, F.xxhash64(F.col(id_col), body))
+    texts = keyed.select(F.col(key).alias("row_key"), body.alias("text"), F.col(id_col).cast("long").alias("doc_id"))
 
     counted = (texts.mapInArrow(lambda b: _count(b, shingle_words), "slot int, n long")
                .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
@@ -166,14 +168,14 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "line_set", F.col("row_key").alias("first_row"), F.col("line").alias("first_line"), "gone")
     gone = (lines.select("row_key", "line", "line_set").join(first, "line_set")
             .where("gone or row_key <> first_row or line <> first_line")
-            .groupBy("row_key").agg(F.collect_set("line").alias("_gone")).withColumnRenamed("row_key", "_row_key"))
+            .groupBy("row_key").agg(F.collect_set("line").alias(lost)).withColumnRenamed("row_key", key))
     gone = store(gone, "lines")
     steps.remove()
-    kept = _lines_between(F.split(text_col, "\n"), F.array_sort("_gone"))
-    return (keyed.join(gone, "_row_key", "left")
-            .withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
-            .withColumn("lines_removed", F.coalesce(F.size("_gone"), F.lit(0)))
-            .drop("_row_key", "_gone"))
+    kept = _lines_between(F.split(text_col, "\n"), F.array_sort(lost))
+    return (keyed.join(gone, key, "left")
+            .withColumn(text_col, F.when(F.col(lost).isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
+            .withColumn("lines_removed", F.coalesce(F.size(lost), F.lit(0)))
+            .drop(key, lost))
 
 
 def _lines_between(lines: Column, gone: Column) -> Column:

@@ -34,6 +34,14 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     return _write(df, fresh_dir(df.sparkSession, purpose))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 class Steps:
     """Stored steps of one job that nothing reads after its last one."""
 

@@ -76,10 +76,10 @@ def _measure(part: Slice) -> list[np.ndarray]:
             _per_text(np.where(later, chars[stops] - chars[begins], 0), bounds), *grams]
 
 
-def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measured(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch.column(batch.schema.get_field_index("_measured_text"))):
-            rows = batch.slice(part.row, len(part.offsets) - 1).drop_columns(["_measured_text"])
+        for part in slices(batch.column(batch.schema.get_field_index(text_col))):
+            rows = batch.slice(part.row, len(part.offsets) - 1)
             counts = pa.StructArray.from_arrays([pa.array(c.astype(np.int64)) for c in _measure(part)], _COUNTS)
             yield rows.append_column("repetition", counts)
 
@@ -103,7 +103,7 @@ def repetition_rules(docs: DataFrame, text_col: str = "text") -> DataFrame:
     counts = ", ".join(f"{c}: long" for c in _COUNTS)
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema),
                         f"repetition struct<{counts}>"])
-    out = docs.withColumn("_measured_text", F.col(text_col)).mapInArrow(_measured, schema)
+    out = docs.mapInArrow(lambda batches: _measured(batches, text_col), schema)
     r = F.col("repetition")
     failed = (r.n_words < 10) | (r.n_repeat_words * 100 > r.n_words * 20)
     kept = (~failed & (r.n_symbols * 100 <= r.n_words * MOST_SYMBOLS)
