@@ -11,19 +11,26 @@ from partline.llm.bpe import decode_ids, encode_texts
 from partline.llm.decontamination import without_leaks
 from partline.llm.jobs import vocabulary
 from partline.llm.line_dedup import dedup_lines
-from partline.llm.links import store
+from partline.llm.links import store, unused_name
 from partline.llm.near_duplicates import one_of_each
 from partline.llm.repetition import repetition_rules
 
 
+def _set_aside(docs: DataFrame, name: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The columns of ``docs`` after ``step``, which adds a column ``name``; one
+    that ``docs`` has of that name is kept as it is."""
+    columns = [unused_name(docs, name) if c.lower() == name.lower() else c for c in docs.columns]
+    return step(docs.toDF(*columns)).select(columns).toDF(*docs.columns)
+
+
 def keep_readable(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the repetition rules."""
-    return repetition_rules(docs).where("repetition.kept").select(docs.columns)
+    return _set_aside(docs, "repetition", lambda rows: repetition_rules(rows).where("repetition.kept"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without lines seen earlier; those left without words go."""
-    lines = dedup_lines(docs).where(r"lines_removed = 0 or text rlike '\\S'")
+    lines = _set_aside(docs, "lines_removed", lambda rows: dedup_lines(rows).where(r"lines_removed = 0 or text rlike '\\S'"))
     return lines.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
