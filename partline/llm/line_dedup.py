@@ -19,6 +19,14 @@ from partline.session import ship_with_tasks
 # which changes the order of the join, not its result.  So do tokens that a line
 # repeats.
 COUNTERS = 1 << 18
+# Neighbouring counters that travel in one row.
+TOGETHER = 16
+
+
+def _spare(n: np.ndarray, percent: int) -> np.ndarray:
+    """Rare tokens that a set of ``n`` shares at least with any larger set that
+    is similar to it."""
+    return np.minimum(2 + n // 16, -(-n * percent // 100))
 
 
 def _lines(part: Slice) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -52,12 +60,15 @@ def _count(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
         for part in slices(batch.column(1)):
             hashes, _ = shingles(_lines(part)[0], size)
             counts += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-    slot = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(counts[slot])], ["slot", "n"])
+    rows = counts.reshape(-1, TOGETHER)
+    slot = np.flatnonzero(rows.any(axis=1))
+    yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), *map(pa.array, rows[slot].T.copy())],
+                                     ["slot", *(f"n{i}" for i in range(TOGETHER))])
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, ranks: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Every line with a word: its set's hash and size, and its rarest tokens.
+    ``free`` of these it can do without: similar lines share more than that.
     ``ranks`` orders the counters from rare to frequent."""
     for batch in batches:
         for part in slices(batch.column(1)):
@@ -68,7 +79,8 @@ def _prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, ranks:
                 continue
             key = np.add.reduceat(mix(hashes), first)
             order = np.argsort(line * COUNTERS + ranks[(hashes % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")
-            taken = n + (-n * percent // 100) + 1  # n less its least overlap, rounded up, plus one
+            least = -(-n * percent // 100)  # overlap with any similar set, and that set's size
+            taken = n - least + _spare(n, percent)
             place = np.arange(len(line)) - np.repeat(first, n)
             rare = hashes[order][place < np.repeat(taken, n)]
             ends = np.concatenate(([0], np.cumsum(taken))).astype(np.int32)
@@ -76,20 +88,28 @@ def _prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, ranks:
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(at), batch.column(2).take(at), pa.array(number[full].astype(np.int32)),
                 pa.array(key.view(np.int64)), pa.array(n.astype(np.int32)),
+                pa.array((_spare(least, percent) - 1).astype(np.int32)),
                 pa.ListArray.from_arrays(ends, pa.array(rare.view(np.int64)))],
-                ["row_key", "doc_id", "line", "line_set", "n", "rare"])
+                ["row_key", "doc_id", "line", "line_set", "n", "free", "rare"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Token sets of the lines that each text's list of (line, place) names."""
     for batch in batches:
-        for part in slices(batch.column(1)):
-            found, owner, number = _lines(part)
+        for part in slices(batch.column(0)):
+            found, owner, _ = _lines(part)
             hashes, line = _tokens(found, size)
-            full, first = np.unique(line, return_index=True)
+            lists = batch.column(1).slice(part.row, len(part.offsets) - 1)
+            named = lists.flatten()
+            text = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            at = np.searchsorted(owner, text) + named.field("line").to_numpy()
+            order, n = np.argsort(at), np.bincount(line, minlength=len(owner))
+            chosen = np.zeros(len(owner), bool)
+            chosen[at] = True
+            ends = np.concatenate(([0], np.cumsum(n[at[order]]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(pa.array(owner[full] + part.row)), pa.array(number[full].astype(np.int32)),
-                pa.ListArray.from_arrays(np.append(first, len(line)).astype(np.int32), pa.array(hashes.view(np.int64)))],
-                ["row_key", "line", "tokens"])
+                named.field("place").take(pa.array(order)),
+                pa.ListArray.from_arrays(ends, pa.array(hashes[chosen[line]].view(np.int64)))], ["place", "tokens"])
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -105,8 +125,10 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     name.  Ids are whole numbers.
 
     Method.  Lines with equal sets are one member of the join.  Similar sets
-    share one of their rarest tokens, so only those are joined, within the
-    bounds that sizes and the token's places give.  A line is first compared
+    share several of their rarest tokens, so only those are joined, and only
+    lines that hold several which others hold too; of these each leaves out the
+    most frequent.  Lines with a chance phrase in common thus never meet, nor do
+    those of too different sizes.  A line is first compared
     with the earliest holder of each of its rare tokens, the hub, then with the
     earlier line nearest to that.  Only lines left without a match are compared
     with others, where both differ from the hub in enough of the same tokens.
@@ -118,45 +140,51 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     ship_with_tasks()
     spark = docs.sparkSession
-    tokens, steps = Steps(spark, "line_tokens"), Steps(spark, "lines")
+    tokens, held, steps = (Steps(spark, purpose) for purpose in ("line_tokens", "held_tokens", "lines"))
     body = F.coalesce(F.col(text_col), F.lit(""))
     key, lost = unused_name(docs, "_row_key"), unused_name(docs, "_gone")
     keyed = docs.withColumn(key, F.xxhash64(F.col(id_col), body))
     texts = keyed.select(F.col(key).alias("row_key"), body.alias("text"), F.col(id_col).cast("long").alias("doc_id"))
 
-    counted = (texts.mapInArrow(lambda b: _count(b, shingle_words), "slot int, n long")
-               .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.zeros(COUNTERS, np.int64)
-    counts[counted["slot"]] = counted["n"]
-    shared = spark.sparkContext.broadcast(np.argsort(np.argsort(counts, kind="stable")))
-    lines = tokens.store(texts.mapInArrow(
+    each = [f"n{i}" for i in range(TOGETHER)]
+    counted = (texts.mapInArrow(lambda b: _count(b, shingle_words), "slot int, " + ", ".join(f"{n} long" for n in each))
+               .groupBy("slot").agg(*[F.sum(n).alias(n) for n in each]).toPandas())
+    counts = np.zeros((COUNTERS // TOGETHER, TOGETHER), np.int64)
+    counts[counted["slot"]] = counted[each]
+    shared = spark.sparkContext.broadcast(np.argsort(np.argsort(counts.ravel(), kind="stable")))
+    found = tokens.store(texts.mapInArrow(
         lambda b: _prefixes(b, shingle_words, percent, shared.value),
-        "row_key long, doc_id long, line int, line_set long, n int, rare array<long>"))
+        "row_key long, doc_id long, line int, line_set long, n int, free int, rare array<long>"))
+    lines = steps.store(found.select("row_key", "line", "line_set"))
 
-    # One member for each set.  ``place`` grows with the first line that has it.
-    members = tokens.store(
-        lines.groupBy("line_set").agg(F.min(F.struct("doc_id", "row_key", "line", "n", "rare")).alias("m"))
-        .select("line_set", "m.*").orderBy("doc_id", "row_key", "line")
-        .withColumn("place", F.monotonically_increasing_id()))
+    # One member for each set, its first line.
+    members = held.store(
+        found.groupBy("line_set").agg(F.min(F.struct("doc_id", "row_key", "line", "n", "free", "rare")).alias("m"))
+        .select("line_set", "m.*"))
+    tokens.remove()
+    rare = members.select("line_set", "n", "free", F.explode("rare").alias("token"))
+    rare = held.store(rare.withColumn("holders", F.count("*").over(Window.partitionBy("token"))).where("holders > 1"))
+    # Similar lines share more rare tokens than are free, so each can leave out its most frequent ones.
+    frequent = Window.partitionBy("line_set").orderBy(F.desc("holders"), F.desc("token"))
+    rare = rare.withColumn("at", F.row_number().over(frequent)).where("at > free")
     # Similar lines are in one class of sizes or in two that touch.
     level = F.floor(F.log("n") / F.log(F.lit(101.0 / percent)))
-    rare = members.select("place", F.explode("rare").alias("token"), level.alias("level"))
-    held = rare.groupBy("token").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
-    posted = (rare.join(held.select("token"), "token", "left_semi")
-              .select("place", F.explode(F.array(F.xxhash64("token", "level"), F.xxhash64("token", F.col("level") + 1))).alias("key")))
-    posted = tokens.store(posted)
+    posted = held.store(rare.select("line_set", "token", level.alias("level")).select(
+        "line_set", F.explode(F.array(F.xxhash64("token", "level"), F.xxhash64("token", F.col("level") + 1))).alias("key")))
+    # ``place`` grows with the first line that has the set.
+    placed = steps.store(members.select("line_set", "doc_id", "row_key", "line").join(posted, "line_set", "left_semi")
+                         .orderBy("doc_id", "row_key", "line").withColumn("place", F.monotonically_increasing_id()))
+    posted = held.store(posted.join(placed.select("line_set", "place"), "line_set").select("place", "key"))
     groups = posted.groupBy("key").agg(F.min("place").alias("hub"), F.max("place").alias("latest")).where("hub < latest")
     under = steps.store(posted.join(groups, "key").where("place > hub").select("hub", F.col("place").alias("node"))
                   .distinct())
-    # Rare tokens have served; what is left takes a quarter of the disk.
-    lines = steps.store(lines.select("row_key", "line", "line_set"))
-    members = steps.store(members.select("place", "row_key", "line", "line_set"))
-    tokens.remove()
+    members = steps.store(members.select("row_key", "line", "line_set"))
+    held.remove()
     pairs = under.select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    wanted = under.select(F.explode(F.array("hub", "node")).alias("place")).distinct().join(members.select("place", "row_key", "line"), "place")
-    rows = texts.join(wanted.select("row_key").distinct(), "row_key").select("row_key", "text").dropDuplicates(["row_key"])
-    sets = steps.store(rows.mapInArrow(lambda b: _sets(b, shingle_words), "row_key long, line int, tokens array<long>")
-                 .join(wanted, ["row_key", "line"]).select("place", "tokens"))
+    wanted = under.select(F.explode(F.array("hub", "node")).alias("place")).distinct().join(placed.select("place", "row_key", "line"), "place")
+    named = wanted.groupBy("row_key").agg(F.collect_list(F.struct("line", "place")).alias("named"))
+    rows = texts.select("row_key", "text").join(named, "row_key").dropDuplicates(["row_key"]).select("text", "named")
+    sets = steps.store(rows.mapInArrow(lambda b: _sets(b, shingle_words), "place long, tokens array<long>"))
     matched = steps.store(similar(pairs, sets, percent).select("a").distinct())
 
     apart = steps.store(differences(unsettled(_without_match(under, matched)), sets))
@@ -164,7 +192,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     pairs = steps.store(similar_candidates(_without_match(apart, matched), percent, "node_a > node_b"))
     matched = matched.union(similar(pairs, sets, percent).select("a")).distinct()
 
-    first = members.join(matched.withColumn("gone", F.lit(True)), members.place == F.col("a"), "left").select(
+    matched = placed.join(matched, placed.place == F.col("a")).select("line_set", F.lit(True).alias("gone"))
+    first = members.join(matched, "line_set", "left").select(
         "line_set", F.col("row_key").alias("first_row"), F.col("line").alias("first_line"), "gone")
     gone = (lines.select("row_key", "line", "line_set").join(first, "line_set")
             .where("gone or row_key <> first_row or line <> first_line")

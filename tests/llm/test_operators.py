@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 import tiktoken
 
-from partline.llm import secrets
+from partline.llm import line_dedup, secrets, similar_sets
 from partline.llm.bpe import LONGEST, SPLIT, Encoder, Vocabulary, decode_ids, encode_texts
 from partline.llm.decontamination import find_leaks, without_leaks
 from partline.llm.grades import fit_grades, grade_documents
@@ -124,6 +124,22 @@ def test_line_dedup_equals_all_pairs(spark, nothing):
     assert dedup_lines(nothing).count() == 0
 
 
+def test_line_dedup_compares_no_lines_with_only_a_phrase_in_common(spark, monkeypatch):
+    """Also where few counters tell rare tokens from frequent ones badly.  Made-up words."""
+    compared = []
+
+    def similar(pairs, sets, percent):
+        compared.append(pairs.count())
+        return similar_sets.similar(pairs, sets, percent)
+
+    monkeypatch.setattr(line_dedup, "COUNTERS", 16)
+    monkeypatch.setattr(line_dedup, "similar", similar)
+    phrases = [" ".join(f"p{i}x{k}" for k in range(5)) for i in range(81)]
+    lines = [(i, " ".join([phrases[i], *(f"w{i}x{k}" for k in range(40)), phrases[i + 1]])) for i in range(80)]
+    got = dedup_lines(spark.createDataFrame(lines, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text) for r in got} == set(lines) and compared and not any(compared)
+
+
 def test_line_dedup_keeps_rows_and_nulls(docs):
     got = dedup_lines(docs).collect()
     assert len(got) == docs.count() and {r.note for r in got} == {"kept"}
