@@ -10,6 +10,8 @@ the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,6 +127,45 @@ def term_scores(docs: DataFrame, fields: list[str]) -> DataFrame:
         .select("field", "term", "doc_id", (idf * tf * (K1 + 1) / norm).alias("s"), "n")
 
 
+def _candidates_and_sets(scores: DataFrame, queries: DataFrame, fields: list[str], eligible: DataFrame | None,
+                         extra: DataFrame | None, boosts: DataFrame | None,
+                         common_docs: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The parts of a ranking, as :func:`ranked_first_page` describes them:
+    each query's candidates with their exact scores and whether they also hold
+    a ``common`` term, the queries' sets of common terms, and the scores of all
+    documents of each set."""
+    s = scores if eligible is None else scores.join(eligible, "doc_id", "left_semi")
+    vocab = scores.groupBy("field", "term").agg(F.max("n").alias("n"))
+    qt = query_terms(queries).join(vocab.filter(F.col("field").isin(*fields)), "term")
+    rare_q = qt.filter(F.col("n") <= common_docs).select("query", "field", "term")
+    common_q = qt.filter(F.col("n") > common_docs).select("query", "field", "term")
+    rare_hits = rare_q.join(s, ["field", "term"]).select("query", "doc_id", "s")
+    cand = rare_hits.select("query", "doc_id")
+    if extra is not None:
+        cand = cand.unionByName(extra.select("query", "doc_id"))
+    if boosts is not None:
+        cand = cand.unionByName(boosts.select("query", "doc_id"))
+    cand = cand.distinct()
+    common_hits = cand.join(common_q, "query").join(s, ["field", "term", "doc_id"]) \
+        .select("query", "doc_id", "s")
+    parts = rare_hits.withColumn("common", F.lit(False)).unionByName(common_hits.withColumn("common", F.lit(True)))
+    if extra is not None:
+        parts = parts.unionByName(extra.select("query", "doc_id", F.col("score").alias("s"), F.lit(False).alias("common")))
+    exact = parts.groupBy("query", "doc_id").agg(F.sum("s").alias("base"), F.max("common").alias("common"))
+    if boosts is not None:
+        exact = exact.join(boosts, ["query", "doc_id"], "left") \
+            .withColumn("base", F.col("base") * F.coalesce(F.col("weight"), F.lit(1)))
+    exact = exact.select("query", "doc_id", F.col("base").alias("score"), "common")
+
+    sets = common_q.groupBy("query").agg(
+        F.to_json(F.array_sort(F.collect_set(F.struct("field", "term")))).alias("set_key"))
+    set_terms = sets.select("set_key").distinct().select(
+        "set_key", F.inline(F.from_json("set_key", "array<struct<field:string,term:string>>")))
+    set_scores = set_terms.join(s, ["field", "term"]).groupBy("set_key", "doc_id") \
+        .agg(F.round(F.sum("s"), 6).alias("score"))
+    return exact, sets, set_scores
+
+
 def ranked_first_page(scores: DataFrame, queries: DataFrame, fields: list[str],
                       eligible: DataFrame | None = None, extra: DataFrame | None = None,
                       boosts: DataFrame | None = None, size: int = PAGE_SIZE,
@@ -148,38 +189,10 @@ def ranked_first_page(scores: DataFrame, queries: DataFrame, fields: list[str],
     Only ``eligible`` documents (``doc_id``) can be hits; statistics come
     from all documents.
     """
-    s = scores if eligible is None else scores.join(eligible, "doc_id", "left_semi")
-    vocab = scores.groupBy("field", "term").agg(F.max("n").alias("n"))
-    qt = query_terms(queries).join(vocab.filter(F.col("field").isin(*fields)), "term")
-    rare_q = qt.filter(F.col("n") <= common_docs).select("query", "field", "term")
-    common_q = qt.filter(F.col("n") > common_docs).select("query", "field", "term")
-    rare_hits = rare_q.join(s, ["field", "term"]).select("query", "doc_id", "s")
-    cand = rare_hits.select("query", "doc_id")
-    if extra is not None:
-        cand = cand.unionByName(extra.select("query", "doc_id"))
-    if boosts is not None:
-        cand = cand.unionByName(boosts.select("query", "doc_id"))
-    cand = cand.distinct()
-    common_hits = cand.join(common_q, "query").join(s, ["field", "term", "doc_id"]) \
-        .select("query", "doc_id", "s")
-    parts = rare_hits.unionByName(common_hits)
-    if extra is not None:
-        parts = parts.unionByName(extra.select("query", "doc_id", F.col("score").alias("s")))
-    exact = parts.groupBy("query", "doc_id").agg(F.sum("s").alias("base"))
-    if boosts is not None:
-        exact = exact.join(boosts, ["query", "doc_id"], "left") \
-            .withColumn("base", F.col("base") * F.coalesce(F.col("weight"), F.lit(1)))
-    exact = exact.select("query", "doc_id", F.col("base").alias("score"))
-
-    sets = common_q.groupBy("query").agg(
-        F.to_json(F.array_sort(F.collect_set(F.struct("field", "term")))).alias("set_key"))
+    exact, sets, set_scores = _candidates_and_sets(scores, queries, fields, eligible, extra, boosts, common_docs)
     # A candidate among a set's top scores at least as much in the exact part,
     # so the top ``size`` of each set always fill the page.
     depth = size
-    set_terms = sets.select("set_key").distinct().select(
-        "set_key", F.inline(F.from_json("set_key", "array<struct<field:string,term:string>>")))
-    set_scores = set_terms.join(s, ["field", "term"]).groupBy("set_key", "doc_id") \
-        .agg(F.round(F.sum("s"), 6).alias("score"))
     # Two phases, so a set shared by most documents is not ranked in one
     # task: the top ``depth`` of each (set, document-hash bucket), then the
     # top ``depth`` of those.  The overall top is always among them.
@@ -191,8 +204,8 @@ def ranked_first_page(scores: DataFrame, queries: DataFrame, fields: list[str],
     w = Window.partitionBy("set_key").orderBy(*order)
     top = local.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= depth)
     fill = sets.join(top, "set_key").select("query", "doc_id", "score") \
-        .join(cand, ["query", "doc_id"], "left_anti")
-    return first_page(exact.unionByName(fill).filter(F.col("score") > 0), size)
+        .join(exact, ["query", "doc_id"], "left_anti")
+    return first_page(exact.drop("common").unionByName(fill).filter(F.col("score") > 0), size)
 
 
 def match_search(docs: DataFrame, queries: DataFrame, field: str = "p",
@@ -323,43 +336,65 @@ def catalog_search(docs: DataFrame, queries: DataFrame,
 
 
 def catalog_hits(docs: DataFrame, queries: DataFrame, fields: list[str] = OFFER_FIELDS,
-                 scores: DataFrame | None = None) -> DataFrame:
+                 scores: DataFrame | None = None,
+                 keep: Callable[[DataFrame, str], DataFrame] = lambda rows, name: rows) -> DataFrame:
     """Every hit of :func:`catalog_search` with its score, not only the first
-    page: ``(query, doc_id, score)``."""
+    page: ``(query, doc_id, score, total_hits)``.  If ``queries`` have a column
+    ``last``, hits far beyond that rank are left out.
+
+    Queries with the same common terms share those terms' hits, which are
+    scored and counted once; each query takes only as many as it can show.
+    ``keep`` may store what is read several times.
+    """
+    if "last" not in queries.columns:
+        queries = queries.withColumn("last", F.lit(2 ** 62))
     active = docs.filter(F.col("status") == 1)
     scores = term_scores(docs, fields) if scores is None else scores
-    found = query_terms(queries).join(scores.filter(F.col("field").isin(*fields)), "term").select("query", "doc_id", "s")
-    parts = found.join(active.select("doc_id"), "doc_id", "left_semi").select("query", "doc_id", "s").unionByName(
-        substring_hits(active, queries, fields).distinct().select("query", "doc_id", F.lit(1.0).alias("s")))
-    total = parts.groupBy("query", "doc_id").agg(F.sum("s").alias("s"))
-    boosted = total.join(boost_exact(active, queries), ["query", "doc_id"], "left")
-    score = F.round(F.col("s") * F.coalesce(F.col("weight"), F.lit(1)), 6)
-    return boosted.filter(F.col("s") > 0).select("query", "doc_id", score.alias("score"))
+    sub = substring_hits(active, queries, fields).distinct().select("query", "doc_id", F.lit(1.0).alias("score"))
+    exact, sets, of_set = _candidates_and_sets(scores, queries, fields, active.select("doc_id"), sub,
+                                               boost_exact(active, queries), COMMON_TERM_DOCS)
+    exact, sets, of_set = keep(exact, "search_candidates"), keep(sets, "search_sets"), keep(of_set, "search_set_scores")
+    # Candidates that hold a common term are among the documents of the set.
+    own = exact.groupBy("query").agg(F.sum(F.when(F.col("common"), 0).otherwise(1)).alias("n"))
+    shared = sets.join(of_set.groupBy("set_key").agg(F.count("*").alias("n")), "set_key").select("query", "n")
+    totals = own.unionByName(shared).groupBy("query").agg(F.sum("n").alias("total_hits"))
+
+    # Candidates never rank lower than in their set, so a set's first ``last`` suffice.
+    asked = sets.join(queries.select("query", "last"), "query")
+    depth = asked.groupBy("set_key").agg(F.lit(1).alias("low"), F.max("last").alias("high"))
+    begun = of_set.withColumn("beginning", F.substring("doc_id", 1, ID_BEGINNING))
+    top = begun.join(_reached(begun, depth, "set_key"), ["set_key", "score", "beginning"])
+    fill = asked.join(top, "set_key").filter("above < last").select("query", "doc_id", "score") \
+        .join(exact, ["query", "doc_id"], "left_anti")
+    return exact.select("query", "doc_id", F.round("score", 6).alias("score")).unionByName(fill).join(totals, "query")
+
+
+def _reached(hits: DataFrame, wanted: DataFrame, of: str) -> DataFrame:
+    """Groups of hits with the same score and ``beginning`` of the document id
+    that reach into the ranks ``low`` to ``high`` wanted of each ``of``, with the
+    number of hits ``above`` them.  No task sorts all hits of one ranking."""
+    counts = hits.groupBy(of, "score", "beginning").agg(F.count("*").alias("n"))
+    of_score = counts.groupBy(of, "score").agg(F.sum("n").alias("n_score"))
+    before = Window.partitionBy(of).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+    of_score = of_score.withColumn("above", F.coalesce(F.sum("n_score").over(before), F.lit(0))) \
+        .join(wanted, of).filter("above < high and above + n_score >= low")
+    earlier = Window.partitionBy(of, "score").orderBy("beginning").rowsBetween(Window.unboundedPreceding, -1)
+    return counts.join(of_score, [of, "score"]) \
+        .withColumn("above", F.col("above") + F.coalesce(F.sum("n").over(earlier), F.lit(0))) \
+        .filter("above < high and above + n >= low").select(of, "score", "beginning", "above")
 
 
 def result_pages(hits: DataFrame, requests: DataFrame) -> DataFrame:
     """The wanted part of each query's ranking, at any depth.
 
-    ``requests`` has ``request_id``, ``query`` and the ranks ``first`` to
-    ``last``.  Hits rank by score, then by document id.  No task sorts all hits
-    of a query: hits are counted for each score and each beginning of a document
-    id, the counts give every such group its first rank, and only hits in groups
-    that a request reaches are ranked.  Adds ``total_hits`` of the query.
+    ``hits`` come from :func:`catalog_hits`.  ``requests`` has ``request_id``,
+    ``query`` and the ranks ``first`` to ``last``.  Hits rank by score, then by
+    document id.  Only hits in groups that a request reaches are ranked.
     """
-    group = [F.col("score"), F.substring("doc_id", 1, ID_BEGINNING).alias("beginning")]
-    counts = hits.groupBy("query", *group).agg(F.count("*").alias("n"))
-    of_score = counts.groupBy("query", "score").agg(F.sum("n").alias("n_score"))
-    before = Window.partitionBy("query").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
-    of_score = of_score.withColumn("above", F.coalesce(F.sum("n_score").over(before), F.lit(0))) \
-        .withColumn("total_hits", F.sum("n_score").over(Window.partitionBy("query")))
-    reached = requests.groupBy("query").agg(F.min("first").alias("low"), F.max("last").alias("high"))
-    of_score = of_score.join(reached, "query").filter("above < high and above + n_score >= low")
-    earlier = Window.partitionBy("query", "score").orderBy("beginning").rowsBetween(Window.unboundedPreceding, -1)
-    groups = counts.join(of_score, ["query", "score"]) \
-        .withColumn("above", F.col("above") + F.coalesce(F.sum("n").over(earlier), F.lit(0))) \
-        .filter("above < high and above + n >= low").select("query", "score", "beginning", "above", "total_hits")
+    hits = hits.withColumn("beginning", F.substring("doc_id", 1, ID_BEGINNING))
+    wanted = requests.groupBy("query").agg(F.min("first").alias("low"), F.max("last").alias("high"))
     near = Window.partitionBy("query", "score", "beginning").orderBy("doc_id")
-    ranked = hits.select("query", "doc_id", *group).join(groups, ["query", "score", "beginning"]) \
+    ranked = hits.join(_reached(hits, wanted, "query"), ["query", "score", "beginning"]) \
         .withColumn("rank", F.col("above") + F.row_number().over(near))
     return requests.join(ranked, "query").filter("rank between first and last") \
         .select("request_id", "rank", "doc_id", "score", "total_hits")

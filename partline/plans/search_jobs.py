@@ -76,5 +76,7 @@ def search_request_pages(spark: SparkSession, root: str) -> DataFrame:
     requests = requests.filter("query <> ''")
     docs = _house(spark, root)
     scores = materialize(spark, search.term_scores(docs, search.OFFER_FIELDS), "term_scores")
-    hits = materialize(spark, search.catalog_hits(docs, requests.select("query").distinct(), scores=scores), "search_hits")
+    queries = materialize(spark, requests.groupBy("query").agg(F.max("last").alias("last")), "search_queries")
+    hits = search.catalog_hits(docs, queries, scores=scores, keep=lambda rows, name: materialize(spark, rows, name))
+    hits = materialize(spark, hits, "search_hits")
     return search.result_pages(hits, requests)

@@ -152,6 +152,23 @@ def test_pages_of_any_size_and_depth_make_up_the_whole_ranking(spark, small_root
     assert want and got == want
 
 
+def test_hits_far_beyond_the_last_rank_asked_for_are_counted_not_listed(spark, small_root, monkeypatch):
+    monkeypatch.setattr(search, "COMMON_TERM_DOCS", 1)
+    monkeypatch.setattr(search, "ID_BEGINNING", 14)
+    docs = search_jobs._house(spark, small_root)
+    queries = search_jobs._queries(spark, small_root)
+    rankings = []
+    for asked in (queries, queries.withColumn("last", F.lit(3))):
+        found = {}
+        for h in sorted(search.catalog_hits(docs, asked).collect(), key=lambda h: (-h.score, h.doc_id)):
+            found.setdefault(h.query, []).append((h.doc_id, h.score, h.total_hits))
+        rankings.append(found)
+    every, some = rankings
+    assert all(n == len(hits) for hits in every.values() for _, _, n in hits)
+    assert {q: hits[:3] for q, hits in some.items()} == {q: hits[:3] for q, hits in every.items()}
+    assert sum(map(len, some.values())) < sum(map(len, every.values()))
+
+
 def test_patterns_equal_a_scan_with_regular_expressions(spark):
     rng = random.Random(4)
     values = ["".join(rng.choices(["A", "B", "1", "12", "2", "-", "30", "\\E", "é"], k=rng.randint(0, 7))) for _ in range(300)]
