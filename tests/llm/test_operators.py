@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 
 from partline.llm import line_dedup, secrets, similar_sets
+from partline.llm import near_duplicates as near_duplicates_module
 from partline.llm.bpe import LONGEST, SPLIT, Encoder, Vocabulary, decode_ids, encode_texts
 from partline.llm.decontamination import find_leaks, without_leaks
 from partline.llm.grades import fit_grades, grade_documents
@@ -91,6 +92,36 @@ def test_near_duplicates_find_every_link(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: root(i) for i in sets}
 
 
+def test_near_duplicates_fetch_no_sets_of_texts_with_only_phrases_in_common(spark, monkeypatch):
+    """Their number grows with the square of the documents.  Made-up words."""
+    compared = []
+
+    def similar(pairs, sets, percent):
+        compared.append(pairs.count())
+        return similar_sets.similar(pairs, sets, percent)
+
+    monkeypatch.setattr(near_duplicates_module, "similar", similar)
+    phrases = " ".join(f"p{k}" for k in range(180))
+    rows = [(i, " ".join([phrases, *(f"w{i}x{k}" for k in range(140))])) for i in range(40)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(i, i) for i in range(40)} and compared and not any(compared)
+
+
+def test_near_duplicates_of_large_and_small_tables_agree(spark, monkeypatch):
+    rng = random.Random(8)
+    rows = []
+    for i in range(90):
+        words = sentence(i % 3, 70).split()
+        for _ in range(rng.randint(1, 4)):
+            words[rng.randrange(70)] = f"w{rng.randrange(10 ** 6)}"
+        rows.append((i, " ".join(words)))
+    docs, found = spark.createDataFrame(rows, "doc_id long, text string"), []
+    for paired in (0, 1000):
+        monkeypatch.setattr(near_duplicates_module, "PAIRED", paired)
+        found.append({r.doc_id: r.component_id for r in near_duplicates(docs, shingle_words=2).collect()})
+    assert found[0] == found[1] and 3 < len(set(found[0].values())) < 90
+
+
 def test_one_of_each(docs):
     left = one_of_each(docs)
     assert left.columns == docs.columns
