@@ -47,7 +47,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document and a digest of their decoding."""
     words = vocabulary()
-    decoded = decode_ids(encode_texts(docs, words), words)
+    # Stored in between, so that no task needs two Python workers at once.  Those
+    # would stay, with what they learned, beside the workers of later jobs.
+    decoded = decode_ids(store(encode_texts(docs, words), "corpus"), words)
     return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
                           F.sha2("decoded", 256).alias("text_sha256"))
 

@@ -37,3 +37,10 @@ def test_odd_rows_and_columns_with_clashing_names(spark, small_root):
         ids = {r.doc_id for r in left.collect()}
         assert ids == ({None, 1, 5} if some is docs else set())
         assert corpus_pipeline.STAGES[-1][1](spark, left, small_root).count() == len(ids)
+
+
+def test_encoding_needs_one_python_worker_a_task(spark, small_root):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    tokens = corpus_pipeline.encode(spark, docs, small_root)
+    assert tokens._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert {r.doc_id: r.n_tokens > 0 for r in tokens.collect()} == {1: True, 2: False}
