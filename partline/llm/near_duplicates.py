@@ -136,9 +136,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = links.union(linked(_second_hubs(_placed(tables, components(links)))))
     apart = steps.store(_in_open_tables(_placed(tables, components(links))))
     links = links.union(linked(_pairs_between_groups(apart.where(f"members <= {PAIRED}"))))
-    large = steps.store(unsettled(apart.where(f"members > {PAIRED}").select("hub", "node", "group", "outside").distinct()))
+    large = steps.store(unsettled(_one_hub_per_group(apart.where(f"members > {PAIRED}"))))
     sets_of_large = full(large.select(F.explode(F.array("hub", "node")).alias("doc_id")))
-    links = links.union(linked(similar_candidates(differences(large, sets_of_large), percent, "group_a <> group_b")))
+    # Members of another table than their new hub's were not compared with it yet.
+    near = f"{100 + percent} * size(apart) <= {100 - percent} * (n + hub_n)"
+    different = steps.store(differences(large, sets_of_large).withColumn("near", F.expr(f"outside and {near}")))
+    far = different.withColumn("outside", F.expr("outside and not near")).drop("near")
+    links = links.union(linked(similar_candidates(far, percent, "group_a <> group_b").union(
+        different.where("near").select(F.col("hub").alias("a"), F.col("node").alias("b")))))
     groups = components(links)
 
     named = sets.join(groups, "node", "left").select(
@@ -174,11 +179,11 @@ def _promising(pairs: DataFrame, samples: DataFrame, percent: int) -> DataFrame:
 
 
 def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """``members`` (hub, node) with the node's group, and whether the hub's is another."""
+    """``members`` (hub, node) with the groups of both, and whether these differ."""
     of_hub = groups.toDF("hub", "hub_group")
     return (members.join(groups, "node", "left").join(of_hub, "hub", "left")
-            .withColumn("group", F.coalesce("component", "node"))
-            .withColumn("outside", F.col("group") != F.coalesce("hub_group", "hub")).drop("component", "hub_group"))
+            .withColumn("group", F.coalesce("component", "node")).withColumn("hub_group", F.coalesce("hub_group", "hub"))
+            .withColumn("outside", F.col("group") != F.col("hub_group")).drop("component"))
 
 
 def _second_hubs(members: DataFrame) -> DataFrame:
@@ -197,6 +202,19 @@ def _in_open_tables(members: DataFrame) -> DataFrame:
     return members.join(tables.select("bucket", "members"), "bucket")
 
 
+def _one_hub_per_group(members: DataFrame) -> DataFrame:
+    """``members`` (hub, node, group, outside), once for each group of hubs.
+
+    The tables of a large group have many hubs, all much alike, and each member
+    is in many tables.  Differences from any of these hubs tell members apart
+    equally well, so the one with the most members stands for all.
+    """
+    hubs = members.groupBy("hub_group", "hub").agg(F.count("*").alias("n"))
+    hubs = hubs.groupBy("hub_group").agg(F.max(F.struct("n", "hub")).hub.alias("hub"))
+    return (members.select("hub_group", "node", "group", "outside").distinct().join(hubs, "hub_group")
+            .where("node <> hub").select("hub", "node", "group", "outside"))
+
+
 def _pairs_between_groups(members: DataFrame) -> DataFrame:
     """All pairs (a, b) within a table of members in different groups."""
     one = members.select("bucket", "node", "group")

@@ -122,6 +122,15 @@ def test_near_duplicates_of_large_and_small_tables_agree(spark, monkeypatch):
     assert found[0] == found[1] and 3 < len(set(found[0].values())) < 90
 
 
+def test_near_duplicates_compare_each_variant_of_a_text_with_one_hub(spark):
+    """Tables of one large group have many hubs, and each member is in many tables."""
+    rows = [(hub, node, node if node > 6 else 1, node > 6, 1) for hub in (1, 2, 3) for node in range(1, 10) if node != hub]
+    rows += [(1, 10, 10, True, 1), (20, 1, 1, True, 20), (20, 21, 20, False, 20)]
+    members = spark.createDataFrame(rows, "hub long, node long, group long, outside boolean, hub_group long")
+    got = sorted(tuple(r) for r in near_duplicates_module._one_hub_per_group(members).collect())
+    assert got == [(1, n, n if n > 6 else 1, n > 6) for n in range(2, 11)] + [(20, 1, 1, True), (20, 21, 20, False)]
+
+
 def test_one_of_each(docs):
     left = one_of_each(docs)
     assert left.columns == docs.columns
